@@ -35,7 +35,7 @@ def split_lines(c: Column | str) -> Column:
 
 def first_line(c: Column | str) -> Column:
     """The text up to its first line break."""
-    return F.element_at(split_lines(c), 1)
+    return F.try_element_at(split_lines(c), F.lit(1))
 
 
 def norm_lower(c: Column | str) -> Column:

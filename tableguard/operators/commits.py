@@ -32,7 +32,7 @@ def flag_reverts(commits: DataFrame) -> DataFrame:
 def reverted_id_in_body(message: Column) -> Column:
     """The id of the first line reading `This reverts commit <40 hex>.`, else NULL."""
     lines = F.filter(F.transform(split_lines(message), strip), lambda line: line.rlike(REVERTS_COMMIT))
-    return F.regexp_extract(F.element_at(lines, 1), REVERTS_COMMIT, 1)
+    return F.regexp_extract(F.try_element_at(lines, F.lit(1)), REVERTS_COMMIT, 1)
 
 
 def revert_subject(message: Column) -> Column:
