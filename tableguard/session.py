@@ -41,3 +41,13 @@ def unique_name(prefix: str) -> str:
 def quote_ident(name: str) -> str:
     """Back-quote each part of a possibly qualified name."""
     return ".".join("`" + p.replace("`", "``") + "`" for p in name.split("."))
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's sinks and streaming checkpoints.
+
+    It lives under `spark.tableguard.work.dir` when that is set, else beside
+    the session's checkpoint folder, which every executor can reach.
+    """
+    base = spark.conf.get("spark.tableguard.work.dir", None) or f"{checkpoint_dir(spark).rstrip('/')}/tableguard"
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
