@@ -292,3 +292,10 @@ def employees_payroll(employees: DataFrame) -> DataFrame:
     return employees.groupBy("department").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("salary").cast("decimal(20,2)").alias("total_salary")
     )
+
+
+def schema_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tableguard.operators.replay import schema_replay as replay
+
+    t = Tables(spark, data_dir)
+    return replay(t.migration_files, t.git_commits, t.repositories, t.declared_tables)
