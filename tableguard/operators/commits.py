@@ -36,8 +36,9 @@ def reverted_id_in_body(message: Column) -> Column:
 
 
 def revert_subject(message: Column) -> Column:
-    """Text between `Revert "` and the last `"` of the trimmed first line."""
-    line = strip(first_line(message))
+    """Text between `Revert "` and the last `"` of the first line of the
+    stripped message (the text `is_revert_message` looks at)."""
+    line = strip(first_line(strip(message)))
     pattern = r'(?s)^Revert "(.*)"'
     return F.when(line.rlike(pattern), F.regexp_extract(line, pattern, 1))
 
