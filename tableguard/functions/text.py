@@ -18,9 +18,15 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same characters as a plain set, for Spark's character-set trim.
+WHITE_SPACE_CHARS = "".join(
+    chr(c) for c in (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)
+)
+
+
 def strip(c: Column | str) -> Column:
     """Remove white space (Unicode included) from both ends."""
-    return F.regexp_replace(col_of(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.trim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def collapse_ws(c: Column | str) -> Column:

@@ -128,7 +128,7 @@ def audit_coverage(audit: DataFrame, files: DataFrame) -> DataFrame:
     audited = clean_audit(audit).where(F.col("action") == "EXECUTE").select(
         "commit_id", collapse_ws("statement").alias("text")
     ).distinct()
-    expected = S.file_statements(S.distinct_files(files), keep=("commit_id",)).select(
+    expected = S.distinct_statements(files, keep=("commit_id",)).select(
         "commit_id", collapse_ws("statement").alias("text")
     )
     n_expected = expected.groupBy("commit_id").agg(F.count(F.lit(1)).alias("n_expected"))

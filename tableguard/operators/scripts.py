@@ -61,8 +61,7 @@ def has_several_statements(stmt: Column) -> Column:
 def is_ambiguous(stmt: Column) -> Column:
     """Boundaries cannot be trusted: a leading block comment, or a `--` or `;`
     outside quoted literals other than the final `;`."""
-    reduced = without_literals(stmt)
-    return stmt.startswith("/*") | (F.instr(reduced, ";") > 0) | (F.instr(reduced, "--") > 0)
+    return stmt.startswith("/*") | without_literals(stmt).rlike(";|--")
 
 
 def ddl_type_of(stmt: Column) -> Column:
@@ -156,6 +155,16 @@ def fingerprint_of(stmt: Column) -> Column:
 # --------------------------------------------------------------------------
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread file rows over the cluster when the input arrives in fewer
+    partitions than there are cores, since splitting is CPU-bound per row.
+    Inputs already split at least that finely are left as they are."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def distinct_files(files: DataFrame) -> DataFrame:
     """One row per `script_id`; rows sharing one are re-ingested copies."""
     return files.dropDuplicates(["script_id"])
@@ -173,9 +182,19 @@ def file_statements(files: DataFrame, keep: tuple[str, ...] = ("repo_id", "commi
     )
 
 
+def distinct_statements(files: DataFrame, keep: tuple[str, ...] = ("repo_id", "commit_id")) -> DataFrame:
+    """Statements of every distinct script.
+
+    Files are split where they are read and copies are removed afterwards
+    by `(script_id, stmt_no)`: copies of a script yield identical rows, and the
+    shuffle then carries statements without comments or blank lines.
+    """
+    return file_statements(spread(files), keep=keep).dropDuplicates(["script_id", "stmt_no"])
+
+
 def split_statements(files: DataFrame) -> DataFrame:
     """`(script_id, stmt_no, statement, ambiguous)` for every distinct script."""
-    return file_statements(distinct_files(files), keep=()).select(*STATEMENT_COLUMNS)
+    return distinct_statements(files, keep=()).select(*STATEMENT_COLUMNS)
 
 
 def with_ddl_type(statements: DataFrame) -> DataFrame:
@@ -189,7 +208,7 @@ def extract_ddl(statements: DataFrame) -> DataFrame:
 
 def ddl_statements(files: DataFrame, keep: tuple[str, ...] = ("repo_id", "commit_id")) -> DataFrame:
     """DDL statements of distinct scripts, with file columns in `keep`."""
-    return extract_ddl(file_statements(distinct_files(files), keep=keep))
+    return extract_ddl(distinct_statements(files, keep=keep))
 
 
 def verdict_summary(verdicts: DataFrame) -> DataFrame:
@@ -231,16 +250,19 @@ def script_overview(files: DataFrame) -> DataFrame:
     `n_statements`, `n_ddl`, `is_drop` (a DDL of type DROP) and `ambiguous`.
     Each file row is reduced first; copies are removed from the small result.
     """
-    stmts = statements_of("text")
-    types = F.transform(stmts, ddl_type_of)
-    per_file = files.select(
+    split = spread(files).select(
+        "script_id", "repo_id", "commit_id", F.transform(statements_of("text"), lambda s: F.struct(
+            ddl_type_of(s).alias("t"), is_ambiguous(s).alias("a")
+        )).alias("s")
+    )
+    per_file = split.select(
         "script_id",
         "repo_id",
         "commit_id",
-        F.size(stmts).cast("int").alias("n_statements"),
-        F.size(F.filter(types, lambda t: t.isNotNull())).cast("int").alias("n_ddl"),
-        F.exists(types, lambda t: F.coalesce(t == "DROP", F.lit(False))).alias("is_drop"),
-        F.exists(stmts, is_ambiguous).alias("ambiguous"),
+        F.size("s").cast("int").alias("n_statements"),
+        F.size(F.filter("s", lambda x: x["t"].isNotNull())).cast("int").alias("n_ddl"),
+        F.exists("s", lambda x: F.coalesce(x["t"] == "DROP", F.lit(False))).alias("is_drop"),
+        F.exists("s", lambda x: x["a"]).alias("ambiguous"),
     )
     return per_file.dropDuplicates(["script_id"])
 
@@ -303,13 +325,14 @@ def assemble_rollback(files: DataFrame) -> DataFrame:
     Every DDL statement has exactly one undo line, so the text is assembled
     inside the file row; no statement rows are materialised or shuffled.
     """
-    stmts = statements_of("text")
-    lines = F.transform(
-        F.filter(stmts, lambda s: ddl_type_of(s).isNotNull()),
-        lambda s: undo_line_of(s, ddl_type_of(s)),
-    )
-    text = F.when(F.size(lines) > 0, F.array_join(F.reverse(lines), "\n")).otherwise(F.lit(NO_ROLLBACK))
-    return files.select("script_id", text.alias("rollback_sql")).dropDuplicates(["script_id"])
+    typed = spread(files).select("script_id", F.transform(
+        statements_of("text"), lambda s: F.struct(s.alias("s"), ddl_type_of(s).alias("t"))
+    ).alias("st"))
+    lines = typed.select("script_id", F.transform(
+        F.filter("st", lambda x: x["t"].isNotNull()), lambda x: undo_line_of(x["s"], x["t"])
+    ).alias("lines"))
+    text = F.when(F.size("lines") > 0, F.array_join(F.reverse("lines"), "\n")).otherwise(F.lit(NO_ROLLBACK))
+    return lines.select("script_id", text.alias("rollback_sql")).dropDuplicates(["script_id"])
 
 
 def join_undo_lines(lines: DataFrame, scripts: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ def duplicate_scripts(files: DataFrame) -> DataFrame:
     The body (statements joined by newlines) is reduced to its SHA-256 inside
     each file row, so the grouping shuffles 32-byte keys, not script texts.
     """
-    d = S.distinct_files(files).select("script_id", "repo_id", S.statements_of("text").alias("stmts"))
+    d = S.spread(files).select("script_id", "repo_id", S.statements_of("text").alias("stmts"))
     bodies = d.where(F.size("stmts") > 0).select(
         "script_id", "repo_id",
         F.sha2(F.array_join("stmts", "\n"), 256).alias("body"),
         F.size("stmts").cast("int").alias("n_statements"),
-    )
+    ).dropDuplicates(["script_id"])
     groups = bodies.groupBy("body", "n_statements").agg(
         F.min("script_id").alias("group_id"),
         F.count(F.lit(1)).alias("n_scripts"),
@@ -35,11 +35,11 @@ def duplicate_scripts(files: DataFrame) -> DataFrame:
 def statement_sets(files: DataFrame, min_size: int = 3) -> DataFrame:
     """Per distinct script, the sorted set of 64-bit hashes of its distinct
     statements (white space collapsed, case kept), computed inside the row."""
-    d = S.distinct_files(files).select(
+    d = S.spread(files).select(
         "script_id",
         F.array_sort(F.array_distinct(F.transform(S.statements_of("text"), lambda s: F.xxhash64(collapse_ws(s))))).alias("set"),
     )
-    return d.where(F.size("set") >= min_size)
+    return d.where(F.size("set") >= min_size).dropDuplicates(["script_id"])
 
 
 def near_duplicate_scripts(

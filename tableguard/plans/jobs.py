@@ -66,7 +66,7 @@ def assemble_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     files = Tables(spark, data_dir).migration_files
-    stmts = S.file_statements(S.distinct_files(files), keep=("repo_id",))
+    stmts = S.distinct_statements(files, keep=("repo_id",))
     return S.ambiguity_report(stmts).select("script_id", "stmt_no", "repo_id", "reason")
 
 
