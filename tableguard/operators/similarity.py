@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.text import collapse_ws
 from tableguard.operators import scripts as S
+from tableguard.session import cut_lineage
 
 
 def duplicate_scripts(files: DataFrame) -> DataFrame:
@@ -42,41 +43,88 @@ def statement_sets(files: DataFrame, min_size: int = 3) -> DataFrame:
     return d.where(F.size("set") >= min_size).dropDuplicates(["script_id"])
 
 
+def group_blocks(members: DataFrame, block_rows: int) -> DataFrame:
+    """`(g, n_blk)`: into how many blocks of about `block_rows` each group is
+    dealt. Sizes come from a partial aggregation, so a hot group is never
+    gathered in one place."""
+    sizes = members.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
+    return sizes.select("g", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("n_blk"))
+
+
+def expand_group_pairs(group_pairs: DataFrame, members: DataFrame, block_rows: int = 2048) -> DataFrame:
+    """Expand pairs of groups `(ga, gb, ...)` into pairs of their members `(x, y, ...)`.
+
+    `members` holds `(g, id)`. A pair `(g, g)` stands for every pair inside
+    group g (each returned once, x < y). Both groups are dealt into blocks and
+    every member row is copied once per block of the partner group, so each
+    (block, block) cell becomes one join key: a group holding a large share
+    of all rows is spread over many tasks instead of landing in one, and no
+    task handles more than about `block_rows` squared pairs.
+    """
+    blocks = group_blocks(members, block_rows)
+    mb = members.join(blocks, "g").select("g", "id", F.pmod(F.xxhash64("id"), F.col("n_blk")).cast("int").alias("blk"))
+    extra = [c for c in group_pairs.columns if c not in ("ga", "gb")]
+    gp = (
+        group_pairs.select("ga", "gb", *extra)
+        .join(blocks.select(F.col("g").alias("ga"), F.col("n_blk").alias("na")), "ga")
+        .join(blocks.select(F.col("g").alias("gb"), F.col("n_blk").alias("nb")), "gb")
+    )
+    left = gp.join(mb.select(F.col("g").alias("ga"), F.col("id").alias("x"), F.col("blk").alias("i")), "ga").select(
+        "ga", "gb", *extra, "x", "i", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("j")
+    )
+    right = gp.select("ga", "gb", "na").join(
+        mb.select(F.col("g").alias("gb"), F.col("id").alias("y"), F.col("blk").alias("j")), "gb"
+    ).select("ga", "gb", "y", "j", F.explode(F.sequence(F.lit(0), F.col("na") - 1)).alias("i"))
+    pairs = left.join(right, ["ga", "gb", "i", "j"])
+    return pairs.where((F.col("ga") != F.col("gb")) | (F.col("x") < F.col("y"))).select("x", "y", *extra)
+
+
 def near_duplicate_scripts(
-    files: DataFrame, threshold: float = 0.8, bands: int = 20, rows_per_band: int = 5
+    files: DataFrame, threshold: float = 0.8, bands: int = 20, rows_per_band: int = 5, block_rows: int = 2048
 ) -> DataFrame:
     """Pairs of scripts whose statement sets have Jaccard similarity >= `threshold`.
 
-    MinHash with `bands` x `rows_per_band` hash functions proposes candidates
+    MinHash with `bands` x `rows_per_band` hash functions proposes candidates;
+    signatures are minimum aggregates over exploded set elements, which run in
+    generated code with map-side partial aggregation
     (a pair with similarity 0.9 shares a band with probability above 0.9999);
     every candidate is then verified exactly, so all returned pairs meet the
     threshold. Scripts with identical sets are collapsed first, so a block of
-    copies is hashed and compared once and only expanded into pairs at the end.
+    copies is hashed and compared once. Pairs inside a band bucket, inside a
+    set of copies and across two similar sets are all expanded blockwise
+    (`expand_group_pairs`), so neither a popular bucket nor a script copied
+    into a large share of the corpus is handled by one task.
     """
-    sets = statement_sets(files)
-    uniq = sets.groupBy("set").agg(F.min("script_id").alias("set_id"), F.collect_list("script_id").alias("members"))
+    sets = cut_lineage(statement_sets(files).withColumn(
+        "set_key", F.sha2(F.array_join(F.transform("set", lambda h: h.cast("string")), ","), 256)
+    ))
+    uniq = sets.groupBy("set_key").agg(F.min("script_id").alias("set_id"), F.first("set").alias("set"))
+    copies = sets.select(F.col("set_key").alias("g"), F.col("script_id").alias("id"))
     n_hash = bands * rows_per_band
-    mins = [F.array_min(F.transform("set", lambda h, i=i: F.xxhash64(h, F.lit(i)))) for i in range(n_hash)]
+    elements = uniq.select("set_id", F.explode("set").alias("h"))
+    signature = elements.groupBy("set_id").agg(
+        *[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(n_hash)]
+    )
     band_keys = F.array(*[
-        F.xxhash64(F.lit(b), *mins[b * rows_per_band:(b + 1) * rows_per_band]) for b in range(bands)
+        F.xxhash64(F.lit(b), *[F.col(f"m{b * rows_per_band + k}") for k in range(rows_per_band)])
+        for b in range(bands)
     ])
-    keyed = uniq.select("set_id", F.posexplode(band_keys).alias("band", "bucket"))
-    a = keyed.select(F.col("set_id").alias("a"), "band", "bucket")
-    b = keyed.select(F.col("set_id").alias("b"), "band", "bucket")
-    cands = a.join(b, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    sa = uniq.select(F.col("set_id").alias("a"), F.col("set").alias("sa"), F.col("members").alias("ma"))
-    sb = uniq.select(F.col("set_id").alias("b"), F.col("set").alias("sb"), F.col("members").alias("mb"))
+    in_bucket = cut_lineage(signature.select(F.explode(band_keys).alias("g"), F.col("set_id").alias("id")))
+    buckets = in_bucket.groupBy("g").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select(
+        F.col("g").alias("ga"), F.col("g").alias("gb")
+    )
+    cands = expand_group_pairs(buckets, in_bucket.join(buckets.select(F.col("ga").alias("g")), "g", "left_semi"),
+                               block_rows).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+    sa = uniq.select(F.col("set_id").alias("a"), F.col("set").alias("sa"), F.col("set_key").alias("ga"))
+    sb = uniq.select(F.col("set_id").alias("b"), F.col("set").alias("sb"), F.col("set_key").alias("gb"))
     inter = F.size(F.array_intersect("sa", "sb"))
     scored = cands.join(sa, "a").join(sb, "b").withColumn(
         "jaccard", inter / (F.size("sa") + F.size("sb") - inter)
-    ).where(F.col("jaccard") >= threshold)
-    across = scored.select(F.explode("ma").alias("x"), "mb", "jaccard").select(
-        "x", F.explode("mb").alias("y"), "jaccard"
+    ).where(F.col("jaccard") >= threshold).select("ga", "gb", "jaccard")
+    same = copies.groupBy("g").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select(
+        F.col("g").alias("ga"), F.col("g").alias("gb"), F.lit(1.0).alias("jaccard")
     )
-    within = uniq.where(F.size("members") >= 2).select(F.explode("members").alias("x"), "members").select(
-        "x", F.explode("members").alias("y"), F.lit(1.0).alias("jaccard")
-    ).where(F.col("x") < F.col("y"))
-    pairs = across.unionByName(within)
+    pairs = expand_group_pairs(scored.unionByName(same), copies, block_rows)
     return pairs.select(
         F.least("x", "y").alias("script_a"), F.greatest("x", "y").alias("script_b"), F.col("jaccard").cast("double")
     )
