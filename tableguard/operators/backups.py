@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions.patterns import BACKUP_MARK, BACKUP_NAME
 from tableguard.functions.text import parse_stamp
 from tableguard.operators.inventory import latest_listing, listed_tables
+from tableguard.operators.ordering import row_numbers
 
 MANIFEST_COLUMNS = ["catalog", "schema", "original_table", "backup_table", "timestamp", "commit_id", "stmt_no"]
 
@@ -56,13 +57,10 @@ def backup_retention_candidates(
     ).agg(
         F.min(F.struct(parse_stamp("timestamp").alias("t"), F.lower("original_table").alias("o"))).alias("m")
     ).select("catalog", "schema", "backup_table", F.col("m.o").alias("original_table"), F.col("m.t").alias("backup_time"))
-    w = Window.partitionBy("catalog", "schema", "original_table").orderBy(
-        F.desc("backup_time"), F.desc("backup_table")
-    )
     as_of_ts = F.to_timestamp(F.lit(as_of.strftime("%Y-%m-%dT%H:%M:%SZ")))
     age_seconds = F.unix_seconds(as_of_ts) - F.unix_seconds("backup_time")
     return (
-        backups.withColumn("_rank", F.row_number().over(w))
+        row_numbers(backups, ["catalog", "schema", "original_table"], [F.desc("backup_time"), F.desc("backup_table")], "_rank")
         .where((F.col("_rank") > keep) & (age_seconds > min_age_days * 86400))
         .select(
             "catalog", "schema", "original_table", "backup_table", "backup_time",

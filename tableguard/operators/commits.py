@@ -7,11 +7,12 @@ never with the number of commits; lineage is cut after every round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions.patterns import REVERTS_COMMIT
 from tableguard.functions.text import first_line, split_lines, strip
+from tableguard.operators.ordering import running_last
 from tableguard.session import cut_lineage
 
 
@@ -48,9 +49,11 @@ def revert_pairs(commits: DataFrame) -> DataFrame:
     by its quoted subject (the latest earlier commit of the repository whose
     trimmed first line equals it; ties go to the larger id).
 
-    The subject match is an as-of lookup: reverts and candidate commits share
-    one window partition per (repository, first line), sorted by time, and each
-    revert takes the last candidate before it. No pairs are generated.
+    The subject match is an as-of lookup: reverts and candidate commits are
+    scanned together per (repository, first line) in time order, and each
+    revert takes the last candidate before it. No pairs are generated, and
+    the scan is sliced, so a first line shared by a large share of all commits
+    (such as a stock merge message) is not one task.
     """
     c = distinct_commits(commits)
     reverts = c.where(is_revert_message(F.col("message"))).select(
@@ -70,14 +73,9 @@ def revert_pairs(commits: DataFrame) -> DataFrame:
         "repo_id", strip(first_line("message")).alias("key"), F.col("committed_at").alias("t"),
         F.lit(1).alias("kind"), F.lit(None).cast("string").alias("q_id"), F.col("commit_id").alias("cand_id"),
     ).where(F.col("key").isNotNull())
-    w = Window.partitionBy("repo_id", "key").orderBy("t", "kind", "cand_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    matched = (
-        queries.unionByName(candidates)
-        .withColumn("hit", F.last("cand_id", ignorenulls=True).over(w))
-        .where(F.col("kind") == 0)
-        .select(F.col("q_id").alias("commit_id"), F.col("hit").alias("reverted_commit_id"))
+    scanned = running_last(queries.unionByName(candidates), ["repo_id", "key"], ["t", "kind", "cand_id"], "cand_id", "hit")
+    matched = scanned.where(F.col("kind") == 0).select(
+        F.col("q_id").alias("commit_id"), F.col("hit").alias("reverted_commit_id")
     )
     by_subject = pending.select("commit_id", "repo_id").join(matched, "commit_id", "left").select(
         "commit_id", "repo_id", "reverted_commit_id",
