@@ -7,6 +7,8 @@ never with the number of commits; lineage is cut after every round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,6 +134,9 @@ def commit_depth(commits: DataFrame, max_rounds: int = 64) -> DataFrame:
     Pointer doubling: each round replaces a commit's pointer by its pointer's
     pointer and adds the distances, so a history of length L needs about
     log2(L) joins however long the chains are and however they are ordered.
+    A commit whose pointer reaches a root never moves again and leaves the
+    join, so later rounds touch only unfinished commits and the root, which
+    many commits end up pointing at, does not become one hot join key.
     """
     c = distinct_commits(commits).select("commit_id", "repo_id", "parent_id")
     ids = c.select(F.col("commit_id").alias("parent_id"))
@@ -141,19 +146,22 @@ def commit_depth(commits: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("_known"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("dist"),
     )
     state = cut_lineage(state)
+    finished = [state.where(F.col("ptr").isNull())]
+    active = state.where(F.col("ptr").isNotNull())
     for _ in range(max_rounds):
-        target = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("dist2"))
-        nxt = state.join(target, "ptr", "left").select(
+        everyone = reduce(DataFrame.unionByName, finished + [active])
+        target = everyone.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("dist2"))
+        step = cut_lineage(active.join(target, "ptr", "left").select(
             "node",
-            F.when(F.col("ptr2").isNotNull(), F.col("ptr2")).otherwise(F.col("ptr")).alias("ptr"),
-            (F.col("dist") + F.when(F.col("ptr2").isNotNull(), F.col("dist2")).otherwise(F.lit(0))).alias("dist"),
+            F.coalesce("ptr2", "ptr").alias("ptr"),
+            (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
             F.col("ptr2").isNotNull().alias("_moved"),
-        )
-        nxt = cut_lineage(nxt)
-        moved = nxt.where("_moved").limit(1).count()
-        state = nxt.drop("_moved")
-        if moved == 0:
+        ))
+        finished.append(step.where(~F.col("_moved")).drop("_moved"))
+        active = step.where("_moved").drop("_moved")
+        if active.limit(1).count() == 0:
             break
+    state = reduce(DataFrame.unionByName, finished + [active])
     return c.join(state.withColumnRenamed("node", "commit_id"), "commit_id").select(
         "commit_id", "repo_id", F.col("dist").alias("depth"), F.coalesce("ptr", "commit_id").alias("root_id")
     )
