@@ -267,31 +267,54 @@ def script_overview(files: DataFrame) -> DataFrame:
     return per_file.dropDuplicates(["script_id"])
 
 
-def summarize_scripts(files: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
-    """Per distinct script: DDL count, any DROP, any irreversible (verdicts
-    included), any ambiguous statement. Scripts without DDL get 0 and false."""
-    overview = script_overview(files)
-    classified = classify_ddl(ddl_statements(files, keep=()), verdicts)
-    per_script = classified.groupBy("script_id").agg(
-        F.bool_or(F.col("classification") == "irreversible").alias("needs_approval"),
-        F.sum(((F.col("rule_class") == "reversible") & (F.col("classification") == "irreversible")).cast("int"))
-        .cast("int").alias("n_raised"),
-        F.sum((F.col("classification") == "irreversible").cast("int")).cast("int").alias("n_irreversible"),
+def script_rows(files: DataFrame) -> DataFrame:
+    """One row per distinct script with its repository and commit; the text
+    column is not read."""
+    return distinct_files(files.select("script_id", "repo_id", "commit_id"))
+
+
+def summarize_statements(statements: DataFrame, scripts: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+    """Per script: statement and DDL counts, any DROP, any irreversible DDL
+    (verdicts included), any ambiguous statement.
+
+    `statements` holds the distinct statements `(script_id, stmt_no,
+    statement, ambiguous)`; `scripts` one row per script with `repo_id` and
+    `commit_id`. The verdict join runs on the statement key the statements
+    are already partitioned by, and one partial aggregation per script
+    follows. Scripts without statements get 0 and false.
+    """
+    typed = classify_ddl(with_ddl_type(statements.select("script_id", "stmt_no", "statement", "ambiguous")), verdicts)
+    is_ddl = F.col("ddl_type").isNotNull()
+    irreversible = is_ddl & (F.col("classification") == "irreversible")
+    per_script = typed.groupBy("script_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_statements"),
+        F.count("ddl_type").cast("int").alias("n_ddl"),
+        F.bool_or(F.coalesce(F.col("ddl_type") == "DROP", F.lit(False))).alias("is_drop"),
+        F.bool_or(irreversible).alias("needs_approval"),
+        F.bool_or("ambiguous").alias("ambiguous"),
+        F.sum(irreversible.cast("int")).cast("int").alias("n_irreversible"),
+        F.sum((irreversible & (F.col("rule_class") == "reversible")).cast("int")).cast("int").alias("n_raised"),
     )
-    return overview.join(per_script, "script_id", "left").select(
-        "script_id",
-        "repo_id",
-        "commit_id",
-        "n_statements",
-        "n_ddl",
-        "is_drop",
-        F.coalesce("needs_approval", F.lit(False)).alias("needs_approval"),
-        "ambiguous",
-        F.coalesce("n_irreversible", F.lit(0)).alias("n_irreversible"),
-        F.coalesce("n_raised", F.lit(0)).alias("n_raised"),
+    zero, false = F.lit(0), F.lit(False)
+    return scripts.select("script_id", "repo_id", "commit_id").join(per_script, "script_id", "left").select(
+        "script_id", "repo_id", "commit_id",
+        F.coalesce("n_statements", zero).alias("n_statements"),
+        F.coalesce("n_ddl", zero).alias("n_ddl"),
+        F.coalesce("is_drop", false).alias("is_drop"),
+        F.coalesce("needs_approval", false).alias("needs_approval"),
+        F.coalesce("ambiguous", false).alias("ambiguous"),
+        F.coalesce("n_irreversible", zero).alias("n_irreversible"),
+        F.coalesce("n_raised", zero).alias("n_raised"),
     )
 
 
+def summarize_scripts(files: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+    """Per distinct script: DDL count, any DROP, any irreversible (verdicts
+    included), any ambiguous statement. Scripts without DDL get 0 and false.
+    Each text is split once."""
+    return summarize_statements(distinct_statements(files, keep=()), script_rows(files), verdicts)
+
+
 def plan_backups(statements: DataFrame) -> DataFrame:
     """Per script and table, the first risky statement: the snapshot goes before it.
 
@@ -350,6 +373,12 @@ def join_undo_lines(lines: DataFrame, scripts: DataFrame) -> DataFrame:
     )
 
 
+def rollback_text(statements: DataFrame, scripts: DataFrame) -> DataFrame:
+    """Per script in `scripts`, its undo lines joined last statement first,
+    from already split statements."""
+    return join_undo_lines(invert_ddl(extract_ddl(statements)), scripts)
+
+
 def ambiguity_report(statements: DataFrame) -> DataFrame:
     """One row per ambiguous statement and reason: `block_comment`,
     `inline_comment` or `multiple_statements`."""

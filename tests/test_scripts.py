@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
 
 from tableguard.operators import scripts as S
 from tableguard.plans import change_sets as CS
+from tableguard.plans import jobs
 
 FILES_SCHEMA = "script_id BIGINT, repo_id BIGINT, commit_id STRING, text STRING"
 
@@ -226,3 +228,12 @@ def test_fingerprints_mask_literals_and_numbers(spark):
     assert rows[0].fingerprint == "insert into t values (?, ?);"
     assert rows[0].n_statements == 2 and rows[0].n_scripts == 1
     assert [r.rank for r in rows] == [1, 2]
+
+
+def test_push_run_agrees_with_its_stages(spark, sf_dir, data_root):
+    for folder in (sf_dir, os.path.join(data_root, "odd")):
+        run = {r.script_id: (r.rollback_sql, r.route) for r in jobs.push_run(spark, folder).collect()}
+        rollback = {r.script_id: r.rollback_sql for r in jobs.assemble_rollback(spark, folder).collect()}
+        route = {r.script_id: r.route for r in jobs.route_changes(spark, folder).collect()}
+        assert set(run) == set(rollback) == set(route)
+        assert all(run[k] == (rollback[k], route[k]) for k in run)
