@@ -9,7 +9,7 @@ partitions instead of adding rows. Readers resolve the newest row per key
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 N_BUCKETS = 64
@@ -41,6 +41,12 @@ def read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The newest row of each key by `order` (descending)."""
-    w = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """The newest row of each key by `order` (descending).
+
+    A `max_by` aggregation, reduced map-side before the shuffle, so a key
+    with very many versions (a script re-ingested over and over) is not
+    gathered in one task the way a window partition would be.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    newest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
