@@ -36,7 +36,7 @@ def _unquote(c: Column) -> Column:
 
 def parse_columns(body: Column) -> Column:
     """`name TYPE, ...` (commas inside parentheses kept) as `array<struct<name,type>>`."""
-    defs = F.filter(F.transform(F.split(body, r",(?![^()]*\))"), F.trim), lambda d: (d != "") & ~d.rlike(CONSTRAINT))
+    defs = F.filter(F.transform(F.split(body, r",(?![^()]*\))"), lambda d: F.trim(d)), lambda d: (d != "") & ~d.rlike(CONSTRAINT))
     return F.transform(
         defs,
         lambda d: F.struct(
