@@ -2,9 +2,10 @@
 
 Statements are turned into column events inside each row (parsed with
 built-in regex functions), table renames are resolved by the rename walk, and
-every table's events are folded in commit order with the SQL `aggregate`
-higher-order function. A group is one table's history, so no repository or
-corpus ever lands in one task, and nothing leaves the JVM.
+every table's events from its last full reset (CREATE, CREATE OR REPLACE or
+DROP) are folded in commit order with the SQL `aggregate` higher-order
+function. A group is that stretch of one table's history, so no repository
+or corpus ever lands in one task, and nothing leaves the JVM.
 """
 
 from __future__ import annotations
@@ -148,14 +149,26 @@ def schema_replay(files: DataFrame, commits: DataFrame, repositories: DataFrame,
     keyed = events.join(entity, ["repo_id", "k"], "left").withColumn(
         "table_name", F.regexp_replace(F.coalesce("final_name", "name"), "`", "")
     )
+    # A CREATE (without IF NOT EXISTS), CREATE OR REPLACE or DROP sets the
+    # whole state, so only events from a table's last such reset are folded;
+    # counts and the reset point come from partial aggregations.
+    table = ["repo_id", "table_name"]
+    kind = F.col("e.kind")
+    is_reset = kind.isin("replace", "drop") | ((kind == "create") & ~F.col("e.ine"))
+    per_table = keyed.groupBy(*table).agg(
+        F.count(F.lit(1)).alias("n_events"), F.max(F.when(is_reset, F.col("k"))).alias("_from")
+    )
+    tail = keyed.join(per_table.select(*table, "_from"), table).where(
+        F.col("_from").isNull() | (F.col("k") >= F.col("_from"))
+    )
     init = _state(F.lit(False), F.lit(True), F.array().cast(COLUMN_TYPE))
-    replayed = keyed.groupBy("repo_id", "table_name").agg(
+    folded = tail.groupBy(*table).agg(
         F.array_sort(F.collect_list(F.struct("k", "e"))).alias("ev"),
-    ).select(
-        "repo_id", "table_name", F.size("ev").alias("n_events"),
-        F.aggregate(F.transform("ev", lambda x: x["e"]), init, _apply).alias("s"),
-    ).select("repo_id", "table_name", "n_events", F.col("s.exists").alias("replay_exists"),
-        F.when(F.col("s.known"), F.col("s.cols")).alias("replayed_columns"))
+    ).select(*table, F.aggregate(F.transform("ev", lambda x: x["e"]), init, _apply).alias("s"))
+    replayed = per_table.join(folded, table).select(
+        *table, "n_events", F.col("s.exists").alias("replay_exists"),
+        F.when(F.col("s.known"), F.col("s.cols")).alias("replayed_columns"),
+    )
     decl = I.latest_declarations(repositories, declared).select(
         "repo_id", "table_name", F.col("columns").alias("declared_columns"), F.lit(True).alias("_declared")
     )
