@@ -1,11 +1,12 @@
 """Replaying each table's DDL history to derive its current columns.
 
 Statements are turned into column events inside each row (parsed with
-built-in regex functions), table renames are resolved by the rename walk, and
-every table's events from its last full reset (CREATE, CREATE OR REPLACE or
-DROP) are folded in commit order with the SQL `aggregate` higher-order
-function. A group is that stretch of one table's history, so no repository
-or corpus ever lands in one task, and nothing leaves the JVM.
+built-in regex functions) and table renames are resolved by the rename walk.
+A table's state starts at its last full reset (CREATE, CREATE OR REPLACE or
+DROP, or a CREATE IF NOT EXISTS of an absent table), found by aggregation;
+each column is then followed through later column renames and drops by the
+same walk. No step gathers a table's history, so a table changed by a large
+share of all statements is spread like any other, and nothing leaves the JVM.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tableguard.functions import patterns as P
 from tableguard.operators import history as H
 from tableguard.operators import inventory as I
 from tableguard.operators import scripts as S
+from tableguard.session import cut_lineage
 
 # A parenthesised list that may hold one level of nested parentheses, e.g. DECIMAL(10,2).
 PAREN_LIST = r"\(((?:[^()]|\([^()]*\))*)\)"
@@ -121,7 +123,158 @@ def _normalised(cols: Column) -> Column:
     ))
 
 
-def schema_replay(files: DataFrame, commits: DataFrame, repositories: DataFrame, declared: DataFrame) -> DataFrame:
+def _column_key(column: Column) -> Column:
+    """A column of a table as one lookup key: (table, lower-cased column)."""
+    return F.struct(F.col("table_name").alias("tbl"), column.alias("col"))
+
+
+def _start_state(keyed: DataFrame) -> DataFrame:
+    """Per table: its event count and the point its current state starts from.
+
+    A CREATE (without IF NOT EXISTS), CREATE OR REPLACE or DROP sets the whole
+    state; after a DROP, or with no such statement at all, the first later
+    CREATE IF NOT EXISTS does. `start_k` is NULL when nothing ever set the
+    state; the table then starts absent, with known, empty columns.
+    """
+    table = ["repo_id", "table_name"]
+    kind = F.col("e.kind")
+    definite = kind.isin("replace", "drop") | ((kind == "create") & ~F.col("e.ine"))
+    last = keyed.groupBy(*table).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.max(F.when(definite, F.col("k"))).alias("r_k"),
+        F.max_by(F.col("e"), F.when(definite, F.col("k"))).alias("r_e"),
+    )
+    ine = keyed.join(last.select(*table, "r_k", F.col("r_e.kind").alias("r_kind")), table).where(
+        (kind == "create") & F.col("e.ine") & (F.col("r_k").isNull() | ((F.col("r_kind") == "drop") & (F.col("k") > F.col("r_k"))))
+    ).groupBy(*table).agg(F.min("k").alias("i_k"), F.min_by(F.col("e"), F.col("k")).alias("i_e"))
+    st = last.join(ine, table, "left")
+    r_sets = F.col("r_k").isNotNull() & (F.col("r_e.kind") != "drop")
+    i_sets = F.col("i_k").isNotNull()
+    empty = F.array().cast(COLUMN_TYPE)
+    return st.select(
+        *table, "n_events",
+        F.when(r_sets, F.col("r_k")).when(i_sets, F.col("i_k")).otherwise(F.col("r_k")).alias("start_k"),
+        (r_sets | i_sets).alias("exists"),
+        F.when(r_sets, F.col("r_e.known")).when(i_sets, F.col("i_e.known")).otherwise(F.lit(True)).alias("known"),
+        F.when(r_sets, F.col("r_e.cols")).when(i_sets, F.col("i_e.cols")).otherwise(empty).alias("cols"),
+    )
+
+
+def _after_start(keyed: DataFrame, start: DataFrame) -> DataFrame:
+    return keyed.join(start.select("repo_id", "table_name", "start_k"), ["repo_id", "table_name"]).where(
+        F.col("start_k").isNull() | (F.col("k") > F.col("start_k"))
+    )
+
+
+def fold_columns(keyed: DataFrame, start: DataFrame) -> DataFrame:
+    """Replay by folding each table's events after its start, in commit order,
+    in one row with the SQL `aggregate` function. For tables whose history
+    since the start is bounded."""
+    table = ["repo_id", "table_name"]
+    tail = _after_start(keyed, start).groupBy(*table).agg(
+        F.array_sort(F.collect_list(F.struct("k", "e"))).alias("ev")
+    )
+    no_events = F.array().cast(tail.schema["ev"].dataType)
+    s = start.join(tail, table, "left").select(
+        *table, "n_events",
+        F.aggregate(
+            F.transform(F.coalesce("ev", no_events), lambda x: x["e"]),
+            _state(F.col("exists"), F.col("known"), F.col("cols")),
+            _apply,
+        ).alias("s"),
+    )
+    return s.select(
+        *table, "n_events", F.col("s.exists").alias("replay_exists"),
+        F.when(F.col("s.known"), F.col("s.cols")).alias("replayed_columns"),
+    )
+
+
+def replay_tables(keyed: DataFrame, fold_limit: int = 100_000, max_rounds: int = 64) -> DataFrame:
+    """Per table `(repo_id, table_name, k, e)`: event count, whether it exists,
+    and its columns (NULL when created from a query).
+
+    Tables with at most `fold_limit` events since their start are folded in
+    one row (`fold_columns`); the others take the exact column walk
+    (`walk_columns`), which spreads one table's history over many tasks. The
+    walk runs only when some table needs it.
+    """
+    table = ["repo_id", "table_name"]
+    start = _start_state(keyed)
+    sizes = _after_start(keyed, start).groupBy(*table).agg(F.count(F.lit(1)).alias("_n"))
+    long = cut_lineage(sizes.where(F.col("_n") > fold_limit).select(*table))
+    if long.limit(1).count() == 0:
+        return fold_columns(keyed, start)
+    short_start = start.join(long, table, "left_anti")
+    long_start = start.join(long, table, "left_semi")
+    return fold_columns(keyed.join(long, table, "left_anti"), short_start).unionByName(
+        walk_columns(keyed.join(long, table, "left_semi"), long_start, max_rounds)
+    )
+
+
+def walk_columns(keyed: DataFrame, start: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """The exact replay for tables with long histories.
+
+    Every column, whether listed where the state starts or added later, is
+    followed through the table's later RENAME COLUMN and DROP COLUMN
+    statements by the rename walk (an as-of lookup for the first change of
+    its name, then pointer doubling along the chain), so no table's history
+    is gathered in one place however long it is. Survivors keep their
+    position: start columns first, then added ones in commit order.
+    """
+    table = ["repo_id", "table_name"]
+    after = keyed.join(start.select(*table, "start_k"), table).where(
+        F.col("start_k").isNull() | (F.col("k") > F.col("start_k"))
+    )
+    born_at_start = start.select(
+        *table, F.struct(F.col("start_k").alias("k"), F.lit(-1).alias("j")).alias("t"), F.posexplode("cols").alias("i", "c")
+    )
+    born_later = after.where(F.col("e.kind") == "add").select(
+        *table, F.struct(F.col("k").alias("k"), F.lit(-1).alias("j")).alias("t"), F.posexplode("e.cols").alias("i", "c")
+    )
+    born = born_at_start.unionByName(born_later).select(
+        "repo_id", "table_name", "t", "i", "c",
+        _column_key(F.lower(F.col("c.name"))).alias("name"),
+    ).withColumn("qid", F.struct("table_name", "t", "i"))
+
+    renames = after.where(F.col("e.kind") == "rename_col").select(
+        "repo_id", "table_name", F.struct(F.col("k").alias("k"), F.lit(0).alias("j")).alias("edge"),
+        _column_key(F.col("e.a")).alias("src"),
+        _column_key(F.lower(F.col("e.b"))).alias("dst"), F.col("e.b").alias("display"),
+    )
+    drops = after.where(F.col("e.kind") == "drop_col").select(
+        "repo_id", "table_name", "k", F.posexplode("e.names").alias("j", "n")
+    ).select(
+        "repo_id", "table_name", F.struct(F.col("k").alias("k"), F.col("j").cast("int").alias("j")).alias("edge"),
+        _column_key(F.col("n")).alias("src"),
+        F.lit(None).cast(renames.schema["dst"].dataType).alias("dst"), F.lit(None).cast("string").alias("display"),
+    )
+    edges = cut_lineage(renames.unionByName(drops))
+    walked = H.walk_renames(edges.select("repo_id", "src", "dst", "edge"), max_rounds).select(
+        "repo_id", F.col("edge").alias("first"), "last"
+    )
+    ends = edges.select("repo_id", F.col("edge").alias("last"), F.col("dst").isNull().alias("dropped"), "display")
+    first = H.next_edge_after(born.select("repo_id", "name", "t", "qid"), edges).select(
+        "repo_id", "qid", F.col("succ").alias("first")
+    )
+    fate = born.join(first, ["repo_id", "qid"], "left").join(walked, ["repo_id", "first"], "left").join(
+        ends, ["repo_id", "last"], "left"
+    )
+    alive = fate.where(~F.coalesce("dropped", F.lit(False))).select(
+        *table, "t", "i",
+        F.struct(F.coalesce("display", F.col("c.name")).alias("name"), F.col("c.type").alias("type")).alias("col"),
+    )
+    columns = alive.groupBy(*table).agg(F.array_sort(F.collect_list(F.struct("t", "i", "col"))).alias("_cols"))
+    return start.join(columns, table, "left").select(
+        *table, "n_events", F.col("exists").alias("replay_exists"),
+        F.when(F.col("known"), F.coalesce(
+            F.transform("_cols", lambda x: x["col"]), F.array().cast(COLUMN_TYPE)
+        ).cast(COLUMN_TYPE)).alias("replayed_columns"),
+    )
+
+
+def schema_replay(
+    files: DataFrame, commits: DataFrame, repositories: DataFrame, declared: DataFrame, fold_limit: int = 100_000
+) -> DataFrame:
     """Per repository and table: the columns its DDL history leaves it with,
     the declared columns, and whether they agree.
 
@@ -146,29 +299,10 @@ def schema_replay(files: DataFrame, commits: DataFrame, repositories: DataFrame,
     nxt = H.next_edge_after(lookups, edges).withColumnRenamed("qid", "k")
     own = events.where(F.col("e.kind") == "rename_table").select("repo_id", "k", F.col("k").alias("succ"))
     entity = nxt.unionByName(own).join(walked, ["repo_id", "succ"], "left").select("repo_id", "k", "final_name")
-    keyed = events.join(entity, ["repo_id", "k"], "left").withColumn(
-        "table_name", F.regexp_replace(F.coalesce("final_name", "name"), "`", "")
-    )
-    # A CREATE (without IF NOT EXISTS), CREATE OR REPLACE or DROP sets the
-    # whole state, so only events from a table's last such reset are folded;
-    # counts and the reset point come from partial aggregations.
-    table = ["repo_id", "table_name"]
-    kind = F.col("e.kind")
-    is_reset = kind.isin("replace", "drop") | ((kind == "create") & ~F.col("e.ine"))
-    per_table = keyed.groupBy(*table).agg(
-        F.count(F.lit(1)).alias("n_events"), F.max(F.when(is_reset, F.col("k"))).alias("_from")
-    )
-    tail = keyed.join(per_table.select(*table, "_from"), table).where(
-        F.col("_from").isNull() | (F.col("k") >= F.col("_from"))
-    )
-    init = _state(F.lit(False), F.lit(True), F.array().cast(COLUMN_TYPE))
-    folded = tail.groupBy(*table).agg(
-        F.array_sort(F.collect_list(F.struct("k", "e"))).alias("ev"),
-    ).select(*table, F.aggregate(F.transform("ev", lambda x: x["e"]), init, _apply).alias("s"))
-    replayed = per_table.join(folded, table).select(
-        *table, "n_events", F.col("s.exists").alias("replay_exists"),
-        F.when(F.col("s.known"), F.col("s.cols")).alias("replayed_columns"),
-    )
+    keyed = cut_lineage(events.join(entity, ["repo_id", "k"], "left").select(
+        "repo_id", F.regexp_replace(F.coalesce("final_name", "name"), "`", "").alias("table_name"), "k", "e"
+    ))
+    replayed = replay_tables(keyed, fold_limit)
     decl = I.latest_declarations(repositories, declared).select(
         "repo_id", "table_name", F.col("columns").alias("declared_columns"), F.lit(True).alias("_declared")
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tableguard.operators.replay import schema_replay
 from tableguard.sources.tables import SCHEMAS
 
@@ -63,3 +65,25 @@ def test_replay_reports_mismatch_and_unknown_columns(spark):
     assert out["a"].status == "mismatch"
     assert out["b"].status == "unknown_columns"
     assert out["b"].replayed_columns is None
+
+
+@pytest.mark.parametrize("limit", [0, 100_000])
+def test_replay_walks_column_renames_drops_and_resets(spark, limit):
+    scripts = [
+        "CREATE TABLE t (id INT, Name STRING, x INT);\nALTER TABLE u ADD COLUMN z INT;",
+        "ALTER TABLE t RENAME COLUMN name TO Full;\nALTER TABLE t RENAME COLUMN FULL TO label;",
+        "ALTER TABLE t DROP COLUMN x;\nALTER TABLE t ADD COLUMN x BIGINT;\nALTER TABLE t RENAME COLUMN id TO x2;",
+        "ALTER TABLE t RENAME COLUMN x TO id;\nALTER TABLE t ADD COLUMNS (p INT, q DECIMAL(10,2));\n"
+        "ALTER TABLE t DROP COLUMN (p, label);",
+        "CREATE TABLE d (a INT);\nDROP TABLE d;\nALTER TABLE d ADD COLUMN b INT;",
+        "CREATE TABLE IF NOT EXISTS d (c INT, e INT);\nALTER TABLE d RENAME COLUMN c TO cc;\n"
+        "CREATE TABLE IF NOT EXISTS d (zz INT);",
+        "ALTER TABLE u RENAME COLUMN z TO zed;",
+    ]
+    inputs = history(spark, scripts, [(1, 1, "t", None, [("x2", "INT")])])
+    out = {r.table_name: r for r in schema_replay(*inputs, fold_limit=limit).collect()}
+    cols = {k: [(c.name, c.type) for c in v.replayed_columns] for k, v in out.items()}
+    assert cols["t"] == [("x2", "INT"), ("id", "BIGINT"), ("q", "DECIMAL(10,2)")]
+    assert (out["t"].n_events, out["t"].replay_exists, out["t"].status) == (9, True, "mismatch")
+    assert cols["d"] == [("cc", "INT"), ("e", "INT")] and out["d"].replay_exists
+    assert cols["u"] == [("zed", "INT")] and not out["u"].replay_exists
