@@ -72,10 +72,14 @@ def first_failures(rows: DataFrame) -> DataFrame:
         F.min(F.struct("event_ts", "statement")).alias("f")
     ).select("commit_id", F.col("f.event_ts").alias("failed_at"), F.col("f.statement").alias("failed_statement"))
     ok = rows.where(F.col("status") == "SUCCESS").select("commit_id", F.col("event_ts").alias("_ts"))
-    before = failed.join(ok, "commit_id", "left").groupBy("commit_id", "failed_at", "failed_statement").agg(
-        F.count(F.when(F.col("_ts") < F.col("failed_at"), 1)).alias("n_success_before")
+    # An inner join, which adaptive execution can split on either side when one
+    # commit's run holds a large share of the log; then one row per commit.
+    counts = ok.join(failed.select("commit_id", "failed_at"), "commit_id").where(
+        F.col("_ts") < F.col("failed_at")
+    ).groupBy("commit_id").agg(F.count(F.lit(1)).alias("_n"))
+    return failed.join(counts, "commit_id", "left").select(
+        "commit_id", "failed_at", "failed_statement", F.coalesce("_n", F.lit(0)).alias("n_success_before")
     )
-    return before
 
 
 def partial_executions(audit: DataFrame, files: DataFrame) -> DataFrame:
