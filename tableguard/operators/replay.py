@@ -201,9 +201,10 @@ def replay_tables(keyed: DataFrame, fold_limit: int = 100_000, max_rounds: int =
     table = ["repo_id", "table_name"]
     start = _start_state(keyed)
     sizes = _after_start(keyed, start).groupBy(*table).agg(F.count(F.lit(1)).alias("_n"))
-    long = cut_lineage(sizes.where(F.col("_n") > fold_limit).select(*table))
-    if long.limit(1).count() == 0:
+    longest = sizes.agg(F.max("_n")).first()[0] or 0
+    if longest <= fold_limit:
         return fold_columns(keyed, start)
+    long = cut_lineage(sizes.where(F.col("_n") > fold_limit).select(*table))
     short_start = start.join(long, table, "left_anti")
     long_start = start.join(long, table, "left_semi")
     return fold_columns(keyed.join(long, table, "left_anti"), short_start).unionByName(
