@@ -112,14 +112,14 @@ def revert_chains(commits: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             F.bool_or(~F.col("src_undone")).alias("undone_new"),
             (F.max("src_depth") + 1).alias("depth_new"),
         )
-        nxt = state.join(incoming, "node", "left").select(
-            "node",
-            F.coalesce("undone_new", F.lit(False)).alias("undone"),
-            F.coalesce("depth_new", F.lit(0)).alias("depth"),
-        )
-        nxt = cut_lineage(nxt)
-        changed = nxt.join(state, ["node", "undone", "depth"], "left_anti").limit(1).count()
-        state = nxt
+        undone = F.coalesce("undone_new", F.lit(False))
+        depth = F.coalesce("depth_new", F.lit(0))
+        nxt = cut_lineage(state.join(incoming, "node", "left").select(
+            "node", undone.alias("undone"), depth.alias("depth"),
+            ((undone != F.col("undone")) | (depth != F.col("depth"))).alias("_changed"),
+        ))
+        changed = nxt.where("_changed").limit(1).count()
+        state = nxt.drop("_changed")
         if changed == 0:
             break
     n_in = edges.groupBy(F.col("dst").alias("commit_id")).agg(F.count(F.lit(1)).cast("int").alias("n_reverts"))
