@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.llm import line_dedup, quality
+from tableguard.llm import bpe, line_dedup, quality, sharding, url_filter, warc
 from tableguard.llm.text import read_documents
-from tableguard.session import cut_lineage
+from tableguard.session import cut_lineage, work_dir
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +24,56 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that ten or more sites share."""
     docs = read_documents(spark, data_dir)
     return line_dedup.remove_boilerplate(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and describe each page's payload.
+
+    A revisit is described by the payload of the response it refers to.
+    """
+    path = work_dir(spark, "archive")
+    warc.write_archive(read_documents(spark, data_dir, "pages"), path)
+    read = warc.read_archive(spark, path).select(
+        "page_id", "url", "record_type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"))
+    read = cut_lineage(read)
+    responses = read.where("record_type = 'response'")
+    revisits = read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
+    stored = responses.join(revisits.select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi").select(
+        F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
+    return responses.unionByName(revisits.join(stored, "refers_to", "left")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+URL_RULES = {
+    "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
+}
+
+
+def filter_pages(pages: DataFrame) -> DataFrame:
+    """The verdict on every page's url, by the longest rule or else by links."""
+    return url_filter.judge_pages(pages, URL_RULES)
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in random order in 24 shards of equal row counts, as digests."""
+    sharded = sharding.shuffle_into_shards(read_documents(spark, data_dir), n_shards=24)
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return sharded.select(
+        "doc_id", (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """The content of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as token count and digests."""
+    tokenizer = tokenizer_file()
+    encoded = bpe.encode_documents(read_documents(spark, data_dir).select("doc_id", "text"), tokenizer)
+    return bpe.decode_documents(encoded.drop("text"), tokenizer).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
