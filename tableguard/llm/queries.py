@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.llm import bpe, line_dedup, quality, sharding, url_filter, warc
+from tableguard.llm import bpe, jaccard_join, line_dedup, quality, sharding, url_filter, warc
 from tableguard.llm.text import read_documents
 from tableguard.session import cut_lineage, work_dir
 
@@ -45,6 +45,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest id."""
+    return jaccard_join.link_documents(read_documents(spark, data_dir))
+
+
 URL_RULES = {
     "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
 }
