@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.llm import line_dedup, quality
+from tableguard.llm import jaccard_join, line_dedup, quality
 from tableguard.llm.text import read_documents
 from tableguard.session import work_dir
 
@@ -27,9 +27,17 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     ).select(docs.columns)
 
 
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near copies; those without an id stay."""
+    groups = jaccard_join.link_documents(docs)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null")).select(docs.columns)
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
     ("line dedup", cut_shared_lines),
+    ("n-gram Jaccard join", keep_one_of_near_copies),
 ]
 
 
