@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.llm import bpe, jaccard_join, line_dedup, quality, sharding, url_filter, warc
+from tableguard.llm import bpe, decontamination, jaccard_join, katz, line_dedup, quality, sharding, tool_calls, url_filter, warc
 from tableguard.llm.text import read_documents
 from tableguard.session import cut_lineage, work_dir
 
@@ -50,6 +50,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.link_documents(read_documents(spark, data_dir))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, its place and how alike they are."""
+    found = decontamination.find_leaks(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark"))
+    return found.drop("row")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return katz.score_documents(read_documents(spark, data_dir), held_out, work_dir(spark, "katz"))
+
+
+TOOLS = {
+    "search": {"query": "STRING", "limit": "BIGINT?"},
+    "summarize": {"source": "OBJECT", "max_words": "BIGINT"},
+}
+
+
+def format_tool_chats(messages: DataFrame) -> DataFrame:
+    """Chats with search and summary tools as ordered lines of canonical JSON."""
+    return tool_calls.link_tool_calls(messages, TOOLS)
+
+
 URL_RULES = {
     "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
 }
