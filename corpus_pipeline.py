@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.llm import jaccard_join, line_dedup, quality
+from tableguard.llm import bpe, decontamination, jaccard_join, line_dedup, quality
+from tableguard.llm.queries import tokenizer_file
 from tableguard.llm.text import read_documents
 from tableguard.session import work_dir
 
@@ -34,10 +35,22 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
     return docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents that hold no benchmark item."""
+    return decontamination.without_leaks(docs, read_documents(spark, data_dir, "benchmark")).select(docs.columns)
+
+
+def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents with their token ids, ready for training."""
+    return bpe.encode_documents(docs, tokenizer_file())
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
     ("line dedup", cut_shared_lines),
     ("n-gram Jaccard join", keep_one_of_near_copies),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("BPE encoding", encode_tokens),
 ]
 
 
