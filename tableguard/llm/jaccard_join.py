@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableguard.llm.components import connected_components
 from tableguard.session import cut_lineage
 
 
+SENT_ROWS = 1_000_000  # of two numbers each, about 50 MB as a hash table
+
+
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct sequences of `size` words.
 
@@ -134,7 +137,10 @@ def link_documents(docs: DataFrame, percent: int = 75, text: str = "text", doc_i
             sets = [shingles(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "tokens"])
 
-    texts = rows.join(likely.select("node", F.col("first_id").alias("doc_id")), ["node", "doc_id"]).select("node", "text")
+    chosen = cut_lineage(likely.select("node", F.col("first_id").alias("doc_id")))
+    # Sent to every task while it is small; beyond that the texts are shuffled to it.
+    side = F.broadcast(chosen) if chosen.count() <= SENT_ROWS else chosen
+    texts = rows.join(side, ["node", "doc_id"]).select("node", "text")
     sets = cut_lineage(texts.mapInArrow(whole, "node long, tokens array<long>"))
     by_node = Window.partitionBy("node")
     need = F.ceil(F.col("n") * percent / 100)
