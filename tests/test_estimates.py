@@ -55,3 +55,10 @@ def test_learned_reversibility_quality(spark, sf_dir):
     assert agree >= 0.85
     rules = V.rule_classes(mf).join(pred, ["script_id", "stmt_no"])
     assert rules.where(F.col("rule_class") == F.col("predicted")).count() / rules.count() >= 0.90
+
+
+def test_a_late_word_changes_a_statement_s_features(spark):
+    start = "ALTER TABLE c.d.t ADD COLUMN a INT COMMENT 'x' AFTER b"
+    df = spark.createDataFrame([(start,), (start + " DROP",)], "s STRING")
+    first, second = (set(r.t) for r in df.select(V.statement_tokens(df.s).alias("t")).collect())
+    assert second - first == {"drop", "b_drop"}

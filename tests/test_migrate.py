@@ -8,7 +8,7 @@ import itertools
 import pytest
 
 from tableguard.plans import migrate as M
-from tests.test_scripts import SAMPLE
+from tests.test_scripts import HARBOUR
 
 
 def clock():
@@ -16,16 +16,15 @@ def clock():
     return lambda: dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=next(ticks))
 
 
-def test_sample_runs_end_to_end(spark, scratch_db):
-    results = M.apply_migration(spark, SAMPLE, "c1", database=scratch_db, clock=clock())
+def test_a_migration_runs_end_to_end(spark, scratch_db):
+    results = M.apply_migration(spark, HARBOUR, "c1", database=scratch_db, clock=clock())
     assert [r.status for r in results] == ["SUCCESS"] * 6
-    assert not spark.catalog.tableExists(f"{scratch_db}.employee_v3")
-    manifest = spark.table(f"{scratch_db}.ddl_backup_manifest").collect()
-    assert [(m.original_table, m.stmt_no) for m in manifest] == [("employee_v3", 3)]
-    backup = spark.table(f"{scratch_db}.{manifest[0].backup_table}")
-    assert backup.count() == 3 and "email" not in backup.columns
-    audit = spark.table(f"{scratch_db}.ddl_audit_log").collect()
-    assert sorted(a.status for a in audit) == ["SUCCESS"] * 6
+    assert not spark.catalog.tableExists(f"{scratch_db}.tide_marks")
+    assert [tuple(r) for r in spark.table(f"{scratch_db}.berth_log").collect()] == [("west", 7)]
+    backups = {m.stmt_no: m for m in spark.table(f"{scratch_db}.ddl_backup_manifest").collect()}
+    assert {n: m.original_table for n, m in backups.items()} == {4: "berth_log", 6: "tide_marks"}
+    assert spark.table(f"{scratch_db}.{backups[4].backup_table}").count() == 2
+    assert [a.status for a in spark.table(f"{scratch_db}.ddl_audit_log").collect()] == ["SUCCESS"] * 6
 
 
 def test_stops_at_first_failure(spark, scratch_db):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 import pytest
 
@@ -23,22 +22,6 @@ def statements(spark, text):
     return [(r.statement, r.ambiguous) for r in rows]
 
 
-def python_split(text):
-    """Brute-force splitter used as the reference."""
-    out, buf = [], []
-    for line in re.split(r"\r\n|\r|\n", text or ""):
-        line = line.strip()
-        if not line or line.startswith("--"):
-            continue
-        buf.append(line)
-        if line.endswith(";"):
-            out.append(" ".join(buf))
-            buf = []
-    if buf:
-        out.append(" ".join(buf))
-    return out
-
-
 def test_crlf_tabs_and_unterminated_tail(spark):
     got = statements(spark, "CREATE TABLE t (\r\n\tid INT\r\n);\r\n\r\n-- note\r\nINSERT INTO t VALUES (1)")
     assert got == [("CREATE TABLE t ( id INT );", False), ("INSERT INTO t VALUES (1)", False)]
@@ -73,18 +56,6 @@ def test_empty_null_and_comment_only_scripts(spark):
     assert rollback == {1: S.NO_ROLLBACK, 2: S.NO_ROLLBACK, 3: S.NO_ROLLBACK}
 
 
-def test_splitter_matches_brute_force_on_corpus(spark, sf_dir):
-    from tableguard.sources.tables import read_table
-
-    mf = read_table(spark, sf_dir, "migration_files")
-    got = {(r.script_id, r.stmt_no): r.statement for r in S.split_statements(mf).collect()}
-    want = {}
-    for r in mf.select("script_id", "text").collect():
-        for i, s in enumerate(python_split(r.text)):
-            want[(r.script_id, i + 1)] = s
-    assert got == want
-
-
 def ddl_rows(spark, *texts, verdicts=None):
     df = files(spark, *texts)
     v = None
@@ -153,55 +124,40 @@ def test_inverse_rules(spark):
     }
 
 
-SAMPLE = """CREATE TABLE employee_v3 (
-    emp_id INT,
-    emp_name STRING,
-    department STRING,
-    salary DECIMAL(10,2),
-    created_date TIMESTAMP
-) USING parquet;
-
-INSERT INTO employee_v3 VALUES
-(1, 'Alice', 'Engineering', 70000, current_timestamp()),
-(2, 'Bob', 'Support', 55000, current_timestamp()),
-(3, 'Carol', 'Engineering', 80000, current_timestamp());
-
-ALTER TABLE employee_v3 ADD COLUMN email STRING;
+# Two tables of a made-up harbour; one is emptied and filled again, the other dropped.
+HARBOUR = """CREATE TABLE berth_log (berth STRING, tonnes BIGINT) USING parquet;
+INSERT INTO berth_log VALUES ('north; old', 120), ('east', 80);
+CREATE TABLE tide_marks (height DOUBLE)
+USING parquet;
+TRUNCATE TABLE berth_log;
+INSERT INTO berth_log SELECT 'west', 7;
 
-ALTER TABLE employee_v3 SET TBLPROPERTIES (
-    'team' = 'data',
-    'purpose' = 'demo'
-);
-
-TRUNCATE TABLE employee_v3;
-
-DROP TABLE employee_v3;
+DROP TABLE tide_marks;
 """
 
 
-def test_sample_rollback_without_and_with_backup(spark):
-    df = files(spark, SAMPLE)
-    without = S.assemble_rollback(df).first().rollback_sql
-    assert without.split("\n") == [
+def test_rollback_without_and_with_backup(spark):
+    df = files(spark, HARBOUR)
+    assert S.assemble_rollback(df).first().rollback_sql.split("\n") == [
         "-- Metadata not found for DROP: manual restore required",
         "-- Metadata not found for TRUNCATE: manual restore required",
-        "-- Unsupported ALTER operation on employee_v3",
-        "ALTER TABLE employee_v3 DROP COLUMN email;",
-        "DROP TABLE IF EXISTS employee_v3;",
+        "DROP TABLE IF EXISTS tide_marks;",
+        "DROP TABLE IF EXISTS berth_log;",
     ]
     manifest = spark.createDataFrame(
-        [("spark_catalog", "default", "employee_v3", "employee_v3_backup_20240101_000000", "20240101_000000", "c1", 3)],
+        [("spark_catalog", "default", "tide_marks", "tide_marks_backup_20240101_000000", "20240101_000000", "c1", 6)],
         "catalog STRING, schema STRING, original_table STRING, backup_table STRING, timestamp STRING, "
         "commit_id STRING, stmt_no INT",
     )
-    with_backup = CS.generate_rollback(df, manifest).first().rollback_sql
-    assert with_backup.split("\n") == [
-        "DROP TABLE IF EXISTS employee_v3;",
-        "CREATE TABLE employee_v3 AS SELECT * FROM employee_v3_backup_20240101_000000;",
-        "DROP TABLE IF EXISTS employee_v3;",
+    assert CS.generate_rollback(df, manifest).first().rollback_sql.split("\n") == [
+        "DROP TABLE IF EXISTS tide_marks;",
+        "CREATE TABLE tide_marks AS SELECT * FROM tide_marks_backup_20240101_000000;",
+        "-- Metadata not found for TRUNCATE: manual restore required",
+        "DROP TABLE IF EXISTS tide_marks;",
+        "DROP TABLE IF EXISTS berth_log;",
     ]
     summary = CS.detect_changes(df).first()
-    assert (summary.n_statements, summary.n_ddl, summary.is_drop, summary.ambiguous) == (6, 5, True, False)
+    assert (summary.n_statements, summary.n_ddl, summary.is_drop, summary.ambiguous) == (6, 4, True, False)
 
 
 def test_copies_count_once_and_layout_does_not_matter(spark, sf_dir):

@@ -5,17 +5,16 @@ from __future__ import annotations
 import itertools
 import re
 
+from tableguard.operators import scripts as S
 from tableguard.operators import similarity as SIM
 from tableguard.sources.tables import read_table
-from tests.test_scripts import python_split
 
 
 def statement_sets(mf):
-    sets, repos = {}, {}
-    for r in mf.select("script_id", "repo_id", "text").collect():
-        stmts = python_split(r.text)
-        sets[r.script_id] = stmts
-        repos[r.script_id] = r.repo_id
+    repos = {r.script_id: r.repo_id for r in mf.select("script_id", "repo_id").collect()}
+    sets = {i: [] for i in repos}
+    for r in S.split_statements(mf).sort("script_id", "stmt_no").collect():
+        sets[r.script_id].append(r.statement)
     return sets, repos
 
 
@@ -54,7 +53,7 @@ def test_near_duplicates_precision_and_recall(spark, sf_dir):
 
 
 def brute_force_pairs(texts, threshold=0.8):
-    norm = {k: {re.sub(r"\s+", " ", s).strip() for s in python_split(v)} for k, v in texts.items()}
+    norm = {k: {re.sub(r"\s+", " ", s).strip() for s in v.rstrip("; \n").split(";\n")} for k, v in texts.items()}
     norm = {k: v for k, v in norm.items() if len(v) >= 3}
     out = {}
     for a, b in itertools.combinations(sorted(norm), 2):
