@@ -11,10 +11,13 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
-from functools import lru_cache
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache
 from itertools import chain
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -58,7 +61,9 @@ class Encoder:
         self.vocab: dict[str, int] = model["vocab"]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {(a, b): i for i, (a, b) in enumerate(pairs)}
-        self.longest = max(len(t.removesuffix(END)) for t in self.vocab)
+        # By the last three letters: the lengths, longest first, of tokens with that end.
+        self.inner = self._lengths([t for t in self.vocab if not t.endswith(END)])
+        self.final = self._lengths([t.removesuffix(END) for t in self.vocab if t.endswith(END)])
         self.strings = {i: t for t, i in self.vocab.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings |= {i: t for t, i in self.special.items()}
@@ -67,25 +72,42 @@ class Encoder:
         self.find_words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")).findall
         self.letters = _byte_letters()
         self.fits: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # the ids of a word, four bytes each
 
-    def pieces(self, text: str | None) -> list[str | int]:
-        """The words of a text in normal form; special tokens as their ids."""
+    @staticmethod
+    def _lengths(tokens: list[str]) -> Callable[[str], tuple[int, ...]]:
+        known = defaultdict(set)
+        for t in tokens:
+            known[t[-3:]].add(len(t))
+
+        @cache
+        def lengths(end: str) -> tuple[int, ...]:
+            return tuple(sorted(set().union(*[known.get(end[k:], ()) for k in range(len(end))]), reverse=True))
+
+        return lengths
+
+    def pieces(self, text: str | None) -> list[str]:
+        """The words of a text in normal form, and its special tokens as they are."""
         if not text:
             return []
         if self.split_special and any(s in text for s in self.special):
             parts = self.split_special.split(text)
-            return [*chain.from_iterable([self.special[p]] if p in self.special else self.pieces(p) for p in parts)]
+            return [*chain.from_iterable([p] if p in self.special else self.pieces(p) for p in parts)]
         # Capital sigma becomes the same letter everywhere, also at a word's end.
         return self.find_words(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Plain byte-pair merging, the lowest rank first; for pairs of tokens only."""
-        while len(symbols) > 1:
-            rank, i = min((self.ranks.get(p, len(self.ranks)), i) for i, p in enumerate(zip(symbols, symbols[1:], strict=False)))
-            if rank == len(self.ranks):
-                break
+        rank, none = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, none) for pair in zip(symbols, symbols[1:], strict=False)]
+        while ranks and (lowest := min(ranks)) < none:
+            i = ranks.index(lowest)
             symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((symbols[i - 1], symbols[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank((symbols[i], symbols[i + 1]), none)
         return symbols
 
     def fit(self, left: str, right: str) -> bool:
@@ -102,7 +124,7 @@ class Encoder:
     def learn(self, words: set[str]) -> None:
         """Encode distinct words in one walk over their trie."""
         spelled = sorted(("".join([self.letters[b] for b in w.encode()]), w) for w in words)
-        vocab, fit, longest = self.vocab, self.fit, self.longest
+        vocab, fit, inner, final = self.vocab, self.fit, self.inner, self.final
         before = ""
         last = [""]  # last[i]: the last token of the first i letters of the word at hand
         for s, word in spelled:
@@ -111,29 +133,29 @@ class Encoder:
                 shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(s)):
-                for start in range(max(0, end - longest), end):
-                    token = s[start:end]
-                    if token in vocab and fit(last[start], token):
+                for n in inner(s[max(0, end - 3):end]):
+                    token = s[end - n:end] if n <= end else ""
+                    if token in vocab and fit(last[end - n], token):
                         last.append(token)
                         break
                 else:
                     raise ValueError(f"no token ends the prefix {s[:end]!r}")
             tokens, end = [], len(s)
-            for start in range(max(0, end - longest), end):
-                token = s[start:] + END
-                if token in vocab and fit(last[start], token):
+            for n in final(s[-3:]):
+                token = s[-n:] + END
+                if n <= end and token in vocab and fit(last[end - n], token):
                     tokens.append(vocab[token])
-                    end = start
+                    end -= n
                     break
             while end:
                 tokens.append(vocab[last[end]])
                 end -= len(last[end])
-            self.known[word] = tuple(reversed(tokens))
+            self.known[word] = array("i", reversed(tokens)).tobytes()
             before = s
 
-    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
-        """Token ids of each text, learning the new words of many texts together."""
-        waiting: list[list[str | int]] = []
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Token ids of each text, four bytes each, learning the new words of many texts together."""
+        waiting: list[list[str]] = []
         held = 0
         for text in texts:
             waiting.append(self.pieces(text))
@@ -143,14 +165,15 @@ class Encoder:
                 waiting, held = [], 0
         yield from self._ids(waiting)
 
-    def _ids(self, texts: list[list[str | int]]) -> Iterator[list[int]]:
+    def _ids(self, texts: list[list[str]]) -> Iterator[bytes]:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        words = set(chain.from_iterable(texts)) - self.known.keys()
-        self.learn({w for w in words if isinstance(w, str)})
+        # No word can look like a special token, since letters and signs never share a word.
+        self.known |= {s: array("i", [i]).tobytes() for s, i in self.special.items()}
+        self.learn(set(chain.from_iterable(texts)) - self.known.keys())
         known = self.known
-        for pieces in texts:
-            yield [*chain.from_iterable([known[w] if isinstance(w, str) else (w,) for w in pieces])]
+        for words in texts:
+            yield b"".join([known[w] for w in words])
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -169,7 +192,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: s
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = pa.array(encoder.encode(part.column(text).to_pylist()), pa.list_(pa.int32()))
+                rows = [*encoder.encode(part.column(text).to_pylist())]
+                ends = np.cumsum([0, *map(len, rows)]) // 4
+                values = pa.array(np.frombuffer(b"".join(rows), np.int32))
+                found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
                 yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, ids])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
@@ -183,11 +209,15 @@ def decode_documents(docs: DataFrame, tokenizer: str, ids: str = "token_ids", te
     def run(batches):
         import pyarrow as pa
 
-        strings = _encoder(tokenizer).strings
+        known = _encoder(tokenizer).strings
+        strings = np.array([known.get(i, "") for i in range(max(known) + 1)], dtype=object)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = [" ".join([strings[i] for i in row or ()]) for row in part.column(ids).to_pylist()]
+                lists = part.column(ids).fill_null([])
+                tokens = strings[lists.flatten().to_numpy()].tolist()
+                ends = np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
+                found = [" ".join(tokens[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], names=[*part.schema.names, text])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(text, T.StringType())]))

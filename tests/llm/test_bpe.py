@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import unicodedata
+from array import array
 
 import pytest
 
@@ -41,7 +42,7 @@ def test_ids_equal_the_library(spec, library):
     made = texts()
     want = [e.ids for e in library.encode_batch(made, add_special_tokens=False)]
     for text, ids, expected in zip(made, Encoder(spec).encode(made), want, strict=True):
-        assert ids == expected, text
+        assert array("i", ids).tolist() == expected, text
 
 
 def test_documents_round_trip(spark, spec, library):
