@@ -7,13 +7,12 @@ never with the number of commits; lineage is cut after every round.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions.patterns import REVERTS_COMMIT
 from tableguard.functions.text import first_line, split_lines, strip
+from tableguard.operators.chains import follow_to_end
 from tableguard.operators.ordering import running_last
 from tableguard.session import cut_lineage
 
@@ -90,13 +89,14 @@ def revert_pairs(commits: DataFrame) -> DataFrame:
     )
 
 
-def revert_chains(commits: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def revert_chains(commits: DataFrame) -> DataFrame:
     """Resolve reverts of reverts.
 
     A commit is undone when some commit undoing it is itself not undone.
     Edges point to earlier commits, so the graph is acyclic and repeated
     relaxation settles after as many rounds as the longest chain; each round
-    is one join of the (small) edge set with the current state.
+    is one join of the (small) edge set with the current state. Commits that
+    revert each other in a circle, which only damaged history holds, raise an error.
     """
     edges = revert_pairs(commits).where("found").select(
         F.col("commit_id").alias("src"), F.col("reverted_commit_id").alias("dst")
@@ -104,7 +104,7 @@ def revert_chains(commits: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     edges = cut_lineage(edges)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     state = cut_lineage(nodes.select("node", F.lit(False).alias("undone"), F.lit(0).alias("depth")))
-    for _ in range(max_rounds):
+    for _ in range(state.count() + 1):
         incoming = edges.join(
             state.select(F.col("node").alias("src"), F.col("undone").alias("src_undone"), F.col("depth").alias("src_depth")),
             "src",
@@ -122,48 +122,24 @@ def revert_chains(commits: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         state = nxt.drop("_changed")
         if changed == 0:
             break
+    else:
+        raise ValueError("reverts form a cycle")
     n_in = edges.groupBy(F.col("dst").alias("commit_id")).agg(F.count(F.lit(1)).cast("int").alias("n_reverts"))
     return n_in.join(state.withColumnRenamed("node", "commit_id"), "commit_id").select(
         "commit_id", "n_reverts", "undone", F.col("depth").cast("int").alias("chain_depth")
     )
 
 
-def commit_depth(commits: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Distance of every commit from its root, and that root.
-
-    Pointer doubling: each round replaces a commit's pointer by its pointer's
-    pointer and adds the distances, so a history of length L needs about
-    log2(L) joins however long the chains are and however they are ordered.
-    A commit whose pointer reaches a root never moves again and leaves the
-    join, so later rounds touch only unfinished commits and the root, which
-    many commits end up pointing at, does not become one hot join key.
-    """
+def commit_depth(commits: DataFrame) -> DataFrame:
+    """Distance of every commit from its root, and that root. A commit whose
+    parent is not among the commits is a root."""
     c = distinct_commits(commits).select("commit_id", "repo_id", "parent_id")
-    ids = c.select(F.col("commit_id").alias("parent_id"))
-    state = c.join(ids.withColumn("_known", F.lit(True)), "parent_id", "left").select(
-        F.col("commit_id").alias("node"),
-        F.when(F.col("_known"), F.col("parent_id")).alias("ptr"),
-        F.when(F.col("_known"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("dist"),
+    ids = c.select(F.col("commit_id").alias("parent_id"), F.lit(True).alias("_known"))
+    links = c.join(ids, "parent_id", "left").select(
+        F.col("commit_id").alias("node"), F.when(F.col("_known"), F.col("parent_id")).alias("ptr")
     )
-    state = cut_lineage(state)
-    finished = [state.where(F.col("ptr").isNull())]
-    active = state.where(F.col("ptr").isNotNull())
-    for _ in range(max_rounds):
-        everyone = reduce(DataFrame.unionByName, finished + [active])
-        target = everyone.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("dist2"))
-        step = cut_lineage(active.join(target, "ptr", "left").select(
-            "node",
-            F.coalesce("ptr2", "ptr").alias("ptr"),
-            (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
-            F.col("ptr2").isNotNull().alias("_moved"),
-        ))
-        finished.append(step.where(~F.col("_moved")).drop("_moved"))
-        active = step.where("_moved").drop("_moved")
-        if active.limit(1).count() == 0:
-            break
-    state = reduce(DataFrame.unionByName, finished + [active])
-    return c.join(state.withColumnRenamed("node", "commit_id"), "commit_id").select(
-        "commit_id", "repo_id", F.col("dist").alias("depth"), F.coalesce("ptr", "commit_id").alias("root_id")
+    return c.join(follow_to_end(links).withColumnRenamed("node", "commit_id"), "commit_id").select(
+        "commit_id", "repo_id", F.col("hops").alias("depth"), F.col("end").alias("root_id")
     )
 
 

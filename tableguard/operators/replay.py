@@ -18,6 +18,7 @@ from tableguard.functions import patterns as P
 from tableguard.operators import history as H
 from tableguard.operators import inventory as I
 from tableguard.operators import scripts as S
+from tableguard.operators.chains import follow_to_end
 from tableguard.session import cut_lineage
 
 # A parenthesised list that may hold one level of nested parentheses, e.g. DECIMAL(10,2).
@@ -90,33 +91,6 @@ def column_event(stmt: Column, ddl_type: Column) -> Column:
     )
 
 
-def _state(exists: Column, known: Column, cols: Column) -> Column:
-    return F.struct(exists.alias("exists"), known.alias("known"), cols.cast(COLUMN_TYPE).alias("cols"))
-
-
-def _apply(acc: Column, e: Column) -> Column:
-    """One step of the replay. Columns of a table created from a query are
-    unknown (`known` false); later changes keep them unknown."""
-    cols, known = acc["cols"], acc["known"]
-    return (
-        F.when((e["kind"] == "create") & acc["exists"] & e["ine"], acc)
-        .when(e["kind"].isin("create", "replace"), _state(F.lit(True), e["known"], e["cols"]))
-        .when(e["kind"] == "add", _state(acc["exists"], known, F.concat(cols, e["cols"])))
-        .when(
-            e["kind"] == "rename_col",
-            _state(acc["exists"], known, F.transform(cols, lambda c: F.when(
-                F.lower(c["name"]) == e["a"], F.struct(e["b"].alias("name"), c["type"].alias("type"))
-            ).otherwise(c))),
-        )
-        .when(
-            e["kind"] == "drop_col",
-            _state(acc["exists"], known, F.filter(cols, lambda c: ~F.array_contains(e["names"], F.lower(c["name"])))),
-        )
-        .when(e["kind"] == "drop", _state(F.lit(False), F.lit(True), F.array().cast(COLUMN_TYPE)))
-        .otherwise(acc)
-    )
-
-
 def _normalised(cols: Column) -> Column:
     return F.transform(cols, lambda c: F.struct(
         F.lower(F.trim(c["name"])).alias("name"), F.upper(F.regexp_replace(c["type"], r"\s+", "")).alias("type")
@@ -160,61 +134,10 @@ def _start_state(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _after_start(keyed: DataFrame, start: DataFrame) -> DataFrame:
-    return keyed.join(start.select("repo_id", "table_name", "start_k"), ["repo_id", "table_name"]).where(
-        F.col("start_k").isNull() | (F.col("k") > F.col("start_k"))
-    )
-
-
-def fold_columns(keyed: DataFrame, start: DataFrame) -> DataFrame:
-    """Replay by folding each table's events after its start, in commit order,
-    in one row with the SQL `aggregate` function. For tables whose history
-    since the start is bounded."""
-    table = ["repo_id", "table_name"]
-    tail = _after_start(keyed, start).groupBy(*table).agg(
-        F.array_sort(F.collect_list(F.struct("k", "e"))).alias("ev")
-    )
-    no_events = F.array().cast(tail.schema["ev"].dataType)
-    s = start.join(tail, table, "left").select(
-        *table, "n_events",
-        F.aggregate(
-            F.transform(F.coalesce("ev", no_events), lambda x: x["e"]),
-            _state(F.col("exists"), F.col("known"), F.col("cols")),
-            _apply,
-        ).alias("s"),
-    )
-    return s.select(
-        *table, "n_events", F.col("s.exists").alias("replay_exists"),
-        F.when(F.col("s.known"), F.col("s.cols")).alias("replayed_columns"),
-    )
-
-
-def replay_tables(keyed: DataFrame, fold_limit: int = 100_000, max_rounds: int = 64) -> DataFrame:
+def replay_tables(keyed: DataFrame) -> DataFrame:
     """Per table `(repo_id, table_name, k, e)`: event count, whether it exists,
     and its columns (NULL when created from a query).
 
-    Tables with at most `fold_limit` events since their start are folded in
-    one row (`fold_columns`); the others take the exact column walk
-    (`walk_columns`), which spreads one table's history over many tasks. The
-    walk runs only when some table needs it.
-    """
-    table = ["repo_id", "table_name"]
-    start = _start_state(keyed)
-    sizes = _after_start(keyed, start).groupBy(*table).agg(F.count(F.lit(1)).alias("_n"))
-    longest = sizes.agg(F.max("_n")).first()[0] or 0
-    if longest <= fold_limit:
-        return fold_columns(keyed, start)
-    long = cut_lineage(sizes.where(F.col("_n") > fold_limit).select(*table))
-    short_start = start.join(long, table, "left_anti")
-    long_start = start.join(long, table, "left_semi")
-    return fold_columns(keyed.join(long, table, "left_anti"), short_start).unionByName(
-        walk_columns(keyed.join(long, table, "left_semi"), long_start, max_rounds)
-    )
-
-
-def walk_columns(keyed: DataFrame, start: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """The exact replay for tables with long histories.
-
     Every column, whether listed where the state starts or added later, is
     followed through the table's later RENAME COLUMN and DROP COLUMN
     statements by the rename walk (an as-of lookup for the first change of
@@ -223,6 +146,7 @@ def walk_columns(keyed: DataFrame, start: DataFrame, max_rounds: int = 64) -> Da
     position: start columns first, then added ones in commit order.
     """
     table = ["repo_id", "table_name"]
+    start = _start_state(keyed)
     after = keyed.join(start.select(*table, "start_k"), table).where(
         F.col("start_k").isNull() | (F.col("k") > F.col("start_k"))
     )
@@ -250,7 +174,7 @@ def walk_columns(keyed: DataFrame, start: DataFrame, max_rounds: int = 64) -> Da
         F.lit(None).cast(renames.schema["dst"].dataType).alias("dst"), F.lit(None).cast("string").alias("display"),
     )
     edges = cut_lineage(renames.unionByName(drops))
-    walked = H.walk_renames(edges.select("repo_id", "src", "dst", "edge"), max_rounds).select(
+    walked = H.walk_renames(edges.select("repo_id", "src", "dst", "edge")).select(
         "repo_id", F.col("edge").alias("first"), "last"
     )
     ends = edges.select("repo_id", F.col("edge").alias("last"), F.col("dst").isNull().alias("dropped"), "display")
@@ -273,37 +197,79 @@ def walk_columns(keyed: DataFrame, start: DataFrame, max_rounds: int = 64) -> Da
     )
 
 
-def schema_replay(
-    files: DataFrame, commits: DataFrame, repositories: DataFrame, declared: DataFrame, fold_limit: int = 100_000
-) -> DataFrame:
+def _without_prefix(name: Column, prefix: Column) -> Column:
+    return F.when(name.startswith(prefix), name.substr(F.length(prefix) + 1, F.length(name))).otherwise(name)
+
+
+def own_name(name: Column) -> Column:
+    """A table's name as its repository sees it: lower case, no back quotes,
+    and without the repository's own `catalog` and `database`."""
+    plain = F.lower(F.regexp_replace(name, "`", ""))
+    database = F.concat("database", F.lit("."))
+    return _without_prefix(_without_prefix(plain, F.concat(F.lower("catalog"), F.lit("."), database)), database)
+
+
+def table_events(files: DataFrame, commits: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Every table DDL statement as `(repo_id, name, target, k, e)`: the table it
+    names, the new name if it renames it, its place in commit order, its change."""
+    ddl = S.ddl_statements(files).withColumn("name", S.changed_table_of(F.col("statement"))).where("name is not null")
+    scopes = I.repository_scopes(repositories).select("repo_id", "catalog", "database")
+    target = F.when(F.col("statement").rlike(P.TABLE_RENAME), F.regexp_extract("statement", P.TABLE_RENAME, 2))
+    return ddl.join(H.commit_times(commits), "commit_id").join(scopes, "repo_id", "left").select(
+        "repo_id", own_name(F.col("name")).alias("name"), own_name(target).alias("target"),
+        F.struct("committed_at", "script_id", "stmt_no").alias("k"),
+        column_event(F.col("statement"), F.col("ddl_type")).alias("e"),
+    )
+
+
+def current_tables(events: DataFrame) -> DataFrame:
+    """The events of the tables that hold their names last, as `(repo_id, table_name, k, e)`.
+
+    A name can stand for several tables in turn: a rename away frees it, and a
+    rename onto it brings in another table with its own history. So each
+    event looks for the next rename that touches its table's name. None:
+    the table still has that name. A rename away: the event belongs to where
+    that chain of renames ends. A rename onto it: another table took the
+    name, and the event is past history.
+    """
+    renames = F.col("target").isNotNull() & (F.col("target") != F.col("name"))
+    moment = lambda onto: F.struct("k.committed_at", "k.script_id", "k.stmt_no", F.lit(onto).alias("onto"))
+    moved = events.where(renames)
+    touching = moved.select("repo_id", F.col("name").alias("src"), moment(False).alias("edge")).unionByName(
+        moved.select("repo_id", F.col("target").alias("src"), moment(True).alias("edge"))
+    )
+    name = F.when(renames, F.col("target")).otherwise(F.col("name"))
+    lookups = events.select(
+        "repo_id", name.alias("name"), moment(True).alias("t"),
+        F.struct("k", name.alias("name"), F.coalesce(renames, F.lit(False)).alias("renames")).alias("qid"),
+    )
+    taken = F.coalesce(F.col("succ.onto"), F.lit(False))
+    away = F.when(F.col("succ").isNotNull() & ~taken, F.struct("succ.committed_at", "succ.script_id", "succ.stmt_no"))
+    found = cut_lineage(H.next_edge_after(lookups, touching).select(
+        "repo_id", "qid.k", "qid.name", "qid.renames", taken.alias("taken"), away.alias("away")
+    ))
+    chain = found.where("renames").select(
+        F.struct("repo_id", "k").alias("node"),
+        F.when(F.col("away").isNotNull(), F.struct("repo_id", F.col("away").alias("k"))).alias("ptr"), "name", "taken",
+    )
+    ends = follow_to_end(chain).join(chain.select(F.col("node").alias("end"), "name", "taken"), "end").where(
+        "not taken"
+    ).select("node.repo_id", F.col("node.k").alias("via"), F.col("name").alias("table_name"))
+    via = F.when(F.col("renames"), F.col("k")).otherwise(F.col("away"))
+    followed = found.withColumn("via", via).join(ends, ["repo_id", "via"]).select("repo_id", "k", "table_name")
+    stayed = found.where("not renames and away is null and not taken").select("repo_id", "k", F.col("name").alias("table_name"))
+    return events.select("repo_id", "k", "e").join(stayed.unionByName(followed), ["repo_id", "k"])
+
+
+def schema_replay(files: DataFrame, commits: DataFrame, repositories: DataFrame, declared: DataFrame) -> DataFrame:
     """Per repository and table: the columns its DDL history leaves it with,
     the declared columns, and whether they agree.
 
     `status` is `match`, `mismatch`, `unknown_columns` (created from a query),
     `undeclared`, `dropped`, `dropped_but_declared` or `never_created`.
     """
-    ddl = S.ddl_statements(files).withColumn("name", S.changed_table_of(F.col("statement"))).where(
-        F.col("name").isNotNull()
-    )
-    events = ddl.join(H.commit_times(commits), "commit_id").select(
-        "repo_id", "name", F.struct("committed_at", "script_id", "stmt_no").alias("k"),
-        column_event(F.col("statement"), F.col("ddl_type")).alias("e"),
-    )
-    edges = H.rename_edges_keyed(files, commits)
-    walked = H.walk_renames(edges).select("repo_id", F.col("edge").alias("succ"), "final_name")
-    # Renames carry a table's history to the name it ends with; a rename
-    # statement belongs to its own chain, other events to the next rename of
-    # their name, if any.
-    lookups = events.where(F.col("e.kind") != "rename_table").select(
-        "repo_id", "name", F.col("k").alias("t"), F.col("k").alias("qid")
-    )
-    nxt = H.next_edge_after(lookups, edges).withColumnRenamed("qid", "k")
-    own = events.where(F.col("e.kind") == "rename_table").select("repo_id", "k", F.col("k").alias("succ"))
-    entity = nxt.unionByName(own).join(walked, ["repo_id", "succ"], "left").select("repo_id", "k", "final_name")
-    keyed = cut_lineage(events.join(entity, ["repo_id", "k"], "left").select(
-        "repo_id", F.regexp_replace(F.coalesce("final_name", "name"), "`", "").alias("table_name"), "k", "e"
-    ))
-    replayed = replay_tables(keyed, fold_limit)
+    events = cut_lineage(table_events(files, commits, repositories))
+    replayed = replay_tables(cut_lineage(current_tables(events)))
     decl = I.latest_declarations(repositories, declared).select(
         "repo_id", "table_name", F.col("columns").alias("declared_columns"), F.lit(True).alias("_declared")
     )

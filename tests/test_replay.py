@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from tableguard.operators.replay import schema_replay
 from tableguard.sources.tables import SCHEMAS
 
@@ -67,8 +65,7 @@ def test_replay_reports_mismatch_and_unknown_columns(spark):
     assert out["b"].replayed_columns is None
 
 
-@pytest.mark.parametrize("limit", [0, 100_000])
-def test_replay_walks_column_renames_drops_and_resets(spark, limit):
+def test_replay_walks_column_renames_drops_and_resets(spark):
     scripts = [
         "CREATE TABLE t (id INT, Name STRING, x INT);\nALTER TABLE u ADD COLUMN z INT;",
         "ALTER TABLE t RENAME COLUMN name TO Full;\nALTER TABLE t RENAME COLUMN FULL TO label;",
@@ -81,9 +78,22 @@ def test_replay_walks_column_renames_drops_and_resets(spark, limit):
         "ALTER TABLE u RENAME COLUMN z TO zed;",
     ]
     inputs = history(spark, scripts, [(1, 1, "t", None, [("x2", "INT")])])
-    out = {r.table_name: r for r in schema_replay(*inputs, fold_limit=limit).collect()}
+    out = {r.table_name: r for r in schema_replay(*inputs).collect()}
     cols = {k: [(c.name, c.type) for c in v.replayed_columns] for k, v in out.items()}
     assert cols["t"] == [("x2", "INT"), ("id", "BIGINT"), ("q", "DECIMAL(10,2)")]
     assert (out["t"].n_events, out["t"].replay_exists, out["t"].status) == (9, True, "mismatch")
     assert cols["d"] == [("cc", "INT"), ("e", "INT")] and out["d"].replay_exists
     assert cols["u"] == [("zed", "INT")] and not out["u"].replay_exists
+
+
+def test_names_used_again_quoted_or_qualified_stay_apart_and_together(spark):
+    scripts = [
+        "CREATE TABLE a (x INT);\nCREATE TABLE b (y INT);\nCREATE TABLE users (id INT);\nCREATE TABLE q (z INT);",
+        "DROP TABLE b;\nALTER TABLE a RENAME TO b;\nALTER TABLE app.users ADD COLUMN age INT;",
+        "ALTER TABLE `q` RENAME TO r;\nCREATE TABLE q (w INT);\nALTER TABLE b ADD COLUMN v INT;",
+        "ALTER TABLE r RENAME TO s;\nALTER TABLE q RENAME TO r;\nALTER TABLE spark_catalog.app.`users` ADD COLUMN c INT;",
+    ]
+    out = {r.table_name: r for r in schema_replay(*history(spark, scripts, [(1, 1, "b", None, [("x", "INT"), ("v", "INT")])])).collect()}
+    cols = {k: [c.name for c in v.replayed_columns] for k, v in out.items()}
+    assert cols == {"b": ["x", "v"], "users": ["id", "age", "c"], "s": ["z"], "r": ["w"]}
+    assert all(r.replay_exists for r in out.values()) and out["b"].status == "match"
