@@ -19,6 +19,7 @@ from tableguard.operators import history as H
 from tableguard.operators import inventory as I
 from tableguard.operators import scripts as S
 from tableguard.operators.chains import follow_to_end
+from tableguard.operators.ordering import running_last
 from tableguard.session import cut_lineage
 
 # A parenthesised list that may hold one level of nested parentheses, e.g. DECIMAL(10,2).
@@ -222,6 +223,46 @@ def table_events(files: DataFrame, commits: DataFrame, repositories: DataFrame)
     )
 
 
+def _renames() -> Column:
+    return F.col("target").isNotNull() & (F.col("target") != F.col("name"))
+
+
+def drop_void_renames(events: DataFrame) -> DataFrame:
+    """`events` without the `target` of renames that found no table to rename.
+
+    Whether a table was there depends on the last change of its name: a
+    CREATE or DROP, or a rename that itself found a table. So the renames are
+    judged again, on the judgement before, until none changes. A judgement rests
+    on earlier renames only, which settles the earliest ones first.
+    """
+    moves = events.where(_renames()).select("repo_id", "name", "k", "target")
+    absent = F.lit(None).cast("struct<k:struct<committed_at:timestamp,script_id:bigint,stmt_no:int>,there:boolean>")
+    asked = lambda rows: rows.select("*", F.lit(0).alias("_kind"), absent.alias("state"))
+
+    def last_state(queries: DataFrame, changes: DataFrame, name: str) -> DataFrame:
+        told = changes.select("repo_id", "name", "k", F.lit(1).alias("_kind"), F.struct("k", "there").alias("state"))
+        both = asked(queries).unionByName(told, allowMissingColumns=True)
+        return running_last(both, ["repo_id", "name"], ["k", "_kind"], "state", name).where("_kind = 0").drop("_kind", "state")
+
+    made = events.where(F.col("e.kind").isin("create", "replace", "drop")).select(
+        "repo_id", "name", "k", (F.col("e.kind") != "drop").alias("there")
+    )
+    judged = cut_lineage(last_state(moves, made, "made").withColumn("found", F.lit(True)).withColumn("changed", F.lit(True)))
+    while judged.where("changed").limit(1).count():
+        found = judged.where("found")
+        moved = found.select("repo_id", "name", "k", F.lit(False).alias("there")).unionByName(
+            found.select("repo_id", F.col("target").alias("name"), "k", F.lit(True).alias("there"))
+        )
+        there = F.coalesce(F.greatest("made", "moved")["there"], F.lit(False))
+        judged = cut_lineage(last_state(judged.drop("changed"), moved, "moved").select(
+            "repo_id", "name", "k", "target", "made", there.alias("found"), (there != F.col("found")).alias("changed")
+        ))
+    void = judged.where("not found").select("repo_id", "k", F.lit(True).alias("_void"))
+    return events.join(void, ["repo_id", "k"], "left").withColumn(
+        "target", F.when(F.col("_void").isNull(), F.col("target"))
+    ).drop("_void")
+
+
 def current_tables(events: DataFrame) -> DataFrame:
     """The events of the tables that hold their names last, as `(repo_id, table_name, k, e)`.
 
@@ -232,7 +273,7 @@ def current_tables(events: DataFrame) -> DataFrame:
     that chain of renames ends. A rename onto it: another table took the
     name, and the event is past history.
     """
-    renames = F.col("target").isNotNull() & (F.col("target") != F.col("name"))
+    renames = _renames()
     moment = lambda onto: F.struct("k.committed_at", "k.script_id", "k.stmt_no", F.lit(onto).alias("onto"))
     moved = events.where(renames)
     touching = moved.select("repo_id", F.col("name").alias("src"), moment(False).alias("edge")).unionByName(
@@ -269,6 +310,7 @@ def schema_replay(files: DataFrame, commits: DataFrame, repositories: DataFrame,
     `undeclared`, `dropped`, `dropped_but_declared` or `never_created`.
     """
     events = cut_lineage(table_events(files, commits, repositories))
+    events = cut_lineage(drop_void_renames(events))
     replayed = replay_tables(cut_lineage(current_tables(events)))
     decl = I.latest_declarations(repositories, declared).select(
         "repo_id", "table_name", F.col("columns").alias("declared_columns"), F.lit(True).alias("_declared")

@@ -4,8 +4,8 @@ Each change first copies the table (`snapshot_table`) and records the copy in
 an append-only manifest table, so `restore_tables` can always bring the rows
 back. Copies and rewrites are plain scan-and-write jobs: table data never
 passes through the driver. Parquet tables in the session catalog cannot
-rename or drop columns in place, so those changes write a staging table and
-replace the original from it.
+rename or drop columns in place, so those changes write a staging table that
+takes the original's name once it is complete.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NumericType, StructType
 
-from tableguard.session import unique_name
+from tableguard.session import quote_ident, unique_name
 
 MANIFEST_NAME = "ddl_backup_manifest"
 MANIFEST_SCHEMA = (
@@ -77,8 +77,9 @@ def backup_stamp(now: dt.datetime) -> str:
 def load_rows(spark: SparkSession, rows: DataFrame, table: str, schema: str | StructType) -> DataFrame:
     """Create `table` with the declared schema and append `rows` by position.
 
-    Every value is cast to its declared type; a value that does not fit (an
-    overflowing decimal, say) fails the job rather than loading NULL.
+    Every value is cast to its declared type. A value that does not fit fails
+    the job rather than loading NULL or another number: an overflowing
+    decimal, or 1.7 for an integer column. Decimals are rounded to their scale.
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     if len(rows.columns) != len(struct.fields):
@@ -86,10 +87,13 @@ def load_rows(spark: SparkSession, rows: DataFrame, table: str, schema: str | St
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in struct.fields)
     spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet")
     cols = []
-    for src, field in zip(rows.columns, struct.fields):
+    for src, given, field in zip(rows.columns, rows.schema.fields, struct.fields):
         value = F.col(f"`{src}`")
         cast = value.try_cast(field.dataType)
-        checked = F.when(value.isNotNull() & cast.isNull(), F.raise_error(
+        misfit = value.isNotNull() & cast.isNull()
+        if isinstance(field.dataType, IntegralType) and isinstance(given.dataType, NumericType):
+            misfit = misfit | (cast.cast(given.dataType) != value)
+        checked = F.when(misfit, F.raise_error(
             F.concat(F.lit(f"value does not fit {field.name} {field.dataType.simpleString()}: "), value.cast("string"))
         ).cast(field.dataType)).otherwise(cast)
         cols.append(checked.alias(field.name))
@@ -126,6 +130,11 @@ def read_manifest(spark: SparkSession, database: str) -> DataFrame:
     return spark.table(f"{database}.{MANIFEST_NAME}")
 
 
+def _full_name(row: ManifestRow, table: str) -> str:
+    """`table` in the catalog and schema that a manifest row names."""
+    return ".".join(quote_ident(part) for part in (row.catalog, row.schema, table) if part)
+
+
 def restore_tables(spark: SparkSession, manifest: DataFrame) -> list[ManifestRow]:
     """Replace each original named in `manifest` with its earliest backup.
 
@@ -140,12 +149,12 @@ def restore_tables(spark: SparkSession, manifest: DataFrame) -> list[ManifestRow
         .collect()
     )
     rows = [ManifestRow(**r.asDict()) for r in plan]
-    missing = [r for r in rows if not spark.catalog.tableExists(f"{r.schema}.{r.backup_table}")]
+    missing = [r for r in rows if not spark.catalog.tableExists(_full_name(r, r.backup_table))]
     if missing:
         raise MissingBackupError("backups not found: " + ", ".join(f"{r.schema}.{r.backup_table}" for r in missing))
     for r in rows:
-        spark.table(f"{r.schema}.{r.backup_table}").write.format("parquet").mode("overwrite").saveAsTable(
-            f"{r.schema}.{r.original_table}"
+        spark.table(_full_name(r, r.backup_table)).write.format("parquet").mode("overwrite").saveAsTable(
+            _full_name(r, r.original_table)
         )
     return rows
 
@@ -155,15 +164,19 @@ def _columns(spark: SparkSession, table: str) -> list[str]:
 
 
 def _rewrite(spark: SparkSession, table: str, df_of) -> None:
-    """Replace `table` with `df_of(current rows)` through a staging table, since
-    a table cannot be overwritten while it is read."""
+    """Replace `table` with `df_of(current rows)`, written once to a new table
+    that then takes the name. Until it has, the original rows stay: a failed
+    write leaves `table` as it was, a failed swap gives it its name back."""
     db, _ = split_name(spark, table)
-    stage = f"{db}.{unique_name('stage')}"
+    stage, old = f"{db}.{unique_name('stage')}", f"{db}.{unique_name('old')}"
     df_of(spark.table(table)).write.format("parquet").saveAsTable(stage)
+    spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
     try:
-        spark.table(stage).write.format("parquet").mode("overwrite").saveAsTable(table)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {stage}")
+        spark.sql(f"ALTER TABLE {stage} RENAME TO {table}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {table}")
+        raise
+    spark.sql(f"DROP TABLE {old}")
 
 
 def add_column(
@@ -192,17 +205,23 @@ def rename_column(
 
 
 def drop_column(
-    spark: SparkSession, table: str, name: str, commit_id: str | None, now: dt.datetime,
-    stmt_no: int | None = None, snapshot: bool = True,
+    spark: SparkSession, table: str, name: str | list[str], commit_id: str | None, now: dt.datetime,
+    stmt_no: int | None = None, snapshot: bool = True, if_exists: bool = False,
 ) -> ManifestRow | None:
-    """Snapshot, then remove a column keeping every row."""
-    cols = _columns(spark, table)
-    if name not in cols:
-        raise ValueError(f"column {name} not in {table}")
-    if len(cols) == 1:
-        raise ValueError(f"cannot drop the only column of {table}")
+    """Snapshot, then remove one or more columns keeping every row. An absent
+    column is an error unless `if_exists`; without any to remove nothing is done."""
+    cols = {c.lower(): c for c in _columns(spark, table)}
+    names = [name] if isinstance(name, str) else name
+    absent = [n for n in names if n.lower() not in cols]
+    if absent and not if_exists:
+        raise ValueError(f"column {', '.join(absent)} not in {table}")
+    going = {cols[n.lower()] for n in names if n.lower() in cols}
+    if not going:
+        return None
+    if len(going) == len(cols):
+        raise ValueError(f"cannot drop every column of {table}")
     row = snapshot_table(spark, table, commit_id, now, stmt_no) if snapshot else None
-    _rewrite(spark, qualified(spark, table), lambda df: df.drop(name))
+    _rewrite(spark, qualified(spark, table), lambda df: df.drop(*going))
     return row
 
 

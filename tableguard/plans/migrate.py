@@ -22,6 +22,13 @@ from tableguard.operators import scripts as S
 from tableguard.operators import tables as T
 
 
+# One column, or a list with or without parentheses.
+DROP_COLUMNS = (
+    r"(?i)^ALTER\s+TABLE\s+(?P<table>[^\s;(]+)\s+DROP\s+COLUMNS?\s*\b(?P<lenient>\s*IF\s+EXISTS\b)?"
+    r"\s*(?P<names>\([^;)]*\)|[^;()]+?)\s*;?$"
+)
+
+
 class AmbiguousScriptError(ValueError):
     """The script has statements whose boundaries cannot be trusted; nothing ran."""
 
@@ -88,10 +95,11 @@ def _run(spark: SparkSession, statement: str) -> None:
         T.rename_column(spark, m.group(1).replace("`", ""), m.group(2).replace("`", ""),
                         m.group(3).replace("`", ""), None, dt.datetime.now(dt.timezone.utc), snapshot=False)
         return
-    m = re.match(P.DROP_COLUMN.replace("(?i)", ""), statement, re.IGNORECASE)
+    m = re.match(DROP_COLUMNS, statement)
     if m:
-        T.drop_column(spark, m.group(1).replace("`", ""), m.group(2).replace("`", ""),
-                      None, dt.datetime.now(dt.timezone.utc), snapshot=False)
+        names = [n.strip().replace("`", "") for n in m["names"].strip("() ").split(",")]
+        T.drop_column(spark, m["table"].replace("`", ""), names, None, dt.datetime.now(dt.timezone.utc),
+                      snapshot=False, if_exists=bool(m["lenient"]))
         return
     spark.sql(_sql_text(statement))
 

@@ -97,3 +97,14 @@ def test_names_used_again_quoted_or_qualified_stay_apart_and_together(spark):
     cols = {k: [c.name for c in v.replayed_columns] for k, v in out.items()}
     assert cols == {"b": ["x", "v"], "users": ["id", "age", "c"], "s": ["z"], "r": ["w"]}
     assert all(r.replay_exists for r in out.values()) and out["b"].status == "match"
+
+
+def test_renaming_an_absent_table_changes_nothing(spark):
+    scripts = [
+        "CREATE TABLE kept (x INT);\nCREATE TABLE gone (y INT);\nDROP TABLE gone;",
+        "ALTER TABLE gone RENAME TO step;\nALTER TABLE step RENAME TO kept;",
+        "ALTER TABLE kept RENAME TO held;\nALTER TABLE never RENAME TO held;\nALTER TABLE held ADD COLUMN z INT;",
+    ]
+    out = {r.table_name: r for r in schema_replay(*history(spark, scripts, [(1, 1, "held", None, [("x", "INT"), ("z", "INT")])])).collect()}
+    assert [k for k, v in out.items() if v.replay_exists] == ["held"]
+    assert out["held"].status == "match"

@@ -137,3 +137,34 @@ def test_audit_rows_are_data_not_sql(spark, scratch_db):
     rows = spark.table(table).collect()
     assert len(rows) == 4 and sorted(str(r.statement) for r in rows).count(text) == 2
     assert all(r.event_ts is not None for r in rows)
+
+
+def test_integer_columns_refuse_fractions(spark, scratch_db):
+    src = spark.createDataFrame([(1.0, "7"), (None, None)], "a DOUBLE, b STRING")
+    out = T.load_rows(spark, src, f"{scratch_db}.whole", "a BIGINT, b INT")
+    assert sorted(out.collect(), key=str) == [(1, 7), (None, None)]
+    with pytest.raises(Exception, match="does not fit a bigint"):
+        T.load_rows(spark, spark.createDataFrame([(1.7,)], "a DOUBLE"), f"{scratch_db}.part", "a BIGINT")
+
+
+def test_failed_rewrites_leave_every_row(spark, scratch_db, monkeypatch):
+    t = scratch_table(spark, scratch_db)
+    with pytest.raises(Exception):  # the write fails
+        T._rewrite(spark, t, lambda df: df.withColumn("x", F.raise_error(F.lit("made-up failure")).cast("int")))
+    assert same_rows(spark.table(t), employees(spark))
+    # The new table can't take the name.
+    names = iter(["stage_1", "old_1"])
+    monkeypatch.setattr(T, "unique_name", lambda _: next(names))
+
+    class Session:
+        def __getattr__(self, name):
+            return getattr(spark, name)
+
+        def sql(self, text):
+            if "stage_1 RENAME" in text:
+                raise RuntimeError("made-up failure")
+            return spark.sql(text)
+
+    with pytest.raises(RuntimeError):
+        T._rewrite(Session(), t, lambda df: df.drop("salary"))
+    assert same_rows(spark.table(t), employees(spark))
