@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.functions.text import norm_lower, strip
+from tableguard.functions.text import norm_lower, strip, utc_wall_clock
 
 WINDOW_MINUTES = 1440
 
@@ -80,3 +80,15 @@ def route_changes(summary: DataFrame, reverts: DataFrame, gate: DataFrame) -> Da
         .otherwise(F.lit("EXECUTE"))
     )
     return df.select("script_id", route.alias("route"), *[c for c in df.columns if c != "script_id"])
+
+
+def approval_load_by_week(approvals: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per approver and week (from Monday, UTC): requests received, and how many
+    were answered, by anyone, within the window."""
+    received = assignments.select("approval_id", norm_lower("approver").alias("approver")).where("approver <> ''").distinct()
+    waited = minutes_between(F.col("requested_at"), F.col("decided_at"))
+    in_time = F.count(F.when(waited <= WINDOW_MINUTES, 1))
+    week = F.to_date(F.date_trunc("week", utc_wall_clock("requested_at")))
+    return received.join(approvals.drop("approver"), "approval_id").groupBy("approver", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("n_requests"), in_time.alias("n_in_time"), (F.count(F.lit(1)) - in_time).alias("n_timed_out")
+    )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.text import collapse_ws, strip, utc_month
 from tableguard.operators import scripts as S
+from tableguard.operators.commits import flag_reverts, revert_chains
+from tableguard.operators.ordering import row_numbers
 
 AUDIT_COLUMNS = ["event_ts", "commit_id", "statement", "action", "status"]
 AUDIT_SCHEMA = "event_ts TIMESTAMP, commit_id STRING, statement STRING, action STRING, status STRING"
@@ -149,3 +151,70 @@ def audit_coverage(audit: DataFrame, files: DataFrame) -> DataFrame:
             (F.col("n_audited") - F.coalesce("n_matched", F.lit(0))).alias("n_unmatched"),
         )
     )
+
+
+def migration_status(files: DataFrame, commits: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per commit with scripts: EMPTY, UNDONE by a revert, FAILED, APPLIED, REVERT or PENDING."""
+    scripts = S.script_overview(files).groupBy("commit_id").agg(
+        F.count(F.lit(1)).alias("n_scripts"), F.sum("n_statements").cast("bigint").alias("n_statements")
+    )
+    runs = run_outcomes(audit).select("commit_id", "last_event", "outcome")
+    undone = revert_chains(commits).where("undone").select("commit_id", "undone")
+    status = (
+        F.when(F.col("n_statements") == 0, "EMPTY").when(F.col("undone"), "UNDONE")
+        .when(F.col("outcome") == "FAILED", "FAILED").when(F.col("outcome") == "SUCCESS", "APPLIED")
+        .when(F.col("is_revert"), "REVERT").otherwise("PENDING")
+    )
+    return scripts.join(runs, "commit_id", "left").join(undone, "commit_id", "left").join(
+        flag_reverts(commits), "commit_id", "left"
+    ).select("commit_id", "n_scripts", "n_statements", "last_event", status.alias("status"))
+
+
+def resume_failed_runs(audit: DataFrame, files: DataFrame) -> DataFrame:
+    """The statements each failed run has still to execute, in order.
+
+    A statement is done once per success that the log holds for its text, so
+    of two equal statements with one success the second remains.
+    """
+    failed = run_outcomes(audit).where("outcome = 'FAILED'").select("commit_id")
+    stmts = S.distinct_statements(files, keep=("commit_id",)).join(failed, "commit_id", "left_semi").select(
+        "commit_id", "script_id", "stmt_no", "statement", collapse_ws("statement").alias("text")
+    )
+    done = clean_audit(audit).where("action = 'EXECUTE' and status = 'SUCCESS'").groupBy(
+        "commit_id", collapse_ws("statement").alias("text")
+    ).agg(F.count(F.lit(1)).alias("n_done"))
+    nth = row_numbers(stmts, ["commit_id", "text"], ["script_id", "stmt_no"], "nth")
+    left = nth.join(done, ["commit_id", "text"], "left").where(F.col("nth") > F.coalesce("n_done", F.lit(0)))
+    return row_numbers(left.drop("text", "nth", "n_done"), ["commit_id"], ["script_id", "stmt_no"], "step").select(
+        "commit_id", F.col("step").cast("int").alias("step"), "script_id", "stmt_no", "statement"
+    )
+
+
+# The words that a statement's shape keeps.
+SHAPE_KEYWORDS = (
+    "add alter as by column columns create delete drop exists from if insert into join matched merge not on or "
+    "overwrite partitioned rename replace schema select set table tblproperties to truncate update using values view "
+    "when where"
+).split()
+
+
+def statement_shape(statement: F.Column) -> F.Column:
+    """The statement's keywords, with one `?` for each run of other words and literals."""
+    words = F.regexp_extract_all(F.lower(statement), F.lit(r"('[^']*'|[\p{L}\p{N}_]+)"), F.lit(1))
+    # Other words become empty, so a run of them leaves two or more spaces.
+    kept = F.transform(words, lambda w: F.when(w.isin(SHAPE_KEYWORDS), w).otherwise(""))
+    joined = F.array_join(F.concat(F.array(F.lit("^")), kept, F.array(F.lit("$"))), " ")
+    return F.regexp_replace(F.regexp_replace(joined, " {2,}", " ? "), r"^\^ ?| ?\$$", "")
+
+
+def failing_statement_shapes(audit: DataFrame) -> DataFrame:
+    """Statement shapes with a failure, most failures first, and their failure rate."""
+    rows = clean_audit(audit).where("action = 'EXECUTE' and status in ('SUCCESS', 'FAILED')").select(
+        statement_shape(F.col("statement")).alias("shape"), "commit_id", (F.col("status") == "FAILED").cast("int").alias("failed")
+    )
+    shapes = rows.groupBy("shape", "commit_id").agg(F.sum("failed").alias("f"), F.count(F.lit(1)).alias("n")).groupBy("shape").agg(
+        F.sum("f").alias("n_failed"), F.count(F.when(F.col("f") > 0, 1)).alias("n_commits"), F.sum("n").alias("n_executed")
+    ).where("n_failed > 0")
+    return row_numbers(shapes, [], [F.desc("n_failed"), F.asc("shape")], "rank").select(
+        "rank", "shape", "n_failed", "n_commits", "n_executed", (F.col("n_failed") / F.col("n_executed")).alias("failure_rate")
+    )

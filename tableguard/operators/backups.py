@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions.patterns import BACKUP_MARK, BACKUP_NAME
-from tableguard.functions.text import parse_stamp
+from tableguard.functions.text import parse_stamp, utc_month
 from tableguard.operators.inventory import latest_listing, listed_tables
 from tableguard.operators.ordering import row_numbers
 
@@ -114,3 +114,42 @@ def missing_backup_tables(manifest: DataFrame, live: DataFrame) -> DataFrame:
 def listed_backup_tables(live: DataFrame) -> DataFrame:
     """Every non-temporary listed name that looks like a backup copy."""
     return listed_tables(live).where(F.col("table_name").contains(BACKUP_MARK))
+
+
+def restore_drills(manifest: DataFrame, live: DataFrame) -> DataFrame:
+    """Per commit, whether all its backups are still listed.
+
+    Only a listing taken after a backup can tell; `passed` is NULL when some
+    backups have none and no other is missing.
+    """
+    place = ["catalog", "database", "backup_table"]
+    backups = manifest.groupBy(
+        "commit_id", "catalog", F.lower("schema").alias("database"), F.lower("backup_table").alias("backup_table")
+    ).agg(F.min(parse_stamp("timestamp")).alias("taken_at"))
+    latest = latest_listing(live)
+    heads = latest.select("catalog", "database", "listed_at").distinct()
+    listed = latest.select("catalog", "database", F.lower("table_name").alias("backup_table"), F.lit(True).alias("_listed")).distinct()
+    checked = F.coalesce(F.col("listed_at") > F.col("taken_at"), F.lit(False))
+    per_commit = backups.join(heads, ["catalog", "database"], "left").join(listed, place, "left").groupBy("commit_id").agg(
+        F.count(F.lit(1)).alias("n_backups"), F.count(F.when(checked, 1)).alias("n_checked"),
+        F.count(F.when(checked & F.col("_listed"), 1)).alias("n_restorable"),
+    )
+    return per_commit.withColumn("passed", F.when(F.col("n_restorable") < F.col("n_checked"), F.lit(False)).when(
+        F.col("n_checked") == F.col("n_backups"), F.lit(True)))
+
+
+def backup_storage_by_repo(manifest: DataFrame, commits: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per repository and month: backups taken, how many were measured, their rows and bytes.
+    Each figure is a backup's latest known one."""
+    place = ["catalog", "schema", "backup_table"]
+    lowered = [F.col("catalog"), F.lower("schema").alias("schema"), F.lower("backup_table").alias("backup_table")]
+    repo = commits.select("commit_id", "repo_id").dropDuplicates(["commit_id"])
+    backups = manifest.join(repo, "commit_id", "left").groupBy("repo_id", *lowered).agg(
+        F.min(parse_stamp("timestamp")).alias("taken_at")
+    )
+    latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("measured_at", c)))[c].alias(c)
+    known = sizes.groupBy(*lowered).agg(latest("n_rows"), latest("size_bytes"))
+    return backups.join(known, place, "left").groupBy("repo_id", utc_month("taken_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_backups"), F.count("n_rows").alias("n_measured"),
+        F.sum("n_rows").alias("total_rows"), F.sum("size_bytes").alias("total_bytes"),
+    )

@@ -22,6 +22,7 @@ from tableguard.operators import scripts as S
 from tableguard.operators import similarity as SIM
 from tableguard.operators import verdicts as V
 from tableguard.plans import change_sets as CS
+from tableguard.session import work_dir
 from tableguard.sources.tables import Tables
 
 RETENTION_AS_OF = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
@@ -79,17 +80,22 @@ def pre_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CS.detect_changes(Tables(spark, data_dir).migration_files)
+    """Write the change set, a row per DDL statement, and the summary per script; return the summary."""
+    files, out = Tables(spark, data_dir).migration_files, work_dir(spark, "detect")
+    CS.publish(CS.change_set(files), f"{out}/change_set")
+    return CS.publish(CS.detect_changes(files), f"{out}/summary")
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return CS.classify_changes(t.migration_files, t.ddl_verdicts)
+    """Write the labelled change set and which scripts need approval; return the latter."""
+    t, out = Tables(spark, data_dir), work_dir(spark, "classify")
+    CS.publish(CS.change_set(t.migration_files, t.ddl_verdicts), f"{out}/change_set")
+    return CS.publish(CS.classify_changes(t.migration_files, t.ddl_verdicts), f"{out}/needs_approval")
 
 
 def generate_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return CS.generate_rollback(t.migration_files, t.backup_manifest)
+    return CS.publish(CS.generate_rollback(t.migration_files, t.backup_manifest), work_dir(spark, "rollback"))
 
 
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +109,10 @@ def approval_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def push_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return CS.push_run(t.migration_files, t.git_commits, t.ddl_verdicts, t.approvals)
+    """Write the labelled change set, and the run per script with its rollback text; return the latter."""
+    t, out = Tables(spark, data_dir), work_dir(spark, "push")
+    CS.publish(CS.change_set(t.migration_files, t.ddl_verdicts), f"{out}/change_set")
+    return CS.publish(CS.push_run(t.migration_files, t.git_commits, t.ddl_verdicts, t.approvals), f"{out}/run")
 
 
 def approval_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +223,7 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return I.validate_declarations(t.repositories, t.declared_tables)
+    return CS.publish(I.validate_declarations(t.repositories, t.declared_tables), work_dir(spark, "declaration-problems"))
 
 
 def verdict_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +287,7 @@ def reconcile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.drift_report(t.repositories, t.declared_tables, t.live_tables)
 
 
-def apply_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def migration_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The execution plan of every script: statements in order, with the
     snapshot each one needs first and whether execution would refuse it."""
     from tableguard.plans.migrate import execution_plan
@@ -299,3 +307,37 @@ def schema_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     return replay(t.migration_files, t.git_commits, t.repositories, t.declared_tables)
+
+
+def restore_drills(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return B.restore_drills(t.backup_manifest, t.live_tables)
+
+
+def backup_storage_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return B.backup_storage_by_repo(t.backup_manifest, t.git_commits, t.backup_sizes)
+
+
+def approval_load_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return A.approval_load_by_week(t.approvals, t.approval_assignments)
+
+
+def migration_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return AU.migration_status(t.migration_files, t.git_commits, t.ddl_audit_log)
+
+
+def resume_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return AU.resume_failed_runs(t.ddl_audit_log, t.migration_files)
+
+
+def failing_statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.failing_statement_shapes(Tables(spark, data_dir).ddl_audit_log)
+
+
+def column_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return H.column_change_history(t.migration_files, t.git_commits)

@@ -6,6 +6,7 @@ job listed here with its statement.
 """
 
 from tableguard.operators import inventory_sql as IQ
+from tableguard.operators import operations_sql as OQ
 from tableguard.operators import scripts_sql as SQ
 from tableguard.plans import change_sets_sql as CQ
 
@@ -52,4 +53,7 @@ ORACLE_SQL: dict[str, str] = {
     "approval_gate": CQ.APPROVAL_GATE_SQL,
     "route_changes": CQ.ROUTE_CHANGES_SQL,
     "revert_pairs": CQ.REVERT_PAIRS_SQL,
+    "restore_drills": OQ.RESTORE_DRILLS_SQL,
+    "backup_storage_by_repo": OQ.BACKUP_STORAGE_BY_REPO_SQL,
+    "approval_load_by_week": OQ.APPROVAL_LOAD_BY_WEEK_SQL,
 }

@@ -44,6 +44,10 @@ SCHEMAS: dict[str, str] = {
         "approval_id BIGINT, script_id BIGINT, commit_id STRING, requested_at TIMESTAMP, "
         "decided_at TIMESTAMP, approver STRING, decision STRING"
     ),
+    "backup_sizes": (
+        "catalog STRING, schema STRING, backup_table STRING, measured_at TIMESTAMP, n_rows BIGINT, size_bytes BIGINT"
+    ),
+    "approval_assignments": "approval_id BIGINT, approver STRING, assigned_at TIMESTAMP",
     "employees": (
         "emp_id BIGINT, emp_name STRING, department STRING, salary DECIMAL(10,2), "
         "created_date TIMESTAMP"
