@@ -18,7 +18,8 @@ from tableguard.session import work_dir
 from tableguard.sources.streams import table_stream
 from tableguard.sources.tables import SCHEMAS
 
-LATE_TOLERANCE = "3 days"
+# A second more than the three days that a row may be late, so that the last moment counts.
+LATE_TOLERANCE = "3 days 1 second"
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:

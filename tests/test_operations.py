@@ -6,6 +6,8 @@ import datetime as dt
 
 from tableguard.operators import audit as AU
 from tableguard.operators import history as H
+from tableguard.operators import tables as T
+from tableguard.plans import restore
 from tableguard.sources.catalog import list_tables
 from tableguard.sources.tables import SCHEMAS
 
@@ -77,3 +79,19 @@ def test_listings_are_numbered_and_kept(spark, scratch_db):
     assert {(r.listing_id, r.catalog, r.database, r.table_name) for r in second} == {
         (2, "spark_catalog", scratch_db, "kept"), (2, "spark_catalog", scratch_db, "listings")}
     assert first.count() == 3
+
+
+def test_a_revert_brings_back_what_its_commit_changed(spark, scratch_db):
+    revert = 'Revert "change 0"\n\nThis reverts commit ' + f"{0:040x}."
+    _, commits, _ = inputs(spark, ["", ""], messages={1: revert})
+    for name in ("a", "b"):
+        spark.range(3).write.saveAsTable(f"{scratch_db}.{name}")
+    at = dt.datetime(2026, 1, 1)
+    T.truncate_table(spark, f"{scratch_db}.a", f"{0:040x}", at)
+    T.drop_table(spark, f"{scratch_db}.a", f"{0:040x}", at + dt.timedelta(seconds=1))
+    T.truncate_table(spark, f"{scratch_db}.b", "another", at)
+    plan = restore.revert_restore_plan(commits, T.read_manifest(spark, scratch_db))
+    restored = restore.restore_reverted(spark, plan)
+    assert [(r.original_table, r.backup_table) for r in restored] == [("a", "a_backup_20260101_000000")]
+    assert spark.table(f"{scratch_db}.a").count() == 3 and spark.table(f"{scratch_db}.b").count() == 0
+    assert spark.catalog.tableExists(f"{scratch_db}.a_backup_20260101_000000")
