@@ -3,6 +3,7 @@ and a stop followed by a restart neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 import tempfile
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tableguard.operators import audit as AU
 from tableguard.operators import scripts as S
 from tableguard.sources.streams import read_stream
-from tableguard.sources.tables import read_table
+from tableguard.sources.tables import SCHEMAS, read_table
 from tableguard.streaming import alerts, ingest, upsert
 
 
@@ -87,3 +88,14 @@ def test_change_set_upsert_has_no_duplicates(spark, sf_dir):
     got = upsert.read_change_sets(spark, root)
     want = S.ddl_statements(mf, keep=("commit_id",)).select("script_id", "stmt_no", "commit_id", "statement", "ddl_type")
     assert rows(got) == rows(want)
+
+
+def test_a_row_three_days_late_still_counts(spark):
+    # Made-up audit rows: the second file's row is exactly three days older than the first's.
+    new = dt.datetime(2026, 1, 10)
+    folder, root = tempfile.mkdtemp(prefix="tg-late-"), tempfile.mkdtemp(prefix="tg-audit-")
+    for i, at in enumerate([new, new - dt.timedelta(days=3), new]):
+        spark.createDataFrame([(at, f"c{i}", "DROP TABLE t;", "EXECUTE", "SUCCESS")], SCHEMAS["ddl_audit_log"]).coalesce(1).write.parquet(f"{folder}/part-{i}")
+        source = read_stream(spark, f"{folder}/*", "ddl_audit_log", max_files_per_trigger=1)
+        ingest.ingest_audit_stream(source, f"{root}/h", f"{root}/q", f"{root}/ck")
+    assert sorted(r.commit_id for r in spark.read.parquet(f"{root}/h").collect()) == ["c0", "c1", "c2"]
