@@ -43,38 +43,37 @@ def statement_sets(files: DataFrame, min_size: int = 3) -> DataFrame:
     return d.where(F.size("set") >= min_size).dropDuplicates(["script_id"])
 
 
-def group_blocks(members: DataFrame, block_rows: int) -> DataFrame:
-    """`(g, n_blk)`: into how many blocks of about `block_rows` each group is
-    dealt. Sizes come from a partial aggregation, so a hot group is never
-    gathered in one place."""
-    sizes = members.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
-    return sizes.select("g", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("n_blk"))
+def large_groups(members: DataFrame, block_rows: int) -> DataFrame:
+    """`(g, n_blk)` of the groups with more than `block_rows` members: into how
+    many blocks each is dealt. There is at most one such group per
+    `block_rows` members, and partial sums count them."""
+    sizes = members.groupBy("g").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("n_blk"))
+    return sizes.where("n_blk > 1")
 
 
 def expand_group_pairs(group_pairs: DataFrame, members: DataFrame, block_rows: int = 2048) -> DataFrame:
     """Expand pairs of groups `(ga, gb, ...)` into pairs of their members `(x, y, ...)`.
 
     `members` holds `(g, id)`. A pair `(g, g)` stands for every pair inside
-    group g (each returned once, x < y). Both groups are dealt into blocks and
-    every member row is copied once per block of the partner group, so each
-    (block, block) cell becomes one join key: a group holding a large share
-    of all rows is spread over many tasks instead of landing in one, and no
-    task handles more than about `block_rows` squared pairs.
+    group g (each returned once, x < y). Large groups are dealt into blocks,
+    and each pair of groups into cells, one per pair of blocks, before any
+    member is joined. So members always meet under a group and a block, and no
+    task handles more than about `block_rows` squared pairs of one cell.
     """
-    blocks = group_blocks(members, block_rows)
-    mb = members.join(blocks, "g").select("g", "id", F.pmod(F.xxhash64("id"), F.col("n_blk")).cast("int").alias("blk"))
+    large = large_groups(members, block_rows)
+    mb = members.join(large, "g", "left").select(
+        "g", "id", F.pmod(F.xxhash64("id"), F.coalesce("n_blk", F.lit(1))).cast("int").alias("blk"))
     extra = [c for c in group_pairs.columns if c not in ("ga", "gb")]
-    gp = (
-        group_pairs.select("ga", "gb", *extra)
-        .join(blocks.select(F.col("g").alias("ga"), F.col("n_blk").alias("na")), "ga")
-        .join(blocks.select(F.col("g").alias("gb"), F.col("n_blk").alias("nb")), "gb")
+    blocks = lambda n: F.explode(F.sequence(F.lit(0), F.coalesce(n, F.lit(1)) - 1))
+    cells = (
+        group_pairs.join(large.select(F.col("g").alias("ga"), F.col("n_blk").alias("na")), "ga", "left")
+        .join(large.select(F.col("g").alias("gb"), F.col("n_blk").alias("nb")), "gb", "left")
+        .select("ga", "gb", *extra, "nb", blocks("na").alias("i"))
+        .select("ga", "gb", *extra, "i", blocks("nb").alias("j"))
     )
-    left = gp.join(mb.select(F.col("g").alias("ga"), F.col("id").alias("x"), F.col("blk").alias("i")), "ga").select(
-        "ga", "gb", *extra, "x", "i", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("j")
-    )
-    right = gp.select("ga", "gb", "na").join(
-        mb.select(F.col("g").alias("gb"), F.col("id").alias("y"), F.col("blk").alias("j")), "gb"
-    ).select("ga", "gb", "y", "j", F.explode(F.sequence(F.lit(0), F.col("na") - 1)).alias("i"))
+    left = cells.join(mb.select(F.col("g").alias("ga"), F.col("blk").alias("i"), F.col("id").alias("x")), ["ga", "i"])
+    right = cells.select("ga", "gb", "i", "j").join(
+        mb.select(F.col("g").alias("gb"), F.col("blk").alias("j"), F.col("id").alias("y")), ["gb", "j"])
     pairs = left.join(right, ["ga", "gb", "i", "j"])
     return pairs.where((F.col("ga") != F.col("gb")) | (F.col("x") < F.col("y"))).select("x", "y", *extra)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +11,15 @@ def read_script_files(spark: SparkSession, path: str, commit_id: str | None = No
     """Read `.sql` files under `path` as `(script_id, repo_id, commit_id, path, text)`.
 
     Each file is one row (`wholetext`), so its statements stay together; the
-    file path serves as a stable id, hashed to the 64-bit `script_id`.
+    file path serves as a stable id, hashed to the 64-bit `script_id`. A path
+    that doesn't exist holds no changes, so it gives no rows.
     """
-    df = spark.read.text(path, wholetext=True).withColumn("path", F.input_file_name())
+    try:
+        df = spark.read.text(path, wholetext=True).withColumn("path", F.input_file_name())
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], "value STRING, path STRING")
     return df.select(
         F.xxhash64("path").alias("script_id"),
         F.lit(None).cast("bigint").alias("repo_id"),

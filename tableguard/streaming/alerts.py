@@ -1,47 +1,42 @@
 """Streaming alerts: failed migration runs and first sightings of drift.
 
-Each micro-batch appends its rows to a history store (partitioned by key
-bucket and batch), then recomputes the alerts of the keys it touched from
-that history and appends them. The alert table reads the newest alert per
-key. Replays rewrite their own partitions, so alerts are never duplicated;
-late rows simply recompute their key's alert.
+Each alert is a streaming aggregation: its state holds what is known of a
+commit or table, a micro-batch reads only its own rows and the state of their
+keys, and the alerts that changed are written under the batch's number. The
+alert table reads the newest alert per key. A replayed batch rewrites its own
+partition, so alerts are never duplicated, and late rows correct their alert.
+
+State is kept per key for as long as the query lives, since a late row may
+always correct an alert; on large logs use the RocksDB state store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableguard.operators import inventory as I
-from tableguard.operators.audit import RECONCILIATION, first_failures
+from tableguard.operators.audit import RECONCILIATION
 from tableguard.session import work_dir
 from tableguard.sources.streams import table_stream
 from tableguard.sources.tables import Tables
-from tableguard.streaming.ingest import LATE_TOLERANCE, clean_audit_stream
-from tableguard.streaming.sinks import bucket_of, latest_per_key, read_store, write_batch
+from tableguard.streaming.ingest import complete_rows
+from tableguard.streaming.sinks import latest_per_key, read_store, write_batch
 
-EVENTS_SCHEMA = "event_ts TIMESTAMP, commit_id STRING, statement STRING, action STRING, status STRING, bucket INT, batch_id BIGINT"
 FAILURE_SCHEMA = (
     "commit_id STRING, failed_at TIMESTAMP, failed_statement STRING, n_success_before BIGINT, batch_id BIGINT"
 )
-SIGHTINGS_SCHEMA = (
-    "repo_id BIGINT, table_name STRING, listing_id BIGINT, listed_at TIMESTAMP, bucket INT, batch_id BIGINT"
-)
 DRIFT_SCHEMA = (
     "repo_id BIGINT, table_name STRING, first_listing_id BIGINT, first_seen TIMESTAMP, n_listings BIGINT, batch_id BIGINT"
 )
 
 
-def _affected_buckets(batch: DataFrame) -> list[int]:
-    """The (at most N_BUCKETS) key buckets a batch touched."""
-    return [r.bucket for r in batch.select("bucket").distinct().collect()]
-
-
-def _run(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _write_changes(alerts: DataFrame, root: str, available_now: bool) -> StreamingQuery:
+    """Run the aggregation `alerts` and write each batch's changed rows."""
+    writer = alerts.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoints").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, f"{root}/alerts", batch_id)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     q = writer.start()
     if available_now:
@@ -49,29 +44,28 @@ def _run(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, a
     return q
 
 
-def failure_alerts_stream(
-    source: DataFrame, root: str, available_now: bool = True, late_tolerance: str = LATE_TOLERANCE
-) -> StreamingQuery:
-    """Alert on every failed migration run in the audit stream `source`."""
-    spark = source.sparkSession
-    events_path, alerts_path = f"{root}/events", f"{root}/alerts"
-    rows = clean_audit_stream(source, late_tolerance).where(
-        (F.col("action") == "EXECUTE") & (F.col("commit_id") != RECONCILIATION)
-    ).withColumn("bucket", bucket_of(F.col("commit_id")))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, events_path, batch_id, ("bucket", "batch_id"))
-        buckets = _affected_buckets(batch)
-        if not buckets:
-            return
-        touched = batch.select("commit_id").distinct()
-        history = read_store(spark, events_path, EVENTS_SCHEMA).where(F.col("bucket").isin(buckets))
-        history = history.join(touched, "commit_id", "left_semi").dropDuplicates(
-            ["event_ts", "commit_id", "statement", "action", "status"]
-        )
-        write_batch(first_failures(history), alerts_path, batch_id)
-
-    return _run(rows, on_batch, f"{root}/_checkpoints", available_now)
+def failure_alerts_stream(source: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Alert on every failed migration run in the audit stream `source`.
+
+    A commit's state is its earliest failure and the set of its successes, as
+    times and statement hashes, in which retried copies are one. It is as long
+    as the run; the reconciler's rows, which share one commit id, are left out.
+    """
+    rows = complete_rows(source).where((F.col("action") == "EXECUTE") & (F.col("commit_id") != RECONCILIATION))
+    runs = rows.groupBy("commit_id").agg(
+        F.min(F.when(F.col("status") == "FAILED", F.struct("event_ts", "statement"))).alias("failure"),
+        F.collect_set(F.when(
+            F.col("status") == "SUCCESS", F.struct("event_ts", F.xxhash64("statement").alias("statement"))
+        )).alias("successes"),
+    )
+    alerts = runs.where(F.col("failure").isNotNull()).select(
+        "commit_id",
+        F.col("failure.event_ts").alias("failed_at"),
+        F.col("failure.statement").alias("failed_statement"),
+        F.size(F.filter("successes", lambda s: s["event_ts"] < F.col("failure.event_ts"))).cast("bigint").alias(
+            "n_success_before"),
+    )
+    return _write_changes(alerts, root, available_now)
 
 
 def read_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -82,39 +76,23 @@ def read_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
 def drift_alerts_stream(
     source: DataFrame, repositories: DataFrame, declared: DataFrame, root: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Alert the first time a listing shows an undeclared, unprotected table."""
-    spark = source.sparkSession
-    sightings_path, alerts_path = f"{root}/sightings", f"{root}/alerts"
+    """Alert the first time a listing shows an undeclared, unprotected table.
+
+    A listing counts once for a table however often its rows are delivered.
+    """
     scopes = I.repository_scopes(repositories).select("repo_id", "catalog", "database")
     decl = I.latest_declarations(repositories, declared).select("repo_id", "table_name")
-    listed = source.where(~F.col("is_temporary"))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(scopes, ["catalog", "database"]).select(
-            "repo_id", F.lower(F.trim("table_name")).alias("table_name"), "listing_id", "listed_at"
-        )
-        drift = (
-            rows.join(decl, ["repo_id", "table_name"], "left_anti")
-            .where(~I.is_protected(F.col("table_name")))
-            .distinct()
-            .withColumn("bucket", bucket_of(F.col("repo_id"), F.col("table_name")))
-        )
-        write_batch(drift, sightings_path, batch_id, ("bucket", "batch_id"))
-        buckets = _affected_buckets(drift)
-        if not buckets:
-            return
-        touched = drift.select("repo_id", "table_name").distinct()
-        history = read_store(spark, sightings_path, SIGHTINGS_SCHEMA).where(F.col("bucket").isin(buckets))
-        alerts = history.join(touched, ["repo_id", "table_name"], "left_semi").groupBy("repo_id", "table_name").agg(
-            F.min(F.struct("listed_at", "listing_id")).alias("f"),
-            F.countDistinct("listing_id").alias("n_listings"),
-        ).select(
-            "repo_id", "table_name", F.col("f.listing_id").alias("first_listing_id"),
-            F.col("f.listed_at").alias("first_seen"), "n_listings",
-        )
-        write_batch(alerts, alerts_path, batch_id)
-
-    return _run(listed, on_batch, f"{root}/_checkpoints", available_now)
+    listed = source.where(~F.col("is_temporary")).join(scopes, ["catalog", "database"]).select(
+        "repo_id", F.lower(F.trim("table_name")).alias("table_name"), "listing_id", "listed_at"
+    )
+    drift = listed.where(~I.is_protected(F.col("table_name"))).join(decl, ["repo_id", "table_name"], "left_anti")
+    alerts = drift.dropDuplicates(["repo_id", "table_name", "listing_id"]).groupBy("repo_id", "table_name").agg(
+        F.min(F.struct("listed_at", "listing_id")).alias("f"), F.count(F.lit(1)).alias("n_listings")
+    ).select(
+        "repo_id", "table_name", F.col("f.listing_id").alias("first_listing_id"),
+        F.col("f.listed_at").alias("first_seen"), "n_listings",
+    )
+    return _write_changes(alerts, root, available_now)
 
 
 def read_drift_alerts(spark: SparkSession, root: str) -> DataFrame:

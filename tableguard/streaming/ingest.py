@@ -66,14 +66,18 @@ def audit_problem() -> F.Column:
     )
 
 
+def complete_rows(source: DataFrame) -> DataFrame:
+    """The audit rows with a commit, statement and status, the status normalised."""
+    return source.where(audit_problem().isNull()).withColumn("status", F.upper(strip("status")))
+
+
 def clean_audit_stream(source: DataFrame, late_tolerance: str = LATE_TOLERANCE) -> DataFrame:
     """Complete audit rows, status normalised, retried copies once.
 
     Duplicates are tracked for `late_tolerance` behind the newest event, so
     rows arriving that late still count and the state stays bounded.
     """
-    complete = source.where(audit_problem().isNull()).withColumn("status", F.upper(strip("status")))
-    return complete.withWatermark("event_ts", late_tolerance).dropDuplicates(AUDIT_COLUMNS)
+    return complete_rows(source).withWatermark("event_ts", late_tolerance).dropDuplicates(AUDIT_COLUMNS)
 
 
 def ingest_audit_stream(

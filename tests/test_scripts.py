@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tableguard.operators import scripts as S
+from tableguard.sources.scripts import read_script_files
 from tableguard.plans import change_sets as CS
 from tableguard.plans import jobs
 
@@ -193,3 +194,10 @@ def test_push_run_agrees_with_its_stages(spark, sf_dir, data_root):
         route = {r.script_id: r.route for r in jobs.route_changes(spark, folder).collect()}
         assert set(run) == set(rollback) == set(route)
         assert all(run[k] == (rollback[k], route[k]) for k in run)
+
+
+def test_script_files_are_whole_and_an_absent_path_is_no_change(spark, tmp_path):
+    (tmp_path / "one.sql").write_text("CREATE TABLE piers (id BIGINT);\nDROP TABLE docks;\n")
+    found = S.split_statements(read_script_files(spark, str(tmp_path))).sort("stmt_no").collect()
+    assert [r.statement for r in found] == ["CREATE TABLE piers (id BIGINT);", "DROP TABLE docks;"]
+    assert S.split_statements(read_script_files(spark, str(tmp_path / "absent"))).count() == 0

@@ -10,9 +10,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tableguard.operators import audit as AU
+from tableguard.operators import inventory as I
 from tableguard.operators import scripts as S
 from tableguard.sources.streams import read_stream
-from tableguard.sources.tables import SCHEMAS, read_table
+from tableguard.sources.tables import SCHEMAS, Tables, read_table
 from tableguard.streaming import alerts, ingest, upsert
 
 
@@ -72,14 +73,54 @@ def test_failure_alerts_equal_batch_answer_after_restart(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="tg-alerts-")
     stage = staged(src, 1, 3)
     stream = lambda: read_stream(spark, f"{stage}/*", "ddl_audit_log", max_files_per_trigger=1)
-    alerts.failure_alerts_stream(stream(), root, late_tolerance="3650 days")
+    alerts.failure_alerts_stream(stream(), root)
     for i in (1, 2):
         shutil.copytree(f"{src}/part-{i}", f"{stage}/part-{i}")
-    alerts.failure_alerts_stream(stream(), root, late_tolerance="3650 days")
+    alerts.failure_alerts_stream(stream(), root)
     got = alerts.read_failure_alerts(spark, root)
     assert rows(got) == rows(AU.failure_alerts(audit))
 
 
+def test_late_and_repeated_rows_correct_their_alert(spark):
+    # Made-up audit rows, a file per batch: a run fails, an older success and an older failure follow.
+    at = lambda day: dt.datetime(2026, 1, day)
+    ok, bad = "SUCCESS", "FAILED"
+    batches = [
+        [(at(9), "c", "s3", bad), (at(8), "c", "s2", ok), (at(8), "d", "s1", ok)],
+        [(at(8), "c", "s2", ok), (at(6), "c", "s1", ok), (at(9), "c", "s3", bad)],
+        [(at(7), "c", "s0", " failed"), (at(20), "e", None, bad)],
+    ]
+    folder, root, seen = tempfile.mkdtemp(prefix="tg-late-"), tempfile.mkdtemp(prefix="tg-alerts-"), []
+    for i, batch in enumerate(batches):
+        spark.createDataFrame([(t, c, s, "EXECUTE", r) for t, c, s, r in batch], SCHEMAS["ddl_audit_log"]).coalesce(1).write.parquet(f"{folder}/part-{i}")
+        alerts.failure_alerts_stream(read_stream(spark, f"{folder}/*", "ddl_audit_log"), root)
+        seen.append(rows(alerts.read_failure_alerts(spark, root)))
+    assert seen == [[("c", at(9), "s3", 1)], [("c", at(9), "s3", 2)], [("c", at(7), "s0", 1)]]
+
+
+def test_drift_alerts_equal_plain_answer_after_restart(spark, sf_dir):
+    tables = Tables(spark, sf_dir)
+    listings = read_table(spark, sf_dir, "live_tables")
+    src = split_into_files(listings.union(listings.limit(300)), 3)
+    root = tempfile.mkdtemp(prefix="tg-drift-")
+    stage = staged(src, 1, 3)
+    for arriving in ((), (1, 2)):
+        for i in arriving:
+            shutil.copytree(f"{src}/part-{i}", f"{stage}/part-{i}")
+        source = read_stream(spark, f"{stage}/*", "live_tables", max_files_per_trigger=1)
+        alerts.drift_alerts_stream(source, tables.repositories, tables.declared_tables, root)
+    repos = {(r.catalog, r.namespace.lower()): r.repo_id for r in tables.repositories.collect()}
+    declared = {(r.repo_id, r.table_name) for r in I.latest_declarations(tables.repositories, tables.declared_tables).collect()}
+    shown = {}
+    for r in listings.where("not is_temporary").collect():
+        key = (repos.get((r.catalog, r.database)), r.table_name)
+        own = r.table_name in ("ddl_audit_log", "ddl_backup_manifest") or "_backup_" in r.table_name
+        if key[0] is not None and key not in declared and not own:
+            shown.setdefault(key, set()).add((r.listed_at, r.listing_id))
+    want = sorted((*key, min(seen)[1], min(seen)[0], len(seen)) for key, seen in shown.items())
+    assert want and rows(alerts.read_drift_alerts(spark, root)) == want
+
+
 def test_change_set_upsert_has_no_duplicates(spark, sf_dir):
     mf = read_table(spark, sf_dir, "migration_files")
     src = split_into_files(mf.union(mf.limit(100)), 3)
