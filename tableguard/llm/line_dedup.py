@@ -15,14 +15,18 @@ def _lines(text: str):
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
 
 
-def _line_hash(line):
+def _plain(line):
     """Lines are equal when their words are: outer blanks and run lengths don't count."""
-    return F.xxhash64(F.trim(F.regexp_replace(line, BLANKS, " ")))
+    return F.trim(F.regexp_replace(line, BLANKS, " "))
+
+
+def _line_hash(line):
+    return F.xxhash64(_plain(line))
 
 
 def line_spread(
     docs: DataFrame, min_sites: int, site: str = "source", text: str = "text", doc_id: str = "doc_id",
-    min_words: int = 3, lg_k: int = 10,
+    short_words: int = 2, short_docs: int = 100, lg_k: int = 10,
 ) -> DataFrame:
     """`(line_hash, first_doc)` of every line found on at least `min_sites` distinct sites.
 
@@ -31,19 +35,23 @@ def line_spread(
     task. A sketch errs by about 1.04 / sqrt(2^lg_k): lines whose estimate
     lies within four such errors of the threshold are counted exactly, the
     others are decided by the estimate. Lines all on one site need no sketch.
-    Lines of fewer than `min_words` words are no boilerplate: short sentences
-    meet by chance. Rows without a site count for no site.
+    Short sentences meet by chance, so a line of up to `short_words` words must
+    also stand in `short_docs` rows, and hold a letter or digit: a lone bracket
+    or rule is no boilerplate. Rows without a site count for no site.
     """
     found = docs.where(F.col(site).isNotNull()).select(
-        F.col(site).alias("site"), F.col(doc_id).alias("doc"), F.explode(F.array_distinct(_lines(text))).alias("line")
-    ).where(F.col("line").rlike(rf"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{min_words - 1}}}[^\x20\x09-\x0D]"))
-    found = found.select("site", "doc", _line_hash(F.col("line")).alias("line_hash"))
+        F.col(site).alias("site"), F.col(doc_id).alias("doc"),
+        F.explode(F.array_distinct(F.transform(F.array_distinct(_lines(text)), _plain))).alias("line"))
+    short = F.size(F.split("line", " ")) <= short_words
+    found = found.where((F.col("line") != "") & (~short | F.col("line").rlike(r"[\p{L}\p{N}]"))).select(
+        "site", "doc", F.xxhash64("line").alias("line_hash"), short.alias("short"))
     # One row per line and site, with its first document; partial sums keep a common line small.
     per_site = cut_lineage(
         found.groupBy("line_hash").agg(
             F.min("doc").alias("first_doc"), F.min("site").alias("a"), F.max("site").alias("b"),
-            F.hll_sketch_agg("site", lg_k).alias("sites"),
-        ).where(F.col("a") != F.col("b")).select("line_hash", "first_doc", F.hll_sketch_estimate("sites").alias("n"))
+            F.hll_sketch_agg("site", lg_k).alias("sites"), F.max("short").alias("short"), F.count(F.lit(1)).alias("docs"),
+        ).where((F.col("a") != F.col("b")) & (~F.col("short") | (F.col("docs") >= short_docs))).select(
+            "line_hash", "first_doc", F.hll_sketch_estimate("sites").alias("n"))
     )
     slack = max(1, math.ceil(4 * 1.04 / math.sqrt(2**lg_k) * min_sites))
     sure = per_site.where(F.col("n") > min_sites + slack)

@@ -26,6 +26,14 @@ def test_copies_on_one_site_and_short_lines_stay(spark):
     assert all(g[3] == 0 for g in cleaned(spark, rows, min_sites=5))
 
 
+def test_short_lines_in_many_documents_go(spark):
+    rows = [(i, f"own text number {i}\nRead  more\nNext\n}}\n", f"s{i % 12}") for i in range(100)]
+    got = cleaned(spark, rows)
+    assert [g for g in got if g[3] == 0] == [(0, rows[0][1], 5, 0)]
+    assert all(g[1] == f"own text number {g[0]}\n}}\n" and g[3] == 2 for g in got if g[0])
+    assert all(g[3] == 0 for g in cleaned(spark, rows[:99]))
+
+
 def test_the_threshold_is_exact_near_it_and_holds_far_above(spark):
     rows = [(1000 * k + i, f"line of group {k} here", f"s{i}") for k, n in enumerate((9, 10, 11, 400)) for i in range(n)]
     removed = {}
