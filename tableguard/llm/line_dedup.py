@@ -26,52 +26,57 @@ def _line_hash(line):
 
 def line_spread(
     docs: DataFrame, min_sites: int, site: str = "source", text: str = "text", doc_id: str = "doc_id",
-    short_words: int = 2, short_docs: int = 100, lg_k: int = 10,
+    long_words: int = 5, short_sites: int = 10, short_words: int = 2, short_docs: int = 100, lg_k: int = 10,
 ) -> DataFrame:
-    """`(line_hash, first_doc)` of every line found on at least `min_sites` distinct sites.
+    """`(line_hash, first_doc)` of every line found on enough distinct sites.
+
+    `min_sites` are enough for a line of `long_words` words, which hardly
+    recurs by chance. Short sentences do, so shorter lines need `short_sites`
+    too, and those of up to `short_words` words must also stand in `short_docs`
+    rows, and hold a letter or digit: a lone bracket or rule is no boilerplate.
 
     Each line hash carries a HyperLogLog sketch of its sites; sketches merge
     in the aggregation, so a line on every page costs one small sketch per
     task. A sketch errs by about 1.04 / sqrt(2^lg_k): lines whose estimate
     lies within four such errors of the threshold are counted exactly, the
     others are decided by the estimate. Lines all on one site need no sketch.
-    Short sentences meet by chance, so a line of up to `short_words` words must
-    also stand in `short_docs` rows, and hold a letter or digit: a lone bracket
-    or rule is no boilerplate. Rows without a site count for no site.
+    Rows without a site count for no site.
     """
     found = docs.where(F.col(site).isNotNull()).select(
         F.col(site).alias("site"), F.col(doc_id).alias("doc"),
         F.explode(F.array_distinct(F.transform(F.array_distinct(_lines(text)), _plain))).alias("line"))
-    short = F.size(F.split("line", " ")) <= short_words
-    found = found.where((F.col("line") != "") & (~short | F.col("line").rlike(r"[\p{L}\p{N}]"))).select(
-        "site", "doc", F.xxhash64("line").alias("line_hash"), short.alias("short"))
+    n_words = F.size(F.split("line", " "))
+    found = found.where((F.col("line") != "") & ((n_words > short_words) | F.col("line").rlike(r"[\p{L}\p{N}]"))).select(
+        "site", "doc", F.xxhash64("line").alias("line_hash"), n_words.alias("n_words"))
     # One row per line and site, with its first document; partial sums keep a common line small.
     per_site = cut_lineage(
         found.groupBy("line_hash").agg(
             F.min("doc").alias("first_doc"), F.min("site").alias("a"), F.max("site").alias("b"),
-            F.hll_sketch_agg("site", lg_k).alias("sites"), F.max("short").alias("short"), F.count(F.lit(1)).alias("docs"),
-        ).where((F.col("a") != F.col("b")) & (~F.col("short") | (F.col("docs") >= short_docs))).select(
-            "line_hash", "first_doc", F.hll_sketch_estimate("sites").alias("n"))
+            F.hll_sketch_agg("site", lg_k).alias("sites"), F.max("n_words").alias("n_words"), F.count(F.lit(1)).alias("docs"),
+        ).where((F.col("a") != F.col("b")) & ((F.col("n_words") > short_words) | (F.col("docs") >= short_docs))).select(
+            "line_hash", "first_doc", F.hll_sketch_estimate("sites").alias("n"),
+            F.when(F.col("n_words") >= long_words, min_sites).otherwise(max(min_sites, short_sites)).alias("need"))
     )
-    slack = max(1, math.ceil(4 * 1.04 / math.sqrt(2**lg_k) * min_sites))
-    sure = per_site.where(F.col("n") > min_sites + slack)
-    near = per_site.where(F.col("n").between(min_sites - slack, min_sites + slack))
+    slack = F.greatest(F.lit(1), F.ceil(F.col("need") * (4 * 1.04 / math.sqrt(2**lg_k))))
+    sure = per_site.where(F.col("n") > F.col("need") + slack)
+    near = per_site.where(F.abs(F.col("n") - F.col("need")) <= slack)
     exact = (
-        found.join(near.select("line_hash"), "line_hash", "left_semi")
-        .groupBy("line_hash", "site").agg(F.lit(1).alias("one"))
-        .groupBy("line_hash").agg(F.count("one").alias("n")).where(F.col("n") >= min_sites)
+        found.join(near.select("line_hash", "need"), "line_hash")
+        .groupBy("line_hash", "need", "site").agg(F.lit(1).alias("one"))
+        .groupBy("line_hash", "need").agg(F.count("one").alias("n")).where("n >= need")
     )
     return sure.select("line_hash", "first_doc").unionByName(
         near.join(exact.select("line_hash"), "line_hash", "left_semi").select("line_hash", "first_doc"))
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 10, site: str = "source", text: str = "text", doc_id: str = "doc_id", **spread
+    docs: DataFrame, min_sites: int = 4, site: str = "source", text: str = "text", doc_id: str = "doc_id", **spread
 ) -> DataFrame:
     """`docs` with shared lines cut out of `text`, plus `n_lines` and `n_removed`.
 
-    A line found on `min_sites` sites stays only in the document with the
-    smallest id that holds it, so nothing is lost from the corpus as a whole.
+    A line found on `min_sites` sites, or more if it is short (`line_spread`),
+    stays only in the document with the smallest id that holds it, so nothing
+    is lost from the corpus as a whole.
     Null texts stay null. Rows repeated with one id are cleaned alike; rows
     without an id lose every shared line.
     """

@@ -21,7 +21,7 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sites share."""
+    """Every document without the lines that several sites share."""
     docs = read_documents(spark, data_dir)
     return line_dedup.remove_boilerplate(docs).select("doc_id", "n_lines", "n_removed", "text")
 

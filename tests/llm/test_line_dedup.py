@@ -34,6 +34,14 @@ def test_short_lines_in_many_documents_go(spark):
     assert all(g[3] == 0 for g in cleaned(spark, rows[:99]))
 
 
+def test_a_long_line_needs_few_sites_and_a_short_one_ten(spark):
+    rows = [(i, f"own text number {i}\n{SHARED}\nAll rights reserved", f"s{i}") for i in range(10)]
+    assert [g[3] for g in cleaned(spark, rows)] == [0] + [2] * 9
+    assert [g[3] for g in cleaned(spark, rows[:9])] == [0] + [1] * 8
+    assert [g[3] for g in cleaned(spark, rows[:4])] == [0, 1, 1, 1]
+    assert [g[3] for g in cleaned(spark, rows[:3])] == [0, 0, 0]
+
+
 def test_the_threshold_is_exact_near_it_and_holds_far_above(spark):
     rows = [(1000 * k + i, f"line of group {k} here", f"s{i}") for k, n in enumerate((9, 10, 11, 400)) for i in range(n)]
     removed = {}
