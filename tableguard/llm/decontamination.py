@@ -46,8 +46,9 @@ def find_leaks(
 ) -> DataFrame:
     """`row, doc_id, item_id, start, n_words, distance, similarity` for each item a document holds.
 
-    A window of as many words as the item has counts as the item when their
-    five-word shingles are similar enough. Only windows that put a shingle
+    A window of as many words as the item has, or a whole document that is
+    shorter, counts as the item when their five-word shingles are similar
+    enough. Only windows that put a shingle
     where the item has it can be, so just these get a fingerprint. Two
     fingerprints within `radius` bits have one of four blocks within a quarter
     of it: each item is filed under all such values of its blocks, and each
@@ -63,20 +64,22 @@ def find_leaks(
 
     row = F.xxhash64(F.col(doc_id), F.col(text)).alias("row")
     hashes = docs.select(row, let(lower(text), lambda w: F.struct(shingle_hashes(w).alias("h"), F.size(w).alias("size"))).alias("s"))
-    hits = hashes.select("row", "s.size", F.posexplode("s.h").alias("at", "hash")).join(places, "hash").where("size >= n")
-    start = F.least(F.greatest(F.col("at") - F.col("offset"), F.lit(0)), F.col("size") - F.col("n"))
+    hits = hashes.select("row", "s.size", F.posexplode("s.h").alias("at", "hash")).join(places, "hash")
+    # A shorter document is one window; without enough shingles it can't be similar enough.
+    hits = hits.where((F.col("size") - (SIZE - 1)) / (F.col("n") - (SIZE - 1)) >= min_similarity)
+    start = F.greatest(F.least(F.col("at") - F.col("offset"), F.col("size") - F.col("n")), F.lit(0))
     windows = cut_lineage(hits.select("row", start.alias("start"), "n").distinct())
 
     # A text's windows are cut from it together; their number is bounded by its words and the item sizes.
     wanted = windows.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("cuts"))
     held = docs.select(row, F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(wanted, "row")
     cut = held.select("row", "doc_id", let(lower("text"), lambda w: F.transform("cuts", lambda c: F.struct(
-        c["start"].alias("start"), F.slice(w, c["start"] + 1, c["n"]).alias("window")))).alias("cuts"))
-    cut = cut_lineage(cut.select("row", "doc_id", F.inline("cuts")).distinct().withColumn("key", F.xxhash64("window")))
+        c["start"].alias("start"), c["n"].alias("n"), F.slice(w, c["start"] + 1, c["n"]).alias("window")))).alias("cuts"))
+    cut = cut_lineage(cut.select("row", "doc_id", F.inline("cuts")).distinct().withColumn("key", F.xxhash64("window", "n")))
 
     # Equal windows of many documents are looked up once.
-    distinct = cut.groupBy("key").agg(F.first("window").alias("window")).withColumns({
-        "n": F.size("window"), "print": simhash(F.col("window"))})
+    distinct = cut.groupBy("key").agg(F.first("window").alias("window"), F.first("n").alias("n")).withColumn(
+        "print", simhash(F.col("window")))
     near = F.filter(F.sequence(F.lit(0), F.lit(0xFFFF)), lambda x: F.bit_count(x) <= radius // BLOCKS)
     filed = known.select("item_id", "n", F.posexplode(blocks(F.col("print"))).alias("block", "value"), near.alias("near")).select(
         "item_id", "n", "block", F.explode(F.transform("near", lambda x: x.bitwiseXOR(F.col("value")))).alias("value"))

@@ -37,3 +37,14 @@ def test_planted_items(spark):
     bad = {i for i, _ in want}
     assert sorted(r.doc_id for r in without_leaks(docs, bench).collect()) == sorted(r[0] for r in rows if r[0] not in bad)
     assert find_leaks(docs, bench.limit(0)).collect() == [] and find_leaks(docs.limit(0), bench).collect() == []
+
+
+def test_a_document_shorter_than_the_item(spark):
+    item = [f"w{i}" for i in range(59)]
+    rows = [(1, item[:-1]), (2, item[1:]), (3, item[:46]), (4, item[:45]), (5, item[:29] + item[30:])]
+    docs = spark.createDataFrame([(i, " ".join(w), 0) for i, w in rows], SCHEMA)
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item[:50]))], "item_id BIGINT, text STRING")
+    found = {(r.doc_id, r.item_id): (r.start, r.n_words, round(r.similarity, 3)) for r in find_leaks(docs, bench).collect()}
+    assert {k: v for k, v in found.items() if k[1] == 7} == {
+        (1, 7): (0, 58, 0.982), (2, 7): (0, 58, 0.982), (3, 7): (0, 46, 0.764), (5, 7): (0, 58, 0.847)}
+    assert found[1, 8] == (0, 50, 1.0) and found[4, 8] == (0, 45, 0.891)
