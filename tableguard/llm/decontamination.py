@@ -1,4 +1,4 @@
-"""Documents that hold a benchmark item, found by fingerprints of item-sized windows."""
+"""Documents that hold a benchmark item, found by comparing item-sized windows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from tableguard.llm.text import let, words
 from tableguard.session import cut_lineage
 
 SIZE = 5  # words in a shingle
-BLOCKS, BLOCK_BITS = 4, 16
 
 
 def shingle_hashes(w: Column) -> Column:
@@ -28,11 +27,6 @@ def simhash(w: Column) -> Column:
         ).cast("long"), bit))))
 
 
-def blocks(fingerprint: Column) -> Column:
-    """The fingerprint cut into four numbers of 16 bits."""
-    return F.array(*[F.shiftrightunsigned(fingerprint, BLOCK_BITS * k).bitwiseAND(0xFFFF).cast("int") for k in range(BLOCKS)])
-
-
 def similarity(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of two shingle lists; a shingle weighs as often as it occurs."""
     count = lambda hashes, h: F.size(F.filter(hashes, lambda x: x == h))
@@ -41,55 +35,50 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, min_similarity: float = 0.75, radius: int = 15, text: str = "text",
-    doc_id: str = "doc_id", item_id: str = "item_id", item_text: str = "text",
+    docs: DataFrame, items: DataFrame, min_similarity: float = 0.75, text: str = "text", doc_id: str = "doc_id",
+    item_id: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
     """`row, doc_id, item_id, start, n_words, distance, similarity` for each item a document holds.
 
     A window of as many words as the item has, or a whole document that is
     shorter, counts as the item when their five-word shingles are similar
-    enough. Only windows that put a shingle
-    where the item has it can be, so just these get a fingerprint. Two
-    fingerprints within `radius` bits have one of four blocks within a quarter
-    of it: each item is filed under all such values of its blocks, and each
-    window is looked up under its own, which misses no fingerprint in the
-    radius. What is found is compared exactly. `row` is the hash of id and
-    text. Case doesn't count. Items and documents of fewer than five words,
-    null or empty, match nothing.
+    enough. That takes a document with most of the item's shingles; there, each
+    window that puts a shingle where the item has it is compared exactly.
+    `distance` is the number of bits in which the fingerprints of window and
+    item differ; it decides nothing. `row` is the hash of id and text. Case
+    doesn't count. Items and documents of fewer than five words, null or empty,
+    match nothing.
     """
     lower = lambda c: words(F.lower(F.col(c)))
     known = items.select(F.col(item_id).alias("item_id"), lower(item_text).alias("item")).where(F.size("item") >= SIZE)
-    known = cut_lineage(known.withColumns({"n": F.size("item"), "shingles": shingle_hashes(F.col("item")), "print": simhash(F.col("item"))}))
-    places = known.select("n", F.posexplode("shingles").alias("offset", "hash")).distinct()
+    known = cut_lineage(known.distinct().withColumns({
+        "item_key": F.xxhash64("item_id", "item"), "n": F.size("item"), "shingles": shingle_hashes(F.col("item")),
+        "print": simhash(F.col("item"))}))
+    places = known.select("item_key", "n", F.posexplode("shingles").alias("offset", "hash"))
 
     row = F.xxhash64(F.col(doc_id), F.col(text)).alias("row")
     hashes = docs.select(row, let(lower(text), lambda w: F.struct(shingle_hashes(w).alias("h"), F.size(w).alias("size"))).alias("s"))
     hits = hashes.select("row", "s.size", F.posexplode("s.h").alias("at", "hash")).join(places, "hash")
-    # A shorter document is one window; without enough shingles it can't be similar enough.
-    hits = hits.where((F.col("size") - (SIZE - 1)) / (F.col("n") - (SIZE - 1)) >= min_similarity)
+    # A shorter document is one window.
     start = F.greatest(F.least(F.col("at") - F.col("offset"), F.col("size") - F.col("n")), F.lit(0))
-    windows = cut_lineage(hits.select("row", start.alias("start"), "n").distinct())
+    # No window shares more of the item's shingles than the document has.
+    windows = cut_lineage(hits.groupBy("row", "item_key", "n").agg(
+        F.collect_set(start).alias("starts"), F.size(F.collect_set("offset")).alias("met")
+    ).where(F.col("met") / (F.col("n") - (SIZE - 1)) >= min_similarity).select("row", "item_key", "n", F.explode("starts").alias("start")))
 
-    # A text's windows are cut from it together; their number is bounded by its words and the item sizes.
-    wanted = windows.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("cuts"))
+    # A text's windows are cut from it together; their number is bounded by its words and the items it may hold.
+    wanted = windows.groupBy("row").agg(F.collect_list(F.struct("item_key", "start", "n")).alias("cuts"))
     held = docs.select(row, F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(wanted, "row")
     cut = held.select("row", "doc_id", let(lower("text"), lambda w: F.transform("cuts", lambda c: F.struct(
-        c["start"].alias("start"), c["n"].alias("n"), F.slice(w, c["start"] + 1, c["n"]).alias("window")))).alias("cuts"))
-    cut = cut_lineage(cut.select("row", "doc_id", F.inline("cuts")).distinct().withColumn("key", F.xxhash64("window", "n")))
-
-    # Equal windows of many documents are looked up once.
-    distinct = cut.groupBy("key").agg(F.first("window").alias("window"), F.first("n").alias("n")).withColumn(
-        "print", simhash(F.col("window")))
-    near = F.filter(F.sequence(F.lit(0), F.lit(0xFFFF)), lambda x: F.bit_count(x) <= radius // BLOCKS)
-    filed = known.select("item_id", "n", F.posexplode(blocks(F.col("print"))).alias("block", "value"), near.alias("near")).select(
-        "item_id", "n", "block", F.explode(F.transform("near", lambda x: x.bitwiseXOR(F.col("value")))).alias("value"))
-    looked = distinct.select("key", "n", F.posexplode(blocks(F.col("print"))).alias("block", "value"))
-    pairs = looked.join(filed, ["n", "block", "value"]).select("key", "item_id").distinct()
-    compared = pairs.join(distinct.select("key", "window", F.col("print").alias("own")), "key").join(
-        known.select("item_id", "shingles", "print"), "item_id").select(
-        "key", "item_id", F.bit_count(F.col("own").bitwiseXOR(F.col("print"))).alias("distance"),
-        let(shingle_hashes(F.col("window")), lambda w: similarity(w, F.col("shingles"))).alias("similarity"))
-    found = compared.where((F.col("distance") <= radius) & (F.col("similarity") >= min_similarity))
+        c["item_key"].alias("item_key"), c["start"].alias("start"), F.slice(w, c["start"] + 1, c["n"]).alias("window")))).alias("cuts"))
+    cut = cut_lineage(cut.select("row", "doc_id", F.inline("cuts")).distinct().withColumn("key", F.xxhash64("window", "item_key")))
+
+    # Equal windows of many documents are compared once.
+    distinct = cut.groupBy("key").agg(F.first("window").alias("window"), F.first("item_key").alias("item_key"))
+    found = distinct.join(known.select("item_key", "item_id", "shingles", "print"), "item_key").withColumn(
+        "similarity", let(shingle_hashes(F.col("window")), lambda w: similarity(w, F.col("shingles")))
+    ).where(F.col("similarity") >= min_similarity).select(
+        "key", "item_id", "similarity", F.bit_count(simhash(F.col("window")).bitwiseXOR(F.col("print"))).alias("distance"))
     best = F.max_by(F.struct("start", F.size("window").alias("n_words"), "distance", "similarity"), F.struct("similarity", -F.col("start")))
     return cut.join(found, "key").groupBy("row", "doc_id", "item_id").agg(best.alias("best")).select("row", "doc_id", "item_id", "best.*")
 

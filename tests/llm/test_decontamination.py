@@ -48,3 +48,12 @@ def test_a_document_shorter_than_the_item(spark):
     assert {k: v for k, v in found.items() if k[1] == 7} == {
         (1, 7): (0, 58, 0.982), (2, 7): (0, 58, 0.982), (3, 7): (0, 46, 0.764), (5, 7): (0, 58, 0.847)}
     assert found[1, 8] == (0, 50, 1.0) and found[4, 8] == (0, 45, 0.891)
+
+
+def test_similarity_alone_decides(spark):
+    rng = random.Random(8)
+    items = [[f"{rng.getrandbits(40):x}" for _ in range(53)] for _ in range(300)]
+    docs = spark.createDataFrame([(k, " ".join(["before", *w[:-7], *["other"] * 7, "after"]), 0) for k, w in enumerate(items)], SCHEMA)
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id BIGINT, text STRING")
+    found = find_leaks(docs, bench).collect()  # 42 of 56 shingles are shared
+    assert sorted((r.doc_id, r.item_id, r.start) for r in found) == [(k, k, 1) for k in range(300)]
