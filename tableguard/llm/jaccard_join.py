@@ -141,6 +141,9 @@ def link_documents(docs: DataFrame, percent: int = 75, text: str = "text", doc_i
     # Sent to every task while it is small; beyond that the texts are shuffled to it.
     side = F.broadcast(chosen) if chosen.count() <= SENT_ROWS else chosen
     texts = rows.join(side, ["node", "doc_id"]).select("node", "text")
+    # Of the copies of a text that has no id anywhere, one is enough.
+    nameless = rows.where("doc_id is null").join(side.where("doc_id is null").select("node"), "node")
+    texts = texts.unionByName(nameless.select("node", "text").dropDuplicates(["node"]))
     sets = cut_lineage(texts.mapInArrow(whole, "node long, tokens array<long>"))
     by_node = Window.partitionBy("node")
     need = F.ceil(F.col("n") * percent / 100)

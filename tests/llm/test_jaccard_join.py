@@ -66,6 +66,13 @@ def test_odd_rows(spark):
     assert link_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_a_text_without_any_id_links_others(spark):
+    text = lambda n: " ".join(f"w{i}" for i in range(n))
+    rows = [(5, text(100)), (None, text(115)), (None, text(115)), (9, text(140))]  # the first and last share 96 of 136
+    out = link_documents(spark.createDataFrame([(*r, 0) for r in rows], SCHEMA)).collect()
+    assert sorted([tuple(r) for r in out], key=str) == sorted([(5, 96, 5), (None, 111, 5), (None, 111, 5), (9, 136, 5)], key=str)
+
+
 def test_search_finds_each_link():
     rng = np.random.default_rng(4)
     sets = [np.unique(rng.integers(0, 60, rng.integers(1, 50))) for _ in range(120)]
