@@ -10,6 +10,30 @@ from pyspark.sql import types as T
 from tableguard.llm.text import free_name
 
 
+NUMPY_ROWS = 1_000_000_000  # numpy draws hypergeometric counts from fewer rows only
+
+
+def draw(rng: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:
+    """How many of `n` rows, drawn without replacement, come from each cell.
+
+    Large totals are halved first. Two binomial counts with one probability
+    are hypergeometric when they add up to `n`, so pairs are drawn until one does.
+    """
+    total = int(room.sum())
+    if total < NUMPY_ROWS:
+        return rng.multivariate_hypergeometric(room, n, method="marginals")
+    if len(room) == 1:
+        return np.array([n])
+    mid = len(room) // 2
+    left = int(room[:mid].sum())
+    while True:
+        a, b = rng.binomial(left, n / total, 100_000), rng.binomial(total - left, n / total, 100_000)
+        fits = np.flatnonzero(a + b == n)
+        if len(fits):
+            k = int(a[fits[0]])
+            return np.concatenate([draw(rng, room[:mid], k), draw(rng, room[mid:], n - k)])
+
+
 def rows_to_cells(block: int, block_rows: np.ndarray, cell_rows: np.ndarray, seed: int) -> np.ndarray:
     """How many rows of one block go to each cell: a row of the communication matrix.
 
@@ -21,8 +45,7 @@ def rows_to_cells(block: int, block_rows: np.ndarray, cell_rows: np.ndarray, see
     lo, hi, room = 0, len(block_rows), cell_rows
     while hi - lo > 1:
         mid = (lo + hi) // 2
-        first = np.random.default_rng([seed, lo, hi]).multivariate_hypergeometric(
-            room, int(block_rows[lo:mid].sum()), method="marginals")
+        first = draw(np.random.default_rng([seed, lo, hi]), room, int(block_rows[lo:mid].sum()))
         lo, hi, room = (lo, mid, first) if block < mid else (mid, hi, room - first)
     return room
 

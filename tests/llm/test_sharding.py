@@ -35,3 +35,10 @@ def test_matrix_rows_fill_blocks_and_cells():
     blocks, cells = np.array([3, 0, 40, 7, 50]), np.array([20, 30, 50])
     matrix = np.array([rows_to_cells(b, blocks, cells, 9) for b in range(5)])
     assert (matrix.sum(0) == cells).all() and (matrix.sum(1) == blocks).all()
+
+
+def test_counts_of_billions_of_rows():
+    blocks, cells = np.full(32, 125_000_000), np.array([*[100_000_000] * 20, *[200_000_000] * 10])
+    matrix = np.array([rows_to_cells(b, blocks, cells, 9) for b in range(32)])
+    assert (matrix.sum(0) == cells).all() and (matrix.sum(1) == blocks).all()
+    assert (abs(matrix - cells / 32) < 6 * np.sqrt(cells / 32)).all()
