@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.llm import bpe, decontamination, jaccard_join, katz, line_dedup, quality, sharding, tool_calls, url_filter, warc
+from tableguard.llm import (
+    bpe, decontamination, jaccard_join, katz, line_dedup, manifest, packing, periodic_runs, quality, sharding, tool_calls,
+    url_filter, warc,
+)
 from tableguard.llm.text import read_documents
 from tableguard.session import cut_lineage, work_dir
 
@@ -105,3 +108,34 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.decode_documents(encoded.drop("text"), tokenizer).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in training sequences of 1,024 tokens, piece by piece, with a checksum of each piece's ids."""
+    pieces = packing.pack_documents(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated words it has, the one with most repeats, and digests of all runs and of what is left."""
+    found = periodic_runs.collapse_runs(docs)
+    # Among equal shares of length and period the first start wins, then the shorter period.
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("repeats"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.start")).alias("start"), F.col("most.length"),
+        (-F.col("most.period")).alias("period"),
+        F.floor(1000 * F.col("most.length") / -F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def verified_manifest(docs: DataFrame) -> DataFrame:
+    """The manifest of all documents, and whether `claimed_text` stands up to it in place of each `text`."""
+    values = lambda text: manifest.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+    rows = docs.select("doc_id", "lang", values("text").alias("leaf"), values("claimed_text").alias("claimed"))
+    proved = manifest.with_proofs(rows, "lang", "doc_id").withColumn("folded_root", manifest.fold(F.col("claimed"), F.col("proof")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
