@@ -1,7 +1,7 @@
 """Web archives: pages written as WARC records and read back whole.
 
-Spark's text writer and reader move the bytes, with the end and the start of a
-record as line separators, so archives can lie in any store Spark reaches.
+Spark's text writer and reader move the bytes, with the blank lines between
+records as line separators, so archives can lie in any store Spark reaches.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 START, END = "WARC/1.1\r\n", "\r\n\r\n"
+VERSION = "WARC/1."  # how records of all versions in use begin
 CHUNK = 8192
 
 
 def chunked(payload: bytes, size: int = CHUNK) -> bytes:
-    """Chunked transfer framing. No record start is left whole inside a chunk,
-    so a reader can tell records apart without reading them in order."""
+    """Chunked transfer framing. What begins a record is never left whole, so a
+    reader can tell records apart without reading them in order."""
     cuts = {*range(0, len(payload), size), len(payload)}
-    cuts |= {m.start() + 4 for m in re.finditer(re.escape(START.encode()), payload)}
+    cuts |= {m.start() + 4 for m in re.finditer(re.escape(VERSION.encode()), payload)}
     at = sorted(cuts)
     parts = [b"%x\r\n%b\r\n" % (b - a, payload[a:b]) for a, b in zip(at, at[1:], strict=False)]
     return b"".join([*parts, b"0\r\n\r\n"])
@@ -50,7 +51,9 @@ def response_segments(payload, segment_bytes):
 
 @F.udf(T.BinaryType(), useArrow=True)
 def response_payload(segments, total):
-    """The payload of an HTTP response given in segments; null when bytes are missing."""
+    """The payload of an HTTP response given in segments; null when bytes or a whole block are missing."""
+    if any(s is None for s in segments):
+        return None
     block = b"".join(map(bytes, segments))
     if total is not None and len(block) != total:
         return None
@@ -117,9 +120,11 @@ def write_archive(
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of archives: their headers and their blocks, as they stand in the files.
 
-    `whole` is false where a block has fewer bytes than its header says.
+    Records of WARC 1.0 and 1.1 are read. `whole` is false where a block has
+    fewer bytes than its header says, which also happens when an archive from
+    elsewhere holds a block with a blank line and the start of a record in it.
     """
-    lines = spark.read.option("lineSep", START).text(path).where("value != ''")
+    lines = spark.read.option("lineSep", END + VERSION).text(path).where("value != ''")
     head = F.substring_index("value", END, 1)
 
     def header(name: str) -> Column:
