@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.llm.text import BLANKS, let
+from tableguard.llm.text import BLANKS, free_name, let
 from tableguard.session import cut_lineage
 
 
@@ -77,24 +77,23 @@ def remove_boilerplate(
     A line found on `min_sites` sites, or more if it is short (`line_spread`),
     stays only in the document with the smallest id that holds it, so nothing
     is lost from the corpus as a whole.
-    Null texts stay null. Rows repeated with one id are cleaned alike; rows
-    without an id lose every shared line.
+    Null texts stay null. Rows repeated with one id are cleaned alike. Rows
+    without an id lose every shared line that a row with an id holds.
     """
     shared = cut_lineage(line_spread(docs, min_sites, site, text, doc_id, **spread))
     # The same id and text lose the same lines, so the pair names the row.
     row_key = F.xxhash64(F.col(doc_id), F.col(text))
     hits = docs.select(
-        row_key.alias("_row"), F.col(doc_id).alias("_doc"), F.explode(F.array_distinct(_lines(text))).alias("_line")
-    ).select("_row", "_doc", _line_hash(F.col("_line")).alias("line_hash")).join(shared, "line_hash")
-    drops = hits.where(~F.col("_doc").eqNullSafe(F.col("first_doc"))).groupBy("_row").agg(
-        F.collect_set("line_hash").alias("_drop"))
-    kept = F.when(F.col("_drop").isNull(), _lines(text)).otherwise(
-        F.filter(_lines(text), lambda line: ~F.array_contains(F.col("_drop"), _line_hash(line))))
-    joined = docs.withColumn("_row", row_key).join(drops, "_row", "left")
-    out = joined.withColumn("_kept", let(kept, lambda k: F.struct(
-        F.array_join(k, "\n").alias("text"), F.size(k).alias("n")
-    ))).withColumns({
+        row_key.alias("row"), F.col(doc_id).alias("doc"), F.posexplode(F.transform(_lines(text), _line_hash)).alias("at", "line_hash")
+    ).join(shared, "line_hash")
+    key, drop, kept = (free_name(docs, name) for name in ("row", "drop", "kept"))
+    drops = hits.where(~F.col("doc").eqNullSafe(F.col("first_doc"))).groupBy(F.col("row").alias(key)).agg(F.collect_set("at").alias(drop))
+    # Places are taken out as a set, so a text of many lines takes time in proportion.
+    left = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(drop)), lambda i: F.get(lines, i))
+    lines = F.when(F.col(drop).isNull(), _lines(text)).otherwise(let(_lines(text), left))
+    joined = docs.withColumn(key, row_key).join(drops, key, "left")
+    out = joined.withColumn(kept, let(lines, lambda k: F.struct(F.array_join(k, "\n").alias("text"), F.size(k).alias("n")))).withColumns({
         "n_lines": F.size(_lines(text)).cast("long"),
-        "n_removed": (F.size(_lines(text)) - F.col("_kept.n")).cast("long"),
+        "n_removed": (F.size(_lines(text)) - F.col(kept)["n"]).cast("long"),
     })
-    return out.withColumn(text, F.when(F.col(text).isNotNull(), F.col("_kept.text"))).drop("_row", "_drop", "_kept")
+    return out.withColumn(text, F.when(F.col(text).isNotNull(), F.col(kept)["text"])).drop(key, drop, kept)
