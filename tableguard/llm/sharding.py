@@ -64,7 +64,7 @@ def shuffle_into_shards(
     any type are fine; equal rows may trade places.
     """
     shard, slot = free_name(df, shard), free_name(df, slot)
-    cell, block, order = "_cell", "_block", "_order"
+    cell, block, order = (free_name(df, name) for name in ("cell", "block", "order"))
     # Copies of one row are many only when the whole row repeats, and then they are one block's.
     content = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], F.lit(seed))
     # The block and the order inside it use different parts of the hash.

@@ -22,6 +22,14 @@ def test_sizes_and_slots_are_exact(spark, n, block_rows):
     assert all(v == list(range(len(v))) for v in slots.values())
 
 
+def test_columns_with_names_of_the_operator_stay_as_they_are(spark):
+    names = ["cell", "block", "order", "_cell", "_block", "_order", "slot"]
+    df = spark.range(50).selectExpr("id", *[f"id * {k + 2} AS {name}" for k, name in enumerate(names)])
+    out = shuffle_into_shards(df, 3, block_rows=10)
+    assert out.columns == ["id", *names, "shard", "slot_"]
+    assert sorted(tuple(r)[:8] for r in out.collect()) == [tuple(i * k for k in range(1, 9)) for i in range(50)]
+
+
 def test_every_place_is_equally_likely(spark):
     df = spark.createDataFrame([(i, "t", "x") for i in range(2000)], SCHEMA).coalesce(1)
     out = [(r.doc_id, r.shard_, r.slot) for seed in range(3) for r in shuffle_into_shards(df, 4, seed, block_rows=200).collect()]
