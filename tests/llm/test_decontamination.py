@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from tableguard.llm.decontamination import find_leaks, without_leaks
 
-SCHEMA = "doc_id BIGINT, text STRING, n INT"
+SCHEMA = "doc_id BIGINT, text STRING, leak INT"
 
 
 def test_planted_items(spark):
@@ -57,3 +58,42 @@ def test_similarity_alone_decides(spark):
     bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id BIGINT, text STRING")
     found = find_leaks(docs, bench).collect()  # 42 of 56 shingles are shared
     assert sorted((r.doc_id, r.item_id, r.start) for r in found) == [(k, k, 1) for k in range(300)]
+
+
+def test_moved_text_is_found(spark):
+    item = [f"w{i}" for i in range(60)]
+    other = [f"x{i}" for i in range(90)]
+    swapped, thirds = item[30:] + item[:30], item[40:] + item[:20] + item[20:40]
+    docs = spark.createDataFrame([(1, " ".join(other + swapped + other), 0), (2, " ".join(thirds + other), 0)], SCHEMA)
+    found = find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id BIGINT, text STRING")).collect()
+    assert sorted((r.doc_id, r.start, round(r.similarity, 3)) for r in found) == [(1, 90, round(52 / 60, 3)), (2, 0, round(52 / 60, 3))]
+
+
+def test_equals_a_comparison_of_all_windows(spark):
+    rng = random.Random(12)
+    shingles = lambda w: Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
+    items = [[f"w{rng.randint(0, 30)}" for _ in range(n)] for n in (5, 9, 20, 33, 60, 60)]
+    rows = []
+    for i in range(300):  # items cut up, put together anew and changed here and there
+        body = list(rng.choice(items))
+        for _ in range(rng.randint(0, 2)):
+            at = rng.randint(0, len(body))
+            body = body[at:] + body[:at]
+        for _ in range(rng.randint(0, 4)):
+            body[rng.randrange(len(body))] = "new"
+        edge = [f"w{rng.randint(0, 30)}" for _ in range(rng.randint(0, 40))]
+        rows.append((i, edge + body * rng.randint(1, 2) + edge[:7]))
+    want = {}
+    for i, text in rows:
+        for k, item in enumerate(items):
+            theirs, best = shingles(item), (0, 0, 0)
+            for at in range(max(len(text) - len(item), 0) + 1):
+                mine = shingles(text[at:at + len(item)])
+                alike = (mine & theirs).total() / max((mine | theirs).total(), 1)
+                best = max(best, (alike, sum(a == b for a, b in zip(text[at:at + len(item)], item, strict=False)), -at))
+            if best[0] >= 0.75:
+                want[i, k] = (-best[2], round(best[0], 6))
+    docs = spark.createDataFrame([(i, " ".join(w), 0) for i, w in rows], SCHEMA)
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id BIGINT, text STRING")
+    found = find_leaks(docs, bench).collect()
+    assert {(r.doc_id, r.item_id): (r.start, round(r.similarity, 6)) for r in found} == want and len(want) > 60
