@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.text import collapse_ws, strip, utc_month
 from tableguard.operators import scripts as S
-from tableguard.operators.commits import flag_reverts, revert_chains
+from tableguard.operators.approvals import approval_gate
+from tableguard.operators.chains import greatest_ahead
+from tableguard.operators.commits import distinct_commits, flag_reverts, parent_links, revert_chains
 from tableguard.operators.ordering import row_numbers
 
 AUDIT_COLUMNS = ["event_ts", "commit_id", "statement", "action", "status"]
@@ -190,6 +192,41 @@ def resume_failed_runs(audit: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def unapproved_executions(files: DataFrame, verdicts: DataFrame, approvals: DataFrame, audit: DataFrame) -> DataFrame:
+    """Scripts whose irreversible statements ran while the approval gate wasn't passed.
+
+    The gate is judged as it stood at the first such run: requests made later
+    don't exist yet, and decisions taken later are still open.
+    """
+    risky = S.classify_ddl(S.ddl_statements(files, keep=("commit_id",)), verdicts).where("classification = 'irreversible'").select(
+        "script_id", "commit_id", "stmt_no", collapse_ws("statement").alias("text"))
+    ran = clean_audit(audit).where("action = 'EXECUTE' and status = 'SUCCESS'").groupBy(
+        "commit_id", collapse_ws("statement").alias("text")).agg(F.min("event_ts").alias("ran_at"))
+    runs = risky.join(ran, ["commit_id", "text"]).groupBy("script_id", "commit_id").agg(
+        F.min("ran_at").alias("first_run_at"), F.count(F.lit(1)).alias("n_run"))
+    asked = approvals.join(runs.select("script_id", "first_run_at"), "script_id").where("requested_at <= first_run_at").withColumn(
+        "decided_at", F.when(F.col("decided_at") <= F.col("first_run_at"), F.col("decided_at")))
+    gate = approval_gate(runs.withColumn("needs_approval", F.lit(True)), asked).where("not approved")
+    return runs.join(gate, "script_id").select(
+        "script_id", "commit_id", "first_run_at", "n_run", F.col("gate_status").alias("gate_at_run"))
+
+
+def out_of_order_runs(audit: DataFrame, commits: DataFrame) -> DataFrame:
+    """Runs that began before every earlier migration in their commit's history had finished.
+
+    Of the ancestors' runs the one that ended last is named.
+    """
+    runs = run_outcomes(audit).select("commit_id", "first_event", "last_event")
+    links = parent_links(commits).join(runs.withColumnRenamed("commit_id", "node"), "node", "left").select(
+        "node", "ptr", F.when(F.col("last_event").isNotNull(), F.struct("last_event", F.col("node").alias("commit_id"))).alias("value"))
+    before = greatest_ahead(links).select(
+        F.col("node").alias("commit_id"), F.col("greatest.commit_id").alias("blocking_commit_id"),
+        F.col("greatest.last_event").alias("blocking_last_event"))
+    repo = distinct_commits(commits).select("commit_id", "repo_id")
+    return runs.join(before, "commit_id").where("first_event < blocking_last_event").join(repo, "commit_id").select(
+        "commit_id", "repo_id", "first_event", "blocking_commit_id", "blocking_last_event")
+
+
 # The words that a statement's shape keeps.
 SHAPE_KEYWORDS = (
     "add alter as by column columns create delete drop exists from if insert into join matched merge not on or "

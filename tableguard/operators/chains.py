@@ -42,3 +42,45 @@ def follow_to_end(links: DataFrame) -> DataFrame:
         active = step.where("not arrived")
     walked = reduce(DataFrame.unionByName, finished).select("node", F.col("ptr").alias("end"), "hops")
     return walked.unionByName(ends.select("node", F.col("node").alias("end"), F.lit(0).cast("bigint").alias("hops")))
+
+
+def greatest_ahead(links: DataFrame) -> DataFrame:
+    """`(node, greatest)`: the greatest `value` among the nodes that `(node, ptr, value)` links lead a node to.
+
+    The node itself doesn't count; NULL values don't either. Each round doubles
+    the stretch that a node knows, so a chain of length L takes about log2(L)
+    joins. Nodes that know their whole chain don't join again. A cycle raises an error.
+    """
+    links = cut_lineage(links.select("node", "ptr", "value"))
+    ahead = links.select(F.col("node").alias("ptr"), F.col("ptr").isNull().alias("_end"), F.col("value").alias("greatest"))
+    state = cut_lineage(links.select("node", "ptr").join(ahead, "ptr").select("node", F.when(~F.col("_end"), F.col("ptr")).alias("ptr"), "greatest"))
+    finished, active = [state.where("ptr is null")], state.where("ptr is not null")
+    for _ in range(state.count().bit_length() + 1):
+        if active.isEmpty():
+            return reduce(DataFrame.unionByName, finished).select("node", "greatest")
+        target = reduce(DataFrame.unionByName, [*finished, active]).select(
+            F.col("node").alias("ptr"), F.col("ptr").alias("_ptr"), F.col("greatest").alias("_greatest"))
+        step = cut_lineage(active.join(target, "ptr").select(
+            "node", F.col("_ptr").alias("ptr"), F.greatest("greatest", "_greatest").alias("greatest")))
+        finished.append(step.where("ptr is null"))
+        active = step.where("ptr is not null")
+    raise ValueError("the links form a cycle")
+
+
+def on_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """The nodes that chains of `(node, ptr)` links pass, each from a `node` of `starts` on, that one included.
+
+    Links of 1, 2, 4, ... hops are laid first. Taken from the longest down,
+    each kind at most doubles the nodes known to be on a chain. A cycle raises an error.
+    """
+    jumps = [cut_lineage(links.where("ptr is not null").select("node", "ptr"))]
+    n_links = jumps[0].count()
+    while not jumps[-1].isEmpty():
+        if len(jumps) > n_links.bit_length() + 1:
+            raise ValueError("the links form a cycle")
+        far = jumps[-1].select(F.col("node").alias("ptr"), F.col("ptr").alias("_ptr"))
+        jumps.append(cut_lineage(jumps[-1].join(far, "ptr").select("node", F.col("_ptr").alias("ptr"))))
+    passed = starts.select("node").distinct()
+    for jump in reversed(jumps):
+        passed = cut_lineage(passed.unionByName(jump.join(passed, "node").select(F.col("ptr").alias("node"))).distinct())
+    return passed

@@ -130,15 +130,19 @@ def revert_chains(commits: DataFrame) -> DataFrame:
     )
 
 
+def parent_links(commits: DataFrame) -> DataFrame:
+    """`(node, ptr)` from every commit to its parent; NULL where that is not among the commits."""
+    c = distinct_commits(commits).select("commit_id", "parent_id")
+    ids = c.select(F.col("commit_id").alias("parent_id"), F.lit(True).alias("_known"))
+    return c.join(ids, "parent_id", "left").select(
+        F.col("commit_id").alias("node"), F.when(F.col("_known"), F.col("parent_id")).alias("ptr"))
+
+
 def commit_depth(commits: DataFrame) -> DataFrame:
     """Distance of every commit from its root, and that root. A commit whose
     parent is not among the commits is a root."""
-    c = distinct_commits(commits).select("commit_id", "repo_id", "parent_id")
-    ids = c.select(F.col("commit_id").alias("parent_id"), F.lit(True).alias("_known"))
-    links = c.join(ids, "parent_id", "left").select(
-        F.col("commit_id").alias("node"), F.when(F.col("_known"), F.col("parent_id")).alias("ptr")
-    )
-    return c.join(follow_to_end(links).withColumnRenamed("node", "commit_id"), "commit_id").select(
+    c = distinct_commits(commits).select("commit_id", "repo_id")
+    return c.join(follow_to_end(parent_links(commits)).withColumnRenamed("node", "commit_id"), "commit_id").select(
         "commit_id", "repo_id", F.col("hops").alias("depth"), F.col("end").alias("root_id")
     )
 

@@ -18,13 +18,16 @@ from tableguard.operators import backups as B
 from tableguard.operators import commits as C
 from tableguard.operators import history as H
 from tableguard.operators import inventory as I
+from tableguard.operators import recovery as R
 from tableguard.operators import scripts as S
 from tableguard.operators import similarity as SIM
 from tableguard.operators import verdicts as V
+from tableguard.operators import views as VW
 from tableguard.plans import change_sets as CS
 from tableguard.session import work_dir
 from tableguard.sources.tables import Tables
 
+RECOVERY_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 RETENTION_AS_OF = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
 
@@ -341,3 +344,27 @@ def failing_statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return H.column_change_history(t.migration_files, t.git_commits)
+
+
+def point_in_time_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return R.point_in_time_recovery(t.backup_manifest, t.ddl_audit_log, t.git_commits, RECOVERY_AS_OF)
+
+
+def thin_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.thin_backups(Tables(spark, data_dir).backup_manifest)
+
+
+def unapproved_executions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return AU.unapproved_executions(t.migration_files, t.ddl_verdicts, t.approvals, t.ddl_audit_log)
+
+
+def out_of_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return AU.out_of_order_runs(t.ddl_audit_log, t.git_commits)
+
+
+def broken_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return VW.broken_views(t.migration_files, t.git_commits)

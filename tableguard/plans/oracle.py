@@ -7,6 +7,7 @@ job listed here with its statement.
 
 from tableguard.operators import inventory_sql as IQ
 from tableguard.operators import operations_sql as OQ
+from tableguard.operators import recovery_sql as RQ
 from tableguard.operators import scripts_sql as SQ
 from tableguard.plans import change_sets_sql as CQ
 
@@ -56,4 +57,9 @@ ORACLE_SQL: dict[str, str] = {
     "restore_drills": OQ.RESTORE_DRILLS_SQL,
     "backup_storage_by_repo": OQ.BACKUP_STORAGE_BY_REPO_SQL,
     "approval_load_by_week": OQ.APPROVAL_LOAD_BY_WEEK_SQL,
+    "point_in_time_recovery": RQ.POINT_IN_TIME_RECOVERY_SQL,
+    "thin_backups": RQ.THIN_BACKUPS_SQL,
+    "unapproved_executions": RQ.UNAPPROVED_EXECUTIONS_SQL,
+    "out_of_order_runs": RQ.OUT_OF_ORDER_RUNS_SQL,
+    "broken_views": RQ.BROKEN_VIEWS_SQL,
 }

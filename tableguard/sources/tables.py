@@ -48,6 +48,9 @@ SCHEMAS: dict[str, str] = {
         "catalog STRING, schema STRING, backup_table STRING, measured_at TIMESTAMP, n_rows BIGINT, size_bytes BIGINT"
     ),
     "approval_assignments": "approval_id BIGINT, approver STRING, assigned_at TIMESTAMP",
+    "run_events": "event_ts TIMESTAMP, script_id BIGINT, stmt_no INT, event STRING",
+    "commit_parents": "commit_id STRING, parent_no INT, parent_id STRING",
+    "live_columns": "listing_id BIGINT, table_name STRING, pos INT, column_name STRING, data_type STRING",
     "employees": (
         "emp_id BIGINT, emp_name STRING, department STRING, salary DECIMAL(10,2), "
         "created_date TIMESTAMP"

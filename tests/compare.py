@@ -13,7 +13,7 @@ import duckdb
 TABLES = (
     "repositories", "git_commits", "migration_files", "ddl_audit_log", "backup_manifest",
     "live_tables", "declared_tables", "ddl_verdicts", "approvals", "employees", "orders",
-    "backup_sizes", "approval_assignments",
+    "backup_sizes", "approval_assignments", "run_events", "commit_parents", "live_columns",
 )
 
 
