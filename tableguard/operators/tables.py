@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructType
 
@@ -265,3 +265,21 @@ def table_diff(current: DataFrame, backup: DataFrame) -> DataFrame:
         F.when(F.col("_n") > 0, "only_in_current").otherwise("only_in_backup").alias("side"),
         F.abs("_n").cast("bigint").alias("n"),
     )
+
+
+def verify_copy(table: DataFrame, copy: DataFrame, part: Column) -> DataFrame:
+    """Per `part` of a table: its rows in the table and in the copy, and whether they are the `same`.
+
+    Rows are compared by two 64-bit hashes each, added up on one side and
+    taken off on the other. So only sums are shuffled, the order of rows doesn't
+    matter, and a changed, lost or doubled row shows in its part. Nulls equal nulls.
+    """
+    names = table.columns
+    # A hash skips nulls, so where they stand is hashed as well.
+    nulls = F.concat(*[F.col(f"`{c}`").isNull().cast("int").cast("string") for c in names])
+    digest = lambda salt: F.xxhash64(F.lit(salt), nulls, *[F.col(f"`{c}`") for c in names]).cast("decimal(20,0)")
+    side = lambda df, sign: df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in table.schema]).select(
+        part.alias("part"), F.lit(sign).alias("sign"), *[(digest(k) * sign).alias(f"h{k}") for k in (1, 2)])
+    return side(table, 1).unionByName(side(copy, -1)).groupBy("part").agg(
+        F.count(F.when(F.col("sign") > 0, 1)).alias("n_table"), F.count(F.when(F.col("sign") < 0, 1)).alias("n_backup"),
+        ((F.sum("h1") == 0) & (F.sum("h2") == 0) & (F.sum("sign") == 0)).alias("same"))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from tableguard.operators import approvals as A
 from tableguard.operators import audit as AU
 from tableguard.operators import backups as B
+from tableguard.operators import columns as COL
 from tableguard.operators import commits as C
 from tableguard.operators import history as H
 from tableguard.operators import inventory as I
+from tableguard.operators import journal as J
 from tableguard.operators import recovery as R
 from tableguard.operators import scripts as S
 from tableguard.operators import similarity as SIM
@@ -368,3 +370,26 @@ def out_of_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def broken_views(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return VW.broken_views(t.migration_files, t.git_commits)
+
+
+def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return COL.column_drift(t.repositories, t.declared_tables, t.live_tables, t.live_columns)
+
+
+def renamed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return COL.renamed_drift(t.repositories, t.declared_tables, t.live_tables, t.live_columns)
+
+
+def repeated_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return J.repeated_inserts(t.run_events, t.migration_files)
+
+
+def verdict_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write how reliable each voter proved; return the probability per statement."""
+    t = Tables(spark, data_dir)
+    statements, voters = V.verdict_consensus(t.migration_files, t.ddl_verdicts)
+    CS.publish(voters, work_dir(spark, "voters"))
+    return statements

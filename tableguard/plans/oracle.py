@@ -6,6 +6,7 @@ job listed here with its statement.
 """
 
 from tableguard.operators import inventory_sql as IQ
+from tableguard.operators import journal_sql as JQ
 from tableguard.operators import operations_sql as OQ
 from tableguard.operators import recovery_sql as RQ
 from tableguard.operators import scripts_sql as SQ
@@ -62,4 +63,6 @@ ORACLE_SQL: dict[str, str] = {
     "unapproved_executions": RQ.UNAPPROVED_EXECUTIONS_SQL,
     "out_of_order_runs": RQ.OUT_OF_ORDER_RUNS_SQL,
     "broken_views": RQ.BROKEN_VIEWS_SQL,
+    "repeated_inserts": JQ.REPEATED_INSERTS_SQL,
+    "column_drift": JQ.COLUMN_DRIFT_SQL,
 }

@@ -1,4 +1,4 @@
-"""Streaming alerts: failed migration runs and first sightings of drift.
+"""Streaming alerts: failed and stalled migration runs, and first sightings of drift.
 
 Each alert is a streaming aggregation: its state holds what is known of a
 commit or table, a micro-batch reads only its own rows and the state of their
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableguard.operators import inventory as I
+from tableguard.functions.text import norm_lower
 from tableguard.operators.audit import RECONCILIATION
+from tableguard.operators.journal import stalled_attempts
 from tableguard.session import work_dir
 from tableguard.sources.streams import table_stream
 from tableguard.sources.tables import Tables
@@ -27,6 +29,10 @@ from tableguard.streaming.sinks import latest_per_key, read_store, write_batch
 FAILURE_SCHEMA = (
     "commit_id STRING, failed_at TIMESTAMP, failed_statement STRING, n_success_before BIGINT, batch_id BIGINT"
 )
+STALL_SCHEMA = (
+    "script_id BIGINT, attempts ARRAY<STRUCT<started_at: TIMESTAMP, stalled_at: TIMESTAMP, stmt_no: INT, n_finished: BIGINT, "
+    "stalled: BOOLEAN>>, batch_id BIGINT"
+)
 DRIFT_SCHEMA = (
     "repo_id BIGINT, table_name STRING, first_listing_id BIGINT, first_seen TIMESTAMP, n_listings BIGINT, batch_id BIGINT"
 )
@@ -73,6 +79,23 @@ def read_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(alerts, ["commit_id"], ["batch_id"]).drop("batch_id")
 
 
+def stall_alerts_stream(source: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Alert on every run in the executor's journal `source` that stopped inside a statement.
+
+    A script's state is the set of its events, as long as its attempts. A late
+    event may join two attempts or finish one, so each batch writes all stalled
+    attempts of the scripts that it touched, also when none are left.
+    """
+    rows = source.withColumn("event", norm_lower("event")).where("event in ('started', 'finished', 'failed')")
+    scripts = rows.groupBy("script_id").agg(F.collect_set(F.struct("event_ts", "stmt_no", "event")).alias("events"))
+    return _write_changes(scripts.select("script_id", stalled_attempts(F.col("events")).alias("attempts")), root, available_now)
+
+
+def read_stall_alerts(spark: SparkSession, root: str) -> DataFrame:
+    alerts = latest_per_key(read_store(spark, f"{root}/alerts", STALL_SCHEMA), ["script_id"], ["batch_id"])
+    return alerts.select("script_id", F.inline("attempts")).drop("stalled")
+
+
 def drift_alerts_stream(
     source: DataFrame, repositories: DataFrame, declared: DataFrame, root: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -113,3 +136,10 @@ def streaming_drift_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     drift_alerts_stream(table_stream(spark, data_dir, "live_tables"), t.repositories, t.declared_tables, root)
     return read_drift_alerts(spark, root)
+
+
+def stalled_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on stalled runs over `run_events` of `data_dir` read as a stream."""
+    root = work_dir(spark, "stall_alerts")
+    stall_alerts_stream(table_stream(spark, data_dir, "run_events"), root)
+    return read_stall_alerts(spark, root)
