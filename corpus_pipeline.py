@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tableguard.llm import bpe, decontamination, jaccard_join, line_dedup, quality
 from tableguard.llm.queries import tokenizer_file
 from tableguard.llm.text import read_documents
-from tableguard.session import work_dir
+from tableguard.session import cut_lineage, work_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules and whose host is not full of failures."""
-    metrics = quality.with_metrics(docs)
+    """Documents that pass the quality rules and whose host is not full of failures. Texts are measured once."""
+    metrics = cut_lineage(quality.with_metrics(docs))
     return quality.judge(metrics, quality.host_verdicts(metrics)).where("kept").select(docs.columns)
 
 

@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, MapType, StringType, StructType
 
 from tableguard.session import quote_ident, unique_name
 
@@ -74,12 +74,23 @@ def backup_stamp(now: dt.datetime) -> str:
     return now.strftime("%Y%m%d_%H%M%S")
 
 
+def _changed(value: Column, cast: Column, given: DataType, declared: DataType) -> Column:
+    """Whether a cast value says something else than the one it came from."""
+    if given == declared or isinstance(declared, (DecimalType, MapType)):
+        return F.lit(False)
+    if isinstance(given, StringType):
+        # A date may be cut out of a text with a time.
+        return value.try_cast("timestamp") != cast.cast("timestamp") if isinstance(declared, DateType) else F.lit(False)
+    return ~cast.try_cast(given).eqNullSafe(value)
+
+
 def load_rows(spark: SparkSession, rows: DataFrame, table: str, schema: str | StructType) -> DataFrame:
     """Create `table` with the declared schema and append `rows` by position.
 
-    Every value is cast to its declared type. A value that does not fit fails
-    the job rather than loading NULL or another number: an overflowing
-    decimal, or 1.7 for an integer column. Decimals are rounded to their scale.
+    Every value is cast to its declared type. A value that the cast loses or
+    changes fails the job: 1.7 or an overflow for an integer column, a time for
+    a date, 5 for a boolean, 16777217 for a float. Only decimals are rounded,
+    to their scale. Text counts by what it says, so `7` fits an integer.
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     if len(rows.columns) != len(struct.fields):
@@ -90,9 +101,7 @@ def load_rows(spark: SparkSession, rows: DataFrame, table: str, schema: str | St
     for src, given, field in zip(rows.columns, rows.schema.fields, struct.fields):
         value = F.col(f"`{src}`")
         cast = value.try_cast(field.dataType)
-        misfit = value.isNotNull() & cast.isNull()
-        if isinstance(field.dataType, IntegralType) and isinstance(given.dataType, NumericType):
-            misfit = misfit | (cast.cast(given.dataType) != value)
+        misfit = value.isNotNull() & (cast.isNull() | _changed(value, cast, given.dataType, field.dataType))
         checked = F.when(misfit, F.raise_error(
             F.concat(F.lit(f"value does not fit {field.name} {field.dataType.simpleString()}: "), value.cast("string"))
         ).cast(field.dataType)).otherwise(cast)
@@ -138,9 +147,10 @@ def _full_name(row: ManifestRow, table: str) -> str:
 def restore_tables(spark: SparkSession, manifest: DataFrame) -> list[ManifestRow]:
     """Replace each original named in `manifest` with its earliest backup.
 
-    The plan (one row per table) is resolved, and every backup checked to be
-    readable, before any table is touched. Originals may be present, changed
-    or dropped; backups are kept, so the restore can be repeated.
+    The plan (one row per table) is resolved, every backup checked to be
+    readable, and all copies written beside the originals before any table is
+    touched: a failed write leaves every original. Originals may be present,
+    changed or dropped; backups are kept, so the restore can be repeated.
     """
     plan = (
         manifest.groupBy("catalog", "schema", F.lower("original_table").alias("_key"))
@@ -152,10 +162,17 @@ def restore_tables(spark: SparkSession, manifest: DataFrame) -> list[ManifestRow
     missing = [r for r in rows if not spark.catalog.tableExists(_full_name(r, r.backup_table))]
     if missing:
         raise MissingBackupError("backups not found: " + ", ".join(f"{r.schema}.{r.backup_table}" for r in missing))
-    for r in rows:
-        spark.table(_full_name(r, r.backup_table)).write.format("parquet").mode("overwrite").saveAsTable(
-            _full_name(r, r.original_table)
-        )
+    stages = [unique_name("stage") for _ in rows]
+    try:
+        for r, stage in zip(rows, stages):
+            spark.table(_full_name(r, r.backup_table)).write.format("parquet").saveAsTable(_full_name(r, stage))
+    except Exception:
+        for r, stage in zip(rows, stages):
+            spark.sql(f"DROP TABLE IF EXISTS {_full_name(r, stage)}")
+        raise
+    for r, stage in zip(rows, stages):
+        names = [".".join(quote_ident(part) for part in (r.schema, name) if part) for name in (r.original_table, stage, unique_name("old"))]
+        _swap(spark, *names, catalog=f"{quote_ident(r.catalog)}." if r.catalog else "")
     return rows
 
 
@@ -163,6 +180,25 @@ def _columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
+def _swap(spark: SparkSession, table: str, stage: str, old: str, catalog: str = "") -> None:
+    """Let `stage` take the name of `table`, which may be absent. If it can't, `table` gets its name back.
+
+    `catalog` ends in a dot and stands before all three names; new names are
+    given without it, as Spark looks for them where the table is.
+    """
+    present = spark.catalog.tableExists(f"{catalog}{table}")
+    if present:
+        spark.sql(f"ALTER TABLE {catalog}{table} RENAME TO {old}")
+    try:
+        spark.sql(f"ALTER TABLE {catalog}{stage} RENAME TO {table}")
+    except Exception:
+        if present:
+            spark.sql(f"ALTER TABLE {catalog}{old} RENAME TO {table}")
+        raise
+    if present:
+        spark.sql(f"DROP TABLE {catalog}{old}")
+
+
 def _rewrite(spark: SparkSession, table: str, df_of) -> None:
     """Replace `table` with `df_of(current rows)`, written once to a new table
     that then takes the name. Until it has, the original rows stay: a failed
@@ -170,13 +206,7 @@ def _rewrite(spark: SparkSession, table: str, df_of) -> None:
     db, _ = split_name(spark, table)
     stage, old = f"{db}.{unique_name('stage')}", f"{db}.{unique_name('old')}"
     df_of(spark.table(table)).write.format("parquet").saveAsTable(stage)
-    spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
-    try:
-        spark.sql(f"ALTER TABLE {stage} RENAME TO {table}")
-    except Exception:
-        spark.sql(f"ALTER TABLE {old} RENAME TO {table}")
-        raise
-    spark.sql(f"DROP TABLE {old}")
+    _swap(spark, table, stage, old)
 
 
 def add_column(

@@ -27,7 +27,8 @@ from tableguard.operators import verdicts as V
 from tableguard.operators import views as VW
 from tableguard.plans import change_sets as CS
 from tableguard.session import work_dir
-from tableguard.sources.tables import Tables
+from tableguard.sources.scripts import or_none, read_script_files
+from tableguard.sources.tables import SCHEMAS, Tables
 
 RECOVERY_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 RETENTION_AS_OF = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
@@ -85,17 +86,30 @@ def pre_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the change set, a row per DDL statement, and the summary per script; return the summary."""
-    files, out = Tables(spark, data_dir).migration_files, work_dir(spark, "detect")
-    CS.publish(CS.change_set(files), f"{out}/change_set")
-    return CS.publish(CS.detect_changes(files), f"{out}/summary")
+    """Write the change set, a row per DDL statement, and the summary per script; return the summary.
+
+    A folder without scripts holds no changes.
+    """
+    return _detect(spark, or_none(lambda: Tables(spark, data_dir).migration_files, SCHEMAS["migration_files"]))
+
+
+def detect_script_changes(spark: SparkSession, path: str, commit_id: str | None = None) -> DataFrame:
+    """The same for the `.sql` files of a commit's checkout under `path`."""
+    return _detect(spark, read_script_files(spark, path, commit_id))
+
+
+def _detect(spark: SparkSession, files: DataFrame) -> DataFrame:
+    stmts, out = CS.statement_table(files), work_dir(spark, "detect")
+    CS.publish(CS.change_set(stmts), f"{out}/change_set")
+    return CS.publish(CS.detect_changes(files, stmts), f"{out}/summary")
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled change set and which scripts need approval; return the latter."""
     t, out = Tables(spark, data_dir), work_dir(spark, "classify")
-    CS.publish(CS.change_set(t.migration_files, t.ddl_verdicts), f"{out}/change_set")
-    return CS.publish(CS.classify_changes(t.migration_files, t.ddl_verdicts), f"{out}/needs_approval")
+    stmts = CS.statement_table(t.migration_files)
+    CS.publish(CS.change_set(stmts, t.ddl_verdicts), f"{out}/change_set")
+    return CS.publish(CS.classify_changes(t.migration_files, t.ddl_verdicts, stmts), f"{out}/needs_approval")
 
 
 def generate_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +130,9 @@ def approval_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def push_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled change set, and the run per script with its rollback text; return the latter."""
     t, out = Tables(spark, data_dir), work_dir(spark, "push")
-    CS.publish(CS.change_set(t.migration_files, t.ddl_verdicts), f"{out}/change_set")
-    return CS.publish(CS.push_run(t.migration_files, t.git_commits, t.ddl_verdicts, t.approvals), f"{out}/run")
+    stmts = CS.statement_table(t.migration_files)
+    CS.publish(CS.change_set(stmts, t.ddl_verdicts), f"{out}/change_set")
+    return CS.publish(CS.push_run(t.migration_files, t.git_commits, t.ddl_verdicts, t.approvals, stmts), f"{out}/run")
 
 
 def approval_latency(spark: SparkSession, data_dir: str) -> DataFrame:

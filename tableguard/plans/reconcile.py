@@ -4,21 +4,24 @@ allows it, create the declared tables its namespace lacks.
 The drift itself is found by DataFrame jobs over every repository at once
 (`tableguard.operators.inventory.drift_report`). Only the catalog changes run
 on the driver, one `CREATE TABLE` per missing table, because catalog DDL is
-issued from there; the list they work through holds table names and column
-lists, never table data.
+issued from there. The statements arrive one after the other, and their
+outcomes are audited and written down in batches, so neither list is held whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import batched
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.operators import inventory as I
 from tableguard.operators.audit import RECONCILIATION, append_audit
-from tableguard.session import cut_lineage, quote_ident
+from tableguard.session import cut_lineage, quote_ident, work_dir
 
 CREATE_PREFIX = "CREATE TABLE "
-RESULT_SCHEMA = "repo_id BIGINT, table_name STRING, created_status STRING"
+RESULT_SCHEMA = "repo_id BIGINT, table_name STRING, statement STRING, created_status STRING"
+BATCH = 1000
 
 
 def qualified_create(statement: str, database: str) -> str:
@@ -26,6 +29,17 @@ def qualified_create(statement: str, database: str) -> str:
     return f"{CREATE_PREFIX}{quote_ident(database)}.{statement[len(CREATE_PREFIX):]}"
 
 
+def _create(spark: SparkSession, missing: Row) -> str:
+    """Create a missing table. A failure must not stop the others, so it is only returned."""
+    if missing.statement is None:
+        return "FAILED"
+    try:
+        spark.sql(qualified_create(missing.statement, missing.database))
+    except Exception:
+        return "FAILED"
+    return "SUCCESS"
+
+
 def reconcile(
     spark: SparkSession,
     repositories: DataFrame,
@@ -49,28 +63,21 @@ def reconcile(
     scopes = I.repository_scopes(repositories).select("repo_id", "database", F.col("auto_fix").alias("_fix"))
     missing = report.where(F.col("drift") == "MISSING").join(scopes, "repo_id")
     allowed = F.coalesce(F.col("_fix"), F.lit(False)) if auto_fix is None else F.lit(bool(auto_fix))
-    todo = missing.where(allowed).select("repo_id", "table_name", "database", "statement").collect()
-
-    results = []
-    for row in todo:
-        status = "FAILED"
-        if row.statement is not None:
-            try:
-                spark.sql(qualified_create(row.statement, row.database))
-                status = "SUCCESS"
-            except Exception:  # one failed creation must not stop the others
-                status = "FAILED"
-        results.append((row.repo_id, row.table_name, status))
-    created = spark.createDataFrame(results, RESULT_SCHEMA)
+    todo = missing.where(allowed).select("repo_id", "table_name", "database", "statement")
 
     extras = report.where(F.col("drift") == "EXTRA").select(
         F.lit(RECONCILIATION).alias("commit_id"), "statement", "action", "status"
     )
-    creations = report.join(created, ["repo_id", "table_name"]).where(F.col("drift") == "MISSING").select(
-        F.lit(RECONCILIATION).alias("commit_id"), "statement",
-        F.lit(I.CREATE_ACTION).alias("action"), F.col("created_status").alias("status"),
-    )
-    append_audit(spark, extras.unionByName(creations), audit_table)
+    append_audit(spark, extras, audit_table)
+    outcomes = work_dir(spark, "created")
+    spark.createDataFrame([], RESULT_SCHEMA).write.parquet(outcomes)
+    for rows in batched(todo.toLocalIterator(), BATCH):
+        done = spark.createDataFrame([(r.repo_id, r.table_name, r.statement, _create(spark, r)) for r in rows], RESULT_SCHEMA)
+        done.write.mode("append").parquet(outcomes)
+        append_audit(spark, done.select(
+            F.lit(RECONCILIATION).alias("commit_id"), "statement", F.lit(I.CREATE_ACTION).alias("action"),
+            F.col("created_status").alias("status")), audit_table)
+    created = spark.read.schema(RESULT_SCHEMA).parquet(outcomes).drop("statement")
 
     outcome = report.join(created, ["repo_id", "table_name"], "left")
     return outcome.select(

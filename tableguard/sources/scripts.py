@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def or_none(read: Callable[[], DataFrame], schema: str) -> DataFrame:
+    """What `read` returns, or no rows where its path doesn't exist."""
+    try:
+        return read()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return SparkSession.active().createDataFrame([], schema)
+
+
 def read_script_files(spark: SparkSession, path: str, commit_id: str | None = None) -> DataFrame:
     """Read `.sql` files under `path` as `(script_id, repo_id, commit_id, path, text)`.
 
@@ -14,12 +26,7 @@ def read_script_files(spark: SparkSession, path: str, commit_id: str | None = No
     file path serves as a stable id, hashed to the 64-bit `script_id`. A path
     that doesn't exist holds no changes, so it gives no rows.
     """
-    try:
-        df = spark.read.text(path, wholetext=True).withColumn("path", F.input_file_name())
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        df = spark.createDataFrame([], "value STRING, path STRING")
+    df = or_none(lambda: spark.read.text(path, wholetext=True).withColumn("path", F.input_file_name()), "value STRING, path STRING")
     return df.select(
         F.xxhash64("path").alias("script_id"),
         F.lit(None).cast("bigint").alias("repo_id"),

@@ -168,3 +168,41 @@ def test_failed_rewrites_leave_every_row(spark, scratch_db, monkeypatch):
     with pytest.raises(RuntimeError):
         T._rewrite(Session(), t, lambda df: df.drop("salary"))
     assert same_rows(spark.table(t), employees(spark))
+
+
+@pytest.mark.parametrize(("value", "given", "declared", "fits"), [
+    (dt.datetime(2024, 1, 1, 9), "TIMESTAMP", "DATE", False), (dt.datetime(2024, 1, 1), "TIMESTAMP", "DATE", True),
+    (5, "INT", "BOOLEAN", False), (1, "INT", "BOOLEAN", True), (16777217, "INT", "FLOAT", False), (16777216, "INT", "FLOAT", True),
+    ("2024-01-01 09:00", "STRING", "DATE", False), ("2024-01-01", "STRING", "DATE", True), ("0.1", "STRING", "FLOAT", True),
+    (2.345, "DOUBLE", "DECIMAL(5,2)", True), ([1.5], "ARRAY<DOUBLE>", "ARRAY<INT>", False), (2**40, "BIGINT", "INT", False), (12, "INT", "STRING", True),
+])
+def test_a_value_that_its_cast_changes_fails_to_load(spark, scratch_db, value, given, declared, fits):
+    src = spark.createDataFrame([(value,), (None,)], f"a {given}")
+    if fits:
+        assert T.load_rows(spark, src, f"{scratch_db}.t", f"a {declared}").where("a is not null").count() == 1
+    else:
+        with pytest.raises(Exception, match="does not fit"):
+            T.load_rows(spark, src, f"{scratch_db}.t", f"a {declared}")
+
+
+def test_a_failed_restore_leaves_every_original(spark, scratch_db, monkeypatch):
+    t = scratch_table(spark, scratch_db)
+    spark.range(3).write.format("parquet").saveAsTable(f"{scratch_db}.other")
+    for name in (t, f"{scratch_db}.other"):
+        T.snapshot_table(spark, name, "c1", NOW)
+    spark.sql(f"INSERT INTO {scratch_db}.other VALUES (9)")
+    spark.sql(f"INSERT INTO {t} VALUES (9, 'made up', NULL, NULL, NULL)")
+    read = type(spark).table
+
+    def broken(self, name):  # the second copy fails while it is written
+        df = read(self, name)
+        return df.withColumn("id", F.raise_error(F.lit("made-up failure")).cast("long")) if "other_backup" in name else df
+
+    monkeypatch.setattr(type(spark), "table", broken)
+    with pytest.raises(Exception, match="made-up failure"):
+        T.restore_tables(spark, T.read_manifest(spark, scratch_db))
+    monkeypatch.undo()
+    assert spark.table(t).count() == 5 and spark.table(f"{scratch_db}.other").count() == 4
+    assert not [x.name for x in spark.catalog.listTables(scratch_db) if x.name.startswith(("stage", "old"))]
+    T.restore_tables(spark, T.read_manifest(spark, scratch_db))
+    assert spark.table(t).count() == 4 and spark.table(f"{scratch_db}.other").count() == 3
