@@ -1,141 +1,309 @@
-"""A two-word Katz language model: counted, normalised and applied on Spark tables."""
+"""A two-word Katz language model: counted, normalised and applied on Spark.
+
+Texts are held in chunks. A chunk lists each of its words and word pairs once
+and sends the list, cut by hash, to the parts of the model. A part adds up what all
+chunks ask for and answers in the same order. So a common word is as many rows
+as there are chunks, and what is shuffled are packed lists, not tokens.
+"""
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.session import cut_lineage
 
 START, STOP = 1, 2  # stand before the first and behind the last word
-PARTS = 64  # folders of each model table
 DISCOUNTED = 5  # counts up to this are discounted
+PART_TOKENS = 4_000_000  # tokens for each part of the model
+CHUNK_TOKENS = 1_500_000  # a chunk is full when it has so many
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed planes of bytes, of which the high ones are mostly equal."""
+    import pyarrow as pa
+
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(8, "little") + (pa.compress(planes.tobytes(), codec="zstd", asbytes=True) if len(values) else b"")
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    import pyarrow as pa
+
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    if not n:
+        return np.empty(0, kind)
+    planes = np.frombuffer(pa.decompress(data[8:], n * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Rising 64-bit keys as the steps between them."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
+
+
+def encode_texts(docs: DataFrame) -> DataFrame:
+    """Texts in chunks: `chunk, docs, sizes, words, codes`.
 
+    `words` are the 64-bit hashes of the distinct words, A-Z taken as a-z, with
+    START and STOP; `codes` the tokens of all texts as places in that list. `sizes`
+    count the tokens of each text, of which the last is its end.
+    """
+    def encode(batches):
+        number = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            texts, first, n_tokens = [], 0, 0
+            for i, value in enumerate(batch.column(2).to_pylist(), 1):
+                texts.append((value or "").encode().lower().split())
+                n_tokens += len(texts[-1]) + 1
+                if n_tokens >= CHUNK_TOKENS or i == len(batch):
+                    yield chunk(number, batch.slice(first, i - first), texts, n_tokens)
+                    texts, first, n_tokens, number = [], i, 0, number + 1
+
+    def chunk(number, rows, texts, n_tokens):
+        import pyarrow as pa
+
+        sizes = np.array([len(words) + 1 for words in texts], np.int64)
+        tokens = np.full(n_tokens + 1, STOP, np.int64)
+        inner = np.ones(len(tokens), bool)
+        inner[np.cumsum(sizes) - 1] = inner[-1] = False
+        tokens[inner] = np.fromiter(map(hash, chain.from_iterable(texts)), np.int64, n_tokens - len(texts))
+        tokens[-1] = START
+        words, codes = np.unique(tokens.view(np.uint64), return_inverse=True)
+        docs_ = pa.StructArray.from_arrays([rows.column(0), rows.column(1)], ["doc_id", "held_out"])
+        return pa.RecordBatch.from_arrays([
+            pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), docs_),
+            *[pa.array([x], pa.binary()) for x in (pack(sizes), pack_keys(words), pack(codes[:-1].astype(np.uint32)))],
+            pa.array([n_tokens]),
+        ], names=["chunk", "docs", "sizes", "words", "codes", "n_tokens"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    chunks = docs.select("doc_id", "held_out", "text").mapInArrow(
+        encode, f"chunk long, docs array<struct<doc_id: {kind}, held_out: boolean>>, sizes binary, words binary, codes binary, n_tokens long")
+    # Kept by chunk, so that answers can be joined without moving the texts again.
+    return cut_lineage(chunks.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "chunk"))
+
+
+class Chunk:
+    """The tokens of a chunk and its distinct word pairs, both as places in its lists."""
+
+    def __init__(self, row: dict):
+        self.docs, self.sizes = row["docs"], unpack(row["sizes"], np.int64)
+        self.words, self.word = unpack_keys(row["words"]), unpack(row["codes"], np.uint32).astype(np.int64)
+        ends = np.cumsum(self.sizes)
+        self.starts = ends - self.sizes
+        before = np.r_[0, self.word[:-1]]
+        before[self.starts] = np.searchsorted(self.words, np.uint64(START))
+        mixed = self.words[before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.word]
+        self.pairs, at, self.pair = np.unique(mixed, return_index=True, return_inverse=True)
+        self.pair_before, self.pair_word = before[at], self.word[at]
+        self.before = before
+        trains = np.repeat([not d["held_out"] for d in self.docs], self.sizes)
+        self.word_n = np.bincount(self.word[trains], minlength=len(self.words))
+        self.pair_n = np.bincount(self.pair[trains], minlength=len(self.pairs))
 
-def with_row_key(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """`row`, `text` and `train`: equal rows share a key, and are scored alike."""
-    return docs.select(F.xxhash64(doc_id, text).alias("row"), F.col(text).alias("text"), F.col("train"))
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Values of the tokens added up for each text."""
+        return np.add.reduceat(values, self.starts)
 
 
-def ngrams(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each text's distinct words, as `row, train, word, n, n_before`, and word pairs, as `row, train, before, word, n`.
+def in_parts(keys: np.ndarray, parts: int) -> list[slice]:
+    """Rising keys cut into ranges of equal width."""
+    edges = [np.uint64((k << 64) // parts) for k in range(1, parts)]
+    at = [0, *np.searchsorted(keys, np.array(edges, np.uint64)).tolist(), len(keys)]
+    return [slice(a, b) for a, b in zip(at, at[1:], strict=False)]
 
-    Words are 64-bit hashes; A-Z count as a-z. `n_before` counts where the word
-    precedes another token, which the last token of a text doesn't.
+
+def ask(rows: DataFrame, questions, parts: int, values: int) -> DataFrame:
+    """Send keyed numbers of all chunks to the parts, which return their sums to each.
+
+    `questions(row)` gives lists of `(keys, values...)` per chunk. The result
+    has `part, chunk, lists`: the answers to a chunk, and under no chunk the
+    part's own `(keys, sums...)`, all packed.
     """
-    def run(pairs: bool):
-        def emit(batches):
-            import pyarrow as pa
-
-            for batch in batches:
-                for row, value, train in zip(*[batch.column(c) for c in ("row", "text", "train")], strict=True):
-                    words = (value.as_py() or "").encode().lower().split()
-                    ids = np.fromiter(map(hash, words), np.int64, len(words))
-                    if pairs:
-                        before, word = np.r_[START, ids], np.r_[ids, STOP]
-                        mixed = before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
-                        _, at, n = np.unique(mixed, return_index=True, return_counts=True)
-                        columns = [before[at], word[at], n]
-                        names = ["before", "word", "n"]
-                    else:
-                        distinct, n = np.unique(ids, return_counts=True)
-                        columns = [np.r_[distinct, STOP, START], np.r_[n, 1, 0], np.r_[n, 0, 1]]
-                        names = ["word", "n", "n_before"]
-                    k = len(columns[0])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(k, row.as_py())), pa.array(np.full(k, train.as_py())), *map(pa.array, columns)],
-                        names=["row", "train", *names])
-        return emit
-
-    return (rows.mapInArrow(run(False), "row long, train boolean, word long, n long, n_before long"),
-            rows.mapInArrow(run(True), "row long, train boolean, before long, word long, n long"))
-
-
-def discounted(counts: DataFrame, c: str = "c") -> Column:
-    """The count that is left of `c` after the Good-Turing discount.
+    def send(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                lists = questions(row)
+                cut = [in_parts(keys, parts) for keys, *_ in lists]
+                packed = [[x for (keys, *sums), c in zip(lists, cut, strict=True) for x in (pack_keys(keys[c[k]]), *[pack(s[c[k]]) for s in sums])]
+                          for k in range(parts)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(parts), pa.int32()), pa.array([row["chunk"]] * parts), pa.array(packed, pa.list_(pa.binary()))],
+                    names=["part", "chunk", "lists"])
+
+    def add(table):
+        import pyarrow as pa
+
+        chunks, packed = table.column("chunk").to_pylist(), table.column("lists").to_pylist()
+        order = sorted(range(len(chunks)), key=chunks.__getitem__)  # equal sums whatever comes first
+        own, answers = [], [[] for _ in order]
+        for at in range(0, len(packed[0]), 1 + values):
+            keys = [unpack_keys(packed[i][at]) for i in order]
+            known, where = np.unique(np.concatenate(keys), return_inverse=True)
+            ends = np.cumsum([len(k) for k in keys])[:-1]
+            own.append(pack_keys(known))
+            for v in range(1, 1 + values):
+                given = np.concatenate([unpack(packed[i][at + v], np.float64) for i in order])
+                total = np.bincount(where, given, len(known))
+                own.append(pack(total))
+                for answer, found in zip(answers, np.split(total[where], ends), strict=True):
+                    answer.append(pack(found))
+        part = table.column("part")[0].as_py()
+        return pa.table({
+            "part": pa.array([part] * (len(order) + 1), pa.int32()), "chunk": pa.array([chunks[i] for i in order] + [None], pa.int64()),
+            "lists": pa.array([*answers, own], pa.list_(pa.binary()))})
+
+    schema = "part int, chunk long, lists array<binary>"
+    return cut_lineage(rows.mapInArrow(send, schema).groupBy("part").applyInArrow(add, schema))
+
+
+def answers(asked: DataFrame, name: str) -> DataFrame:
+    """`chunk` and its answers of all parts in order."""
+    return asked.where("chunk is not null").groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "lists")))["lists"].alias(name))
+
+
+def joined(lists: list[list[bytes]], at: int) -> np.ndarray:
+    return np.concatenate([unpack(part[at], np.float64) for part in lists])
+
+
+class Discount:
+    """What is left of a count after the Good-Turing discount, from how many things have each count.
 
     Where the counts of counts are too irregular for that estimate, as in
     small tables, half a count is taken off instead.
     """
-    met = {r[c]: r["n"] for r in counts.where(F.col(c) <= DISCOUNTED + 1).groupBy(c).agg(F.count(F.lit(1)).alias("n")).collect()}
-    high = (DISCOUNTED + 1) * met.get(DISCOUNTED + 1, 0) / max(met.get(1, 0), 1)
-    left = F.col(c).cast("double")
-    for r in range(1, DISCOUNTED + 1):
-        ratio = (r + 1) * met.get(r + 1, 0) / (r * met[r]) if met.get(r) else 0.0
-        rate = (ratio - high) / (1 - high) if high < 1 else 0.0
-        left = F.when(F.col(c) == r, F.lit(r * rate if 0 < rate < 1 else r - 0.5)).otherwise(left)
-    return left
-
-
-def train(words: DataFrame, pairs: DataFrame, path: str) -> None:
-    """Count the training rows and write the model's tables under `path`.
-
-    `words` has each word's count and probability, and the weight with which
-    it hands over to single words when the pair it begins is unknown; `pairs`
-    the probability of each known pair. The weight is what the discounts
-    free, divided by the probability of all words not seen behind it, so that
-    the probabilities behind any word sum to one. A word without discount
-    frees half a count. What single words free goes to unknown words.
-    """
-    single = cut_lineage(words.where("train and n > 0").groupBy("word").agg(F.sum("n").alias("c")))
-    left = discounted(single)
-    total, kept, v = single.agg(F.sum("c"), F.sum(left), F.count(F.lit(1))).first()
-    total, kept, v = total or 0, kept or 0.0, v
-    whole = total if total - kept >= 0.5 else kept + 0.5
-    unknown = 1 - kept / whole
-    single = single.withColumn("p", left / whole)
-    pair = cut_lineage(pairs.where("train").groupBy("before", "word").agg(F.sum("n").alias("c")))
-    pair = pair.withColumn("left", discounted(pair)).join(single.select("word", F.col("p").alias("p_word")), "word")
-    sums = pair.groupBy("before").agg(F.sum("c").alias("c_all"), F.sum("left").alias("left_all"), F.sum("p_word").alias("p_all"))
-    all_ = F.when(F.col("c_all") - F.col("left_all") >= 0.25, F.col("c_all")).otherwise(F.col("left_all") + 0.5)
-    sums = cut_lineage(sums.select("before", all_.alias("all"), (
-        (1 - F.col("left_all") / all_) / F.greatest(1 - F.col("p_all"), F.lit(unknown))).alias("weight")))
-    part = F.pmod(F.xxhash64("word"), F.lit(PARTS)).alias("part")
-    single.join(sums.select(F.col("before").alias("word"), "weight"), "word", "full").select(
-        "word", "c", "p", "weight", part).repartition("part").write.partitionBy("part").parquet(f"{path}/words")
-    pair.join(sums, "before").select("before", "word", (F.col("left") / F.col("all")).alias("p"), "weight", "p_word", part).repartition(
-        "part").write.partitionBy("part").parquet(f"{path}/pairs")
-    single.sparkSession.createDataFrame(
-        [(int(total), int(v), float(unknown))], "tokens long, distinct_words long, unknown double").write.parquet(f"{path}/totals")
-
-
-def score(spark: SparkSession, words: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
-    """Per row: `n_tokens, n_known, train_tokens, base_score, score`.
-
-    A pair's probability is its own if known, else the weight of its first
-    word times the probability of its second. So every text is scored as if
-    no pair were known, word by word, and each known pair adds the difference.
-    """
-    tokens, distinct, unknown = spark.read.parquet(f"{path}/totals").first()
-    log = lambda c: F.log10(c)
-    model = spark.read.schema("word long, c long, p double, weight double").parquet(f"{path}/words")
-    c = F.coalesce("c", F.lit(0))
-    by_word = words.join(model, "word", "left").groupBy("row").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(c > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * log((c + 1) / (tokens + distinct + 1))).alias("base_score"),
-        F.sum(F.col("n") * log(F.coalesce("p", F.lit(unknown))) + F.col("n_before") * log(F.coalesce("weight", F.lit(1.0)))).alias("single"),
-        F.sum(F.when(F.col("word") == START, 1).otherwise(0)).alias("copies"))
-    gain = log("p") - log("weight") - log("p_word")
-    known = spark.read.schema("before long, word long, p double, weight double, p_word double").parquet(f"{path}/pairs").select("before", "word", gain.alias("gain"))
-    by_pair = pairs.join(known, ["before", "word"]).groupBy("row").agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
-    # Equal rows have met under one key, so each takes its part.
-    return by_word.join(by_pair, "row", "left").select(
-        "row", (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-        (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") / F.col("copies")).alias("base_score"),
-        ((F.col("single") + F.coalesce("gain", F.lit(0.0))) / F.col("copies")).alias("score"))
+
+    def __init__(self, met: dict[int, int]):
+        high = (DISCOUNTED + 1) * met.get(DISCOUNTED + 1, 0) / max(met.get(1, 0), 1)
+        self.left = np.arange(DISCOUNTED + 1, dtype=float)
+        for r in range(1, DISCOUNTED + 1):
+            ratio = (r + 1) * met.get(r + 1, 0) / (r * met[r]) if met.get(r) else 0.0
+            rate = (ratio - high) / (1 - high) if high < 1 else 0.0
+            self.left[r] = r * rate if 0 < rate < 1 else r - 0.5
+
+    def __call__(self, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts <= DISCOUNTED, self.left[np.minimum(counts, DISCOUNTED).astype(np.int64)], counts)
+
+
+def count_statistics(counted: DataFrame) -> list[dict[int, int]]:
+    """How many words, and how many pairs, the training texts have so often: each count up to 6, the rest together as the sum under 0."""
+    def tally(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            for lists in batch.column(0).to_pylist():
+                rows = []
+                for kind, at in enumerate((1, 3)):
+                    counts = unpack(lists[at], np.float64).astype(np.int64)
+                    rows += [(kind, c, int((counts == c).sum())) for c in range(1, DISCOUNTED + 2)]
+                    rows += [(kind, 0, int(counts.sum())), (kind, -1, int((counts > 0).sum()))]
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names=["kind", "count", "n"])
+
+    found: list[dict[int, int]] = [{}, {}]
+    for r in counted.where("chunk is null").select("lists").mapInArrow(tally, "kind long, count long, n long").groupBy("kind", "count").agg(
+            F.sum("n").alias("n")).collect():
+        found[r["kind"]][r["count"]] = r["n"]
+    return found
+
+
+class Model:
+    """Probabilities from a chunk's counts. The model's totals are the same for all chunks."""
+
+    def __init__(self, words: dict[int, int], pairs: dict[int, int]):
+        self.total, self.distinct = words.get(0, 0), words.get(-1, 0)
+        self.word_left, self.pair_left = Discount(words), Discount(pairs)
+        freed = sum(words.get(r, 0) * (r - self.word_left.left[r]) for r in range(1, DISCOUNTED + 1))
+        # What single words free goes to unknown words; without any discount half a count does.
+        self.whole = self.total if freed >= 0.5 else self.total - freed + 0.5
+        self.unknown = 1 - (self.total - freed) / self.whole
+
+    def word_chances(self, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts > 0, self.word_left(counts) / self.whole, self.unknown)
+
+    def shares(self, chunk: Chunk, lists: list[list[bytes]]) -> list[np.ndarray]:
+        """For each word of a chunk, its share in the sums over all known words behind it: of what is left of the
+        pairs' counts, and of the second words' chances. A pair counts once in all chunks together."""
+        counts = joined(lists, 1)
+        own = chunk.pair_n / np.maximum(counts, 1)
+        chances = self.word_chances(joined(lists, 0))
+        return [np.bincount(chunk.pair_before, own * x, len(chunk.words)) for x in (self.pair_left(counts), chances[chunk.pair_word])]
+
+    def score(self, chunk: Chunk, lists: list[list[bytes]], sums: list[list[bytes]]) -> dict[str, np.ndarray]:
+        """Per text, the counts and log10 probabilities of its tokens.
+
+        A pair's probability is what is left of its count. An unknown pair hands
+        over to the single word, with what the discounts behind the first word
+        free divided by the chance of all words not known there. So the
+        probabilities behind any word sum to one.
+        """
+        words, pairs = joined(lists, 0), joined(lists, 1)
+        left, chance = joined(sums, 0), joined(sums, 1)
+        seen = words.copy()
+        seen[np.searchsorted(chunk.words, np.uint64(START))] = words[np.searchsorted(chunk.words, np.uint64(STOP))]  # one of each per text
+        seen[np.searchsorted(chunk.words, np.uint64(STOP))] = 0
+        whole = np.where(seen - left >= 0.25, seen, left + 0.5)
+        weight = np.where(seen > 0, (1 - left / whole) / np.maximum(1 - chance, self.unknown), 1.0)
+        backed_off = weight[chunk.pair_before] * self.word_chances(words)[chunk.pair_word]
+        with np.errstate(divide="ignore"):
+            log = np.log10(np.where(pairs > 0, self.pair_left(pairs) / whole[chunk.pair_before], backed_off))
+        return {
+            "n_tokens": chunk.sizes, "n_known": chunk.sums((words[chunk.word] > 0).astype(np.int64)),
+            "base_score": chunk.sums(np.log10((words[chunk.word] + 1) / (self.total + self.distinct + 1))), "score": chunk.sums(log[chunk.pair])}
 
 
 def score_documents(docs: DataFrame, held_out: Column, path: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Train on the rows that are not `held_out` and score all: `doc_id, held_out` and the columns of `score`.
+    """Train on the rows that are not `held_out` and score all:
+    `doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`.
 
     Null texts count as empty: one token, the end. Rows without an id train
-    and are scored like others unless `held_out` says so.
+    and are scored like others unless `held_out` says so, and so is each of
+    several equal rows. The model's parts are written under `path`: `counts` with the hashes and
+    counts of words and pairs, `sums` with what the weights of the first words follow from.
     """
-    rows = docs.withColumn("train", ~F.coalesce(held_out, F.lit(False)))
-    words, pairs = ngrams(with_row_key(rows, doc_id, text))
-    train(words, pairs, path)
-    scores = score(docs.sparkSession, words, pairs, path)
-    return rows.select(F.col(doc_id), F.xxhash64(doc_id, text).alias("row"), (~F.col("train")).alias("held_out")).join(
-        scores, "row").drop("row")
+    spark: SparkSession = docs.sparkSession
+    chunks = encode_texts(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")))
+    parts = max(1, -(-(chunks.agg(F.sum("n_tokens")).first()[0] or 0) // PART_TOKENS))
+
+    def count(row):
+        chunk = Chunk(row)
+        return [(chunk.words, chunk.word_n.astype(float)), (chunk.pairs, chunk.pair_n.astype(float))]
+
+    counted = ask(chunks, count, parts, 1)
+    model = Model(*count_statistics(counted))
+
+    def weigh(row):
+        chunk = Chunk(row)
+        return [(chunk.words, *model.shares(chunk, row["counts"]))]
+
+    with_counts = chunks.join(answers(counted, "counts"), "chunk")
+    summed = ask(with_counts, weigh, parts, 2)
+    for name, table in (("counts", counted), ("sums", summed)):
+        table.where("chunk is null").drop("chunk").write.partitionBy("part").parquet(f"{path}/{name}")
+
+    def score(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            docs_ = batch.column("docs")
+            for i, row in enumerate(batch.to_pylist()):
+                found = model.score(Chunk(row), row["counts"], row["sums"])
+                own = docs_[i].values
+                yield pa.RecordBatch.from_arrays(
+                    [own.field(0), own.field(1), *map(pa.array, found.values()), pa.array([model.total] * len(own), pa.int64())],
+                    names=["doc_id", "held_out", *found, "train_tokens"])
+
+    kind = docs.select(doc_id).schema[0].dataType.simpleString()
+    scored = with_counts.join(answers(summed, "sums"), "chunk").mapInArrow(
+        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, train_tokens long")
+    return scored.select(F.col("doc_id").alias(doc_id), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

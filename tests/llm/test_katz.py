@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tableguard.llm import katz
 from tableguard.llm.katz import score_documents
 
 SCHEMA = "doc_id BIGINT, text STRING, train INT"
@@ -19,19 +21,53 @@ def scored(spark, tmp_path, rows, name="m"):
     return {r.doc_id: r for r in out}, out
 
 
-def test_probabilities_behind_any_text_sum_to_one(spark, tmp_path):
+def plain_model(texts):
+    """The chance of a word behind another, `None` being a word never met, by plain counting."""
+    words, pairs = Counter(), Counter()
+    for text in texts:
+        tokens = [*text.split(), "END"]
+        words.update(tokens)
+        pairs.update(zip(["START", *tokens], tokens, strict=False))
+
+    def left(counts):
+        met = Counter(counts.values())
+        high = 6 * met[6] / max(met[1], 1)
+        rest = {}
+        for r in range(1, 6):
+            rate = ((r + 1) * met[r + 1] / (r * met[r]) - high) / (1 - high) if met[r] and high < 1 else 0
+            rest[r] = r * rate if 0 < rate < 1 else r - 0.5
+        return {x: rest.get(c, c) for x, c in counts.items()}
+
+    single, double = left(words), left(pairs)
+    whole = words.total() if words.total() - sum(single.values()) >= 0.5 else sum(single.values()) + 0.5
+    chance = {w: x / whole for w, x in single.items()}
+    chance[None] = 1 - sum(chance.values())
+
+    def behind(before, word):
+        known = {w: x for (b, w), x in double.items() if b == before}
+        if not known:
+            return chance.get(word, chance[None])
+        n = sum(c for (b, _), c in pairs.items() if b == before)
+        n = n if n - sum(known.values()) >= 0.25 else sum(known.values()) + 0.5
+        if word in known:
+            return known[word] / n
+        return (1 - sum(known.values()) / n) / (1 - sum(chance[w] for w in known)) * chance.get(word, chance[None])
+
+    return behind, list(chance)
+
+
+def test_scores_equal_a_plain_model_whose_chances_sum_to_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(katz, "PART_TOKENS", 300)
     rng = random.Random(2)
-    train = [(i, " ".join(rng.choice("aaaabbbcccddefgh") for _ in range(rng.randint(0, 30)))) for i in range(80)]
-    alone, _ = scored(spark, tmp_path, [*train, (1000, "a")])
-    # P(w | a) for each word, from texts "a w": the shared first word and the end are taken off.
-    probe = [(1001 + k, f"a {w}") for k, w in enumerate("abcdefgh")] + [(1100, "a UNSEEN")]
-    probe += [(1200 + k, f"{w}") for k, w in enumerate("abcdefgh")]
-    got, _ = scored(spark, tmp_path, [*train, *probe, (1000, "a")], "n")
-    assert got[1000].score == pytest.approx(alone[1000].score)
-    ends = {w: None for w in "abcdefgh"}
-    firsts = sum(10 ** got[1200 + k].score for k in range(8))
-    assert 0 < firsts < 1 and len(ends) == 8
-    assert all(r.score < 0 and math.isfinite(r.score) for r in got.values())
+    text = lambda words: " ".join(rng.choice(words) for _ in range(rng.randint(0, 30)))
+    rows = [(i, text("aaaabbbcccddefgh" + "ijklmnopq" * (i % 9 == 0))) for i in range(150)] + [(1000 + i, text("abcdefghijkxyz")) for i in range(40)]
+    behind, words = plain_model([t for i, t in rows if i < 1000])
+    for before in ["START", *words]:
+        assert sum(behind(before, w) for w in words) == pytest.approx(1)
+    got, _ = scored(spark, tmp_path, rows)
+    for i, t in rows:
+        tokens = [*t.split(), "END"]
+        assert got[i].score == pytest.approx(sum(math.log10(behind(b, w)) for b, w in zip(["START", *tokens], tokens, strict=False)))
 
 
 def test_base_score_and_counts(spark, tmp_path):
