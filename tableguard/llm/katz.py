@@ -8,6 +8,7 @@ as there are chunks, and what is shuffled are packed lists, not tokens.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -23,6 +24,21 @@ PART_TOKENS = 4_000_000  # tokens for each part of the model
 CHUNK_TOKENS = 1_500_000  # a chunk is full when it has so many
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession):
+    """Within this, Spark removes the files of a shuffle as soon as its query has ended.
+
+    All that is used again is checkpointed, so nothing is computed twice for it.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Numbers as compressed planes of bytes, of which the high ones are mostly equal."""
     import pyarrow as pa
@@ -50,11 +66,20 @@ def unpack_keys(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
+def by_frequency(often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of words from the most frequent down, and each place's number in that order."""
+    order = np.argsort(-often, kind="stable")
+    number = np.empty(len(order), np.uint32)
+    number[order] = np.arange(len(order), dtype=np.uint32)
+    return order, number
+
+
 def encode_texts(docs: DataFrame) -> DataFrame:
-    """Texts in chunks: `chunk, docs, sizes, words, codes`.
+    """Texts in chunks: `chunk, docs, sizes, words, often, codes, n_tokens`.
 
     `words` are the 64-bit hashes of the distinct words, A-Z taken as a-z, with
-    START and STOP; `codes` the tokens of all texts as places in that list. `sizes`
+    START and STOP, and `often` their counts. `codes` are the tokens of all texts,
+    numbered by how frequent the word is, which keeps most numbers small. `sizes`
     count the tokens of each text, of which the last is its end.
     """
     def encode(batches):
@@ -77,19 +102,18 @@ def encode_texts(docs: DataFrame) -> DataFrame:
         inner[np.cumsum(sizes) - 1] = inner[-1] = False
         tokens[inner] = np.fromiter(map(hash, chain.from_iterable(texts)), np.int64, n_tokens - len(texts))
         tokens[-1] = START
-        words, codes = np.unique(tokens.view(np.uint64), return_inverse=True)
+        words, codes, often = np.unique(tokens.view(np.uint64), return_inverse=True, return_counts=True)
         docs_ = pa.StructArray.from_arrays([rows.column(0), rows.column(1)], ["doc_id", "held_out"])
         return pa.RecordBatch.from_arrays([
             pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), docs_),
-            *[pa.array([x], pa.binary()) for x in (pack(sizes), pack_keys(words), pack(codes[:-1].astype(np.uint32)))],
+            *[pa.array([x], pa.binary()) for x in (pack(sizes), pack_keys(words), pack(often), pack(by_frequency(often)[1][codes[:-1]]))],
             pa.array([n_tokens]),
-        ], names=["chunk", "docs", "sizes", "words", "codes", "n_tokens"])
+        ], names=["chunk", "docs", "sizes", "words", "often", "codes", "n_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     chunks = docs.select("doc_id", "held_out", "text").mapInArrow(
-        encode, f"chunk long, docs array<struct<doc_id: {kind}, held_out: boolean>>, sizes binary, words binary, codes binary, n_tokens long")
-    # Kept by chunk, so that answers can be joined without moving the texts again.
-    return cut_lineage(chunks.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "chunk"))
+        encode, f"chunk long, docs array<struct<doc_id: {kind}, held_out: boolean>>, sizes binary, words binary, often binary, codes binary, n_tokens long")
+    return cut_lineage(chunks)
 
 
 class Chunk:
@@ -97,7 +121,8 @@ class Chunk:
 
     def __init__(self, row: dict):
         self.docs, self.sizes = row["docs"], unpack(row["sizes"], np.int64)
-        self.words, self.word = unpack_keys(row["words"]), unpack(row["codes"], np.uint32).astype(np.int64)
+        self.words = unpack_keys(row["words"])
+        self.word = by_frequency(unpack(row["often"], np.int64))[0][unpack(row["codes"], np.uint32)]
         ends = np.cumsum(self.sizes)
         self.starts = ends - self.sizes
         before = np.r_[0, self.word[:-1]]
@@ -122,12 +147,13 @@ def in_parts(keys: np.ndarray, parts: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(at, at[1:], strict=False)]
 
 
-def ask(rows: DataFrame, questions, parts: int, values: int) -> DataFrame:
+def ask(rows: DataFrame, questions, parts: int, values: int, path: str) -> DataFrame:
     """Send keyed numbers of all chunks to the parts, which return their sums to each.
 
-    `questions(row)` gives lists of `(keys, values...)` per chunk. The result
-    has `part, chunk, lists`: the answers to a chunk, and under no chunk the
-    part's own `(keys, sums...)`, all packed.
+    `questions(row)` gives lists of `(keys, values...)` per chunk; of three or
+    more values, the last says whether the chunk wants an answer, which is 0
+    otherwise. The result has `part, chunk, lists`: the answers to a chunk, and
+    under no chunk the part's own `(keys, sums...)`, all packed. It is written to `path`.
     """
     def send(batches):
         import pyarrow as pa
@@ -153,11 +179,12 @@ def ask(rows: DataFrame, questions, parts: int, values: int) -> DataFrame:
             known, where = np.unique(np.concatenate(keys), return_inverse=True)
             ends = np.cumsum([len(k) for k in keys])[:-1]
             own.append(pack_keys(known))
-            for v in range(1, 1 + values):
-                given = np.concatenate([unpack(packed[i][at + v], np.float64) for i in order])
-                total = np.bincount(where, given, len(known))
+            given = [np.concatenate([unpack(packed[i][at + v], np.float64) for i in order]) for v in range(1, 1 + values)]
+            wanted = given.pop() if values > 2 else 1
+            for numbers in given:
+                total = np.bincount(where, numbers, len(known))
                 own.append(pack(total))
-                for answer, found in zip(answers, np.split(total[where], ends), strict=True):
+                for answer, found in zip(answers, np.split(total[where] * wanted, ends), strict=True):
                     answer.append(pack(found))
         part = table.column("part")[0].as_py()
         return pa.table({
@@ -165,12 +192,14 @@ def ask(rows: DataFrame, questions, parts: int, values: int) -> DataFrame:
             "lists": pa.array([*answers, own], pa.list_(pa.binary()))})
 
     schema = "part int, chunk long, lists array<binary>"
-    return cut_lineage(rows.mapInArrow(send, schema).groupBy("part").applyInArrow(add, schema))
+    summed = rows.mapInArrow(send, schema).groupBy("part").applyInArrow(add, schema)
+    summed.withColumn("answers", F.col("chunk").isNotNull()).write.partitionBy("answers", "part").parquet(path)
+    return rows.sparkSession.read.schema(f"{schema}, answers boolean").parquet(path)
 
 
 def answers(asked: DataFrame, name: str) -> DataFrame:
     """`chunk` and its answers of all parts in order."""
-    return asked.where("chunk is not null").groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "lists")))["lists"].alias(name))
+    return asked.where("answers").groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "lists")))["lists"].alias(name))
 
 
 def joined(lists: list[list[bytes]], at: int) -> np.ndarray:
@@ -211,7 +240,7 @@ def count_statistics(counted: DataFrame) -> list[dict[int, int]]:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names=["kind", "count", "n"])
 
     found: list[dict[int, int]] = [{}, {}]
-    for r in counted.where("chunk is null").select("lists").mapInArrow(tally, "kind long, count long, n long").groupBy("kind", "count").agg(
+    for r in counted.where("not answers").select("lists").mapInArrow(tally, "kind long, count long, n long").groupBy("kind", "count").agg(
             F.sum("n").alias("n")).collect():
         found[r["kind"]][r["count"]] = r["n"]
     return found
@@ -233,11 +262,18 @@ class Model:
 
     def shares(self, chunk: Chunk, lists: list[list[bytes]]) -> list[np.ndarray]:
         """For each word of a chunk, its share in the sums over all known words behind it: of what is left of the
-        pairs' counts, and of the second words' chances. A pair counts once in all chunks together."""
+        pairs' counts, and of the second words' chances. A pair counts once in all chunks together.
+
+        The third list has 1 where `score` needs the sums: before unknown pairs,
+        and where no discount behind the word is sure.
+        """
         counts = joined(lists, 1)
+        behind = lambda pairs: np.bincount(chunk.pair_before[pairs], minlength=len(chunk.words)) > 0
+        wanted = behind(counts == 0) | ~behind(counts - self.pair_left(counts) >= 0.25)
         own = chunk.pair_n / np.maximum(counts, 1)
         chances = self.word_chances(joined(lists, 0))
-        return [np.bincount(chunk.pair_before, own * x, len(chunk.words)) for x in (self.pair_left(counts), chances[chunk.pair_word])]
+        shares = [np.bincount(chunk.pair_before, own * x, len(chunk.words)) for x in (self.pair_left(counts), chances[chunk.pair_word])]
+        return [*shares, wanted.astype(float)]
 
     def score(self, chunk: Chunk, lists: list[list[bytes]], sums: list[list[bytes]]) -> dict[str, np.ndarray]:
         """Per text, the counts and log10 probabilities of its tokens.
@@ -268,10 +304,15 @@ def score_documents(docs: DataFrame, held_out: Column, path: str, text: str = "t
 
     Null texts count as empty: one token, the end. Rows without an id train
     and are scored like others unless `held_out` says so, and so is each of
-    several equal rows. The model's parts are written under `path`: `counts` with the hashes and
-    counts of words and pairs, `sums` with what the weights of the first words follow from.
+    several equal rows. The model is written under `path`, in parts by hash and apart from the
+    answers to chunks: `counts` has the hashes and counts of words and of pairs, `sums` what the
+    weights of first words follow from.
     """
-    spark: SparkSession = docs.sparkSession
+    with shuffles_removed(docs.sparkSession):
+        return _score(docs, held_out, path, text, doc_id)
+
+
+def _score(docs: DataFrame, held_out: Column, path: str, text: str, doc_id: str) -> DataFrame:
     chunks = encode_texts(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")))
     parts = max(1, -(-(chunks.agg(F.sum("n_tokens")).first()[0] or 0) // PART_TOKENS))
 
@@ -279,7 +320,7 @@ def score_documents(docs: DataFrame, held_out: Column, path: str, text: str = "t
         chunk = Chunk(row)
         return [(chunk.words, chunk.word_n.astype(float)), (chunk.pairs, chunk.pair_n.astype(float))]
 
-    counted = ask(chunks, count, parts, 1)
+    counted = ask(chunks, count, parts, 1, f"{path}/counts")
     model = Model(*count_statistics(counted))
 
     def weigh(row):
@@ -287,9 +328,7 @@ def score_documents(docs: DataFrame, held_out: Column, path: str, text: str = "t
         return [(chunk.words, *model.shares(chunk, row["counts"]))]
 
     with_counts = chunks.join(answers(counted, "counts"), "chunk")
-    summed = ask(with_counts, weigh, parts, 2)
-    for name, table in (("counts", counted), ("sums", summed)):
-        table.where("chunk is null").drop("chunk").write.partitionBy("part").parquet(f"{path}/{name}")
+    summed = ask(with_counts, weigh, parts, 3, f"{path}/sums")
 
     def score(batches):
         import pyarrow as pa
