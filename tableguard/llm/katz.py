@@ -20,7 +20,7 @@ from tableguard.session import cut_lineage
 
 START, STOP = 1, 2  # stand before the first and behind the last word
 DISCOUNTED = 5  # counts up to this are discounted
-PART_TOKENS = 4_000_000  # tokens for each part of the model
+PART_TOKENS = 2_000_000  # tokens for each part of the model
 CHUNK_TOKENS = 1_500_000  # a chunk is full when it has so many
 
 
