@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from tableguard.llm.tool_calls import link_tool_calls
 
@@ -51,3 +52,23 @@ def test_odd_calls(spark):
         (4, None, 2): "no call", (4, None, 1): "no result"}
     assert sorted(r.status for r in got if r.conv_id == 5) == ["ok", "ok", "repeated", "repeated"]
     assert linked(spark, []) == []
+
+
+def test_order_against_a_plain_search(spark):
+    rng = random.Random(6)
+    rows, chats = [], {}
+    for conv in range(12):
+        calls = {f"c{i}": (rng.randint(1, 20), rng.sample([f"c{j}" for j in range(10)], rng.choice([0, 0, 1, 1, 2]))) for i in range(8)}
+        chats[conv] = calls
+        rows += [call(conv, turn, i, "join", **dict(zip(("left", "right"), ({"$result": n} for n in needs), strict=False))) for i, (turn, needs) in calls.items()]
+
+    def place(calls, i, above=()):
+        """The turn and level of a call, or none if it waits for itself."""
+        if i in above:
+            return None
+        met = [place(calls, n, (*above, i)) for n in calls[i][1] if n in calls]
+        return None if None in met else (max([calls[i][0], *[t for t, _ in met]]), max([-1, *[level for _, level in met]]) + 1)
+
+    got = {(r.conv_id, r.call_id): (r.turn, r.level) for r in linked(spark, rows)}
+    want = {(conv, i): place(calls, i) or (calls[i][0], None) for conv, calls in chats.items() for i in calls}
+    assert got == want and sum(level is None for _, level in want.values()) > 3 and max(level or 0 for _, level in want.values()) > 1
