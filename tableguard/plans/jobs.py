@@ -408,3 +408,10 @@ def verdict_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     statements, voters = V.verdict_consensus(t.migration_files, t.ddl_verdicts)
     CS.publish(voters, work_dir(spark, "voters"))
     return statements
+
+
+def restore_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tableguard.plans.restore import restore_impact as impact
+
+    t = Tables(spark, data_dir)
+    return impact(t.git_commits, t.backup_manifest, t.ddl_audit_log)

@@ -12,6 +12,7 @@ from tableguard.operators import audit as AU
 from tableguard.operators.chains import greatest_ahead, on_chains
 from tableguard.operators.recovery import point_in_time_recovery, thin_backups
 from tableguard.operators.views import broken_views
+from tableguard.plans.restore import restore_impact
 from tableguard.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -120,3 +121,26 @@ def test_breakage_spreads_through_views(spark):
     ])
     assert {tuple(r)[1:] for r in broken_views(files, history).collect()} == {
         ("v1", "a", "gone"), ("v2", "v1", "broken"), ("v3", "v2", "broken"), ("v3", "a", "gone")}
+
+
+def test_discarded_rows_are_followed_from_table_to_table(spark):
+    rng = random.Random(14)
+    first, revert = "a" * 40, "b" * 40
+    history = spark.createDataFrame([
+        (first, 1, None, "a", "m", at(0), at(0), "main"), ("other", 2, None, "a", "m", at(0), at(0), "main"),
+        (revert, 1, first, "a", f'Revert "m"\n\nThis reverts commit {first}.', at(90), at(90), "main")], SCHEMAS["git_commits"])
+    manifest = spark.createDataFrame([("x", "s", name, f"{name}_b", stamp(at(10)), first, 1) for name in ("T0", "t5")], SCHEMAS["backup_manifest"])
+    forms = ["INSERT INTO {t} SELECT * FROM {s}", "insert overwrite table {t} SELECT 1 FROM x JOIN {s} ON ' from t9'", "MERGE INTO {t} USING {s} ON true",
+             "CREATE OR REPLACE TABLE {t} AS SELECT * FROM ({s}), {s}", "CREATE TABLE IF NOT EXISTS {t} AS SELECT * FROM {s}", "DELETE FROM {t}"]
+    moves = [(rng.randint(5, 95), f"t{rng.randrange(12)}", f"t{rng.randrange(12)}", rng.choice(forms), rng.choice([first, first, "other"])) for _ in range(220)]
+    rows = [(at(h), c, form.format(t=t, s=s), "SUCCESS") for h, t, s, form, c in moves]
+    want = {}
+    for restored in ("t0", "t5"):
+        reached = {restored: -1}
+        for h in range(10, 91):
+            new = {t for m, t, s, form, c in moves if m == h and c == first and form != forms[5] and form != forms[3] and reached.get(s, 99) < h}
+            for t in new:
+                reached.setdefault(t, h)
+        want |= {(restored, t): at(h) for t, h in reached.items() if h >= 0}
+    out = restore_impact(history, manifest, log(spark, rows)).collect()
+    assert {(r.restored_table.lower(), r.affected_table): r.first_at.replace(tzinfo=dt.timezone.utc) for r in out} == want and len(want) > 8
