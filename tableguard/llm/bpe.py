@@ -8,6 +8,7 @@ than the library; the two agree on every character up to Unicode 15.1.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 import unicodedata
@@ -197,6 +198,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: s
                 values = pa.array(np.frombuffer(b"".join(rows), np.int32))
                 found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
                 yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, ids])
+        # Spark keeps the Python worker for later stages, which need the memory.
+        del encoder
+        _encoder.cache_clear()
+        gc.collect()
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
 
