@@ -177,12 +177,13 @@ class Encoder:
             yield b"".join([known[w] for w in words])
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids", free: bool = False) -> DataFrame:
     """`docs` with the token ids of each whole `text` in the new column `ids`.
 
     `tokenizer` is the content of a tokenizer file; it travels to the tasks
     with the code. A null or blank text has no tokens. No row leaves its task,
-    so nothing is shuffled.
+    so nothing is shuffled. Tasks of one Python worker share the words they
+    learnt; with `free` each task gives that memory back, for the stages after it.
     """
     ids = free_name(docs, ids)
 
@@ -198,10 +199,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: s
                 values = pa.array(np.frombuffer(b"".join(rows), np.int32))
                 found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
                 yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, ids])
-        # Spark keeps the Python worker for later stages, which need the memory.
-        del encoder
-        _encoder.cache_clear()
-        gc.collect()
+        if free:
+            del encoder
+            _encoder.cache_clear()
+            gc.collect()
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
 
