@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their token ids, ready for training."""
-    return bpe.encode_documents(docs, tokenizer_file())
+    return bpe.encode_documents(docs, tokenizer_file(), free=True)
 
 
 STAGES = [
