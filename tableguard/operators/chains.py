@@ -84,3 +84,22 @@ def on_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
     for jump in reversed(jumps):
         passed = cut_lineage(passed.unionByName(jump.join(passed, "node").select(F.col("ptr").alias("node"))).distinct())
     return passed
+
+
+def best_behind(links: DataFrame) -> DataFrame:
+    """`(node, best)`: the greatest `value` among a node and all nodes that `(node, ptr, value)` links lead to it from.
+
+    Each round doubles the distance from which values have arrived, after
+    which a node's pointer is its pointer's pointer. A cycle raises an error.
+    """
+    state = cut_lineage(links.select("node", "ptr", F.col("value").alias("best")))
+    for _ in range(state.count().bit_length() + 1):
+        active = state.where("ptr is not null")
+        if active.isEmpty():
+            return state.select("node", "best")
+        ahead = active.select(F.col("node").alias("ptr"), F.col("ptr").alias("_ptr"))
+        jumped = active.select("node", "ptr").join(ahead, "ptr").select("node", F.col("_ptr").alias("ptr"))
+        arriving = active.select(F.col("ptr").alias("node"), "best")
+        state = cut_lineage(state.select("node", "best").unionByName(arriving).unionByName(jumped, allowMissingColumns=True)
+                            .groupBy("node").agg(F.max("ptr").alias("ptr"), F.max("best").alias("best")))
+    raise ValueError("the links form a cycle")

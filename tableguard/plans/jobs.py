@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tableguard.operators import approvals as A
 from tableguard.operators import audit as AU
 from tableguard.operators import backups as B
+from tableguard.operators import branches as BR
 from tableguard.operators import columns as COL
 from tableguard.operators import commits as C
 from tableguard.operators import history as H
@@ -387,6 +388,11 @@ def broken_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return VW.broken_views(t.migration_files, t.git_commits)
 
 
+def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return BR.merge_conflicts(t.commit_parents, t.migration_files)
+
+
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return COL.column_drift(t.repositories, t.declared_tables, t.live_tables, t.live_columns)
