@@ -71,7 +71,11 @@ def running_last(
     """`df` with `name` = the last non-null `value` at or before each row, per
     key in `order` (like `last(value, ignorenulls)` over a running window
     partitioned by `keys`), without sorting a key in one task."""
-    t = sliced(df, keys, order, n_slices)
+    return last_in_slices(sliced(df, keys, order, n_slices), keys, value, name).drop(SLICE, POS)
+
+
+def last_in_slices(t: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """`running_last` over rows that are `sliced` already, for values that change while the order stays."""
     inside = Window.partitionBy(*keys, SLICE).orderBy(POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = t.withColumn("_local", F.last(value, ignorenulls=True).over(inside))
     # Per (key, slice): the slice's last value; then, over the few slices of
@@ -79,4 +83,4 @@ def running_last(
     tails = t.groupBy(*keys, SLICE).agg(F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(POS))).alias("_tail"))
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(*keys, SLICE, F.last("_tail", ignorenulls=True).over(earlier).alias("_carry"))
-    return _join_slices(local, carry, keys).select(*df.columns, F.coalesce("_local", "_carry").alias(name))
+    return _join_slices(local, carry, keys).select(*t.columns, F.coalesce("_local", "_carry").alias(name))

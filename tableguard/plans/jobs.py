@@ -22,6 +22,7 @@ from tableguard.operators import history as H
 from tableguard.operators import inventory as I
 from tableguard.operators import journal as J
 from tableguard.operators import recovery as R
+from tableguard.operators import rehearsal as RH
 from tableguard.operators import scripts as S
 from tableguard.operators import similarity as SIM
 from tableguard.operators import verdicts as V
@@ -393,6 +394,11 @@ def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return BR.merge_conflicts(t.commit_parents, t.migration_files)
 
 
+def rehearse_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return RH.rehearse_pending(t.repositories, t.migration_files, t.git_commits, t.ddl_audit_log, t.live_tables)
+
+
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return COL.column_drift(t.repositories, t.declared_tables, t.live_tables, t.live_columns)
