@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tableguard.operators import scripts as S
 from tableguard.operators.chains import best_behind, follow_to_end
-from tableguard.session import cut_lineage
+from tableguard.session import written
 
 BLOCK = 64  # places of a line that are joined under one key
 
@@ -22,10 +22,10 @@ def commit_lines(parents: DataFrame) -> DataFrame:
     """`commit_id, line, place` of every commit that `parents` names. A circle of parents raises an error."""
     first = parents.groupBy(F.col("commit_id").alias("node")).agg(F.min_by("parent_id", F.struct("parent_no", "parent_id")).alias("ptr"))
     roots = parents.select(F.col("parent_id").alias("node")).distinct().join(first, "node", "left_anti")
-    links = cut_lineage(first.unionByName(roots.withColumn("ptr", F.lit(None).cast("string"))))
-    places = follow_to_end(links).select("node", F.col("hops").alias("place"))
+    links = written(first.unionByName(roots.withColumn("ptr", F.lit(None).cast("string"))))
+    places = written(follow_to_end(links).select("node", F.col("hops").alias("place")))
     tips = best_behind(links.join(places, "node").withColumn("value", F.struct("place", "node")))
-    return cut_lineage(tips.join(places, "node").select(F.col("node").alias("commit_id"), F.col("best.node").alias("line"), "place"))
+    return written(tips.join(places, "node").select(F.col("node").alias("commit_id"), F.col("best.node").alias("line"), "place"))
 
 
 def histories(merged: DataFrame, parents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -37,14 +37,14 @@ def histories(merged: DataFrame, parents: DataFrame, lines: DataFrame) -> DataFr
     """
     child = lines.select("commit_id", "line", F.col("place").alias("at"))
     parent = lines.select(F.col("commit_id").alias("parent_id"), F.col("line").alias("to_line"), F.col("place").alias("to_place"))
-    leaving = cut_lineage(parents.join(child, "commit_id").join(parent, "parent_id").where("line != to_line").select("line", "at", "to_line", "to_place"))
+    leaving = written(parents.join(child, "commit_id").join(parent, "parent_id").where("line != to_line").select("line", "at", "to_line", "to_place"))
     side = ["commit_id", "parent_id", "line"]
-    known = cut_lineage(merged.join(parent, "parent_id").select(
+    known = written(merged.join(parent, "parent_id").select(
         "commit_id", "parent_id", F.col("to_line").alias("line"), F.col("to_place").alias("place"), F.lit(-1).cast("bigint").alias("before")))
     while not (grown := known.where("place > before")).isEmpty():
         reached = grown.join(leaving, "line").where("at > before and at <= place").groupBy(
             "commit_id", "parent_id", F.col("to_line").alias("line")).agg(F.max("to_place").alias("place"))
-        known = cut_lineage(known.select(*side, "place", F.col("place").alias("before")).unionByName(reached, allowMissingColumns=True)
+        known = written(known.select(*side, "place", F.col("place").alias("before")).unionByName(reached, allowMissingColumns=True)
                             .groupBy(*side).agg(F.max("place").alias("place"), F.coalesce(F.max("before"), F.lit(-1)).alias("before")))
     return known.select(*side, "place")
 
@@ -67,7 +67,7 @@ def merge_conflicts(parents: DataFrame, files: DataFrame) -> DataFrame:
     merged parent and line behind it, not per commit; changes are looked up only
     in the sides' own stretches, block by block.
     """
-    parents = cut_lineage(parents.groupBy("commit_id", "parent_id").agg(F.min("parent_no").alias("parent_no")))
+    parents = written(parents.groupBy("commit_id", "parent_id").agg(F.min("parent_no").alias("parent_no")))
     merges = parents.groupBy("commit_id").count().where("count > 1").select("commit_id")
     lines = commit_lines(parents)
     own = own_stretches(histories(parents.join(merges, "commit_id").select("commit_id", "parent_id"), parents, lines))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.session import cut_lineage
+from tableguard.session import cut_lineage, written
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def best_behind(links: DataFrame) -> DataFrame:
     Each round doubles the distance from which values have arrived, after
     which a node's pointer is its pointer's pointer. A cycle raises an error.
     """
-    state = cut_lineage(links.select("node", "ptr", F.col("value").alias("best")))
+    state = written(links.select("node", "ptr", F.col("value").alias("best")))
     for _ in range(state.count().bit_length() + 1):
         active = state.where("ptr is not null")
         if active.isEmpty():
@@ -100,6 +100,6 @@ def best_behind(links: DataFrame) -> DataFrame:
         ahead = active.select(F.col("node").alias("ptr"), F.col("ptr").alias("_ptr"))
         jumped = active.select("node", "ptr").join(ahead, "ptr").select("node", F.col("_ptr").alias("ptr"))
         arriving = active.select(F.col("ptr").alias("node"), "best")
-        state = cut_lineage(state.select("node", "best").unionByName(arriving).unionByName(jumped, allowMissingColumns=True)
+        state = written(state.select("node", "best").unionByName(arriving).unionByName(jumped, allowMissingColumns=True)
                             .groupBy("node").agg(F.max("ptr").alias("ptr"), F.max("best").alias("best")))
     raise ValueError("the links form a cycle")

@@ -12,7 +12,7 @@ from tableguard.operators.history import commit_times
 from tableguard.operators.inventory import live_by_repository
 from tableguard.operators.ordering import last_in_slices, sliced
 from tableguard.operators.views import plain_name
-from tableguard.session import cut_lineage
+from tableguard.session import written
 
 CREATES = r"(?i)^CREATE\s+(OR\s+REPLACE\s+)?TABLE\s+(IF\s+NOT\s+EXISTS\s+)?" + P.NAME
 DROPS = r"(?i)^DROP\s+TABLE\s+(IF\s+EXISTS\s+)?" + P.NAME
@@ -67,7 +67,7 @@ def first_failures(statements: DataFrame, live: DataFrame) -> DataFrame:
         now = run.join(stops, "script_id", "left").withColumn("leaves", F.when(effective, F.col("leaves"))).unionByName(
             rows.where("script_id is null"), allowMissingColumns=True)
         found = last_in_slices(now, keys, "leaves", "exists").where("needs is not null")
-        failed = cut_lineage(found.groupBy("script_id", "repo_id").agg(F.min(failure).alias("f"), F.max("stop").alias("before")))
+        failed = written(found.groupBy("script_id", "repo_id").agg(F.min(failure).alias("f"), F.max("stop").alias("before")))
         if failed.where("not (f.stmt_no <=> before)").isEmpty():
             return failed.where("f is not null").select(
                 "script_id", "repo_id", "f.stmt_no", F.when(F.col("f.taken"), "EXISTS").otherwise("MISSING").alias("reason"), "f.table_name")
@@ -80,7 +80,7 @@ def rehearse_pending(repositories: DataFrame, files: DataFrame, commits: DataFra
     Ambiguous scripts are left out, as execution refuses them whole, and so are
     repositories that were never listed.
     """
-    tables = cut_lineage(live_by_repository(repositories, live))
+    tables = written(live_by_repository(repositories, live))
     pending = migration_status(files, commits, audit).where("status = 'PENDING'").select("commit_id")
     scripts = S.script_overview(files).where("not ambiguous").select("script_id", "repo_id", "commit_id").join(
         pending, "commit_id").join(commit_times(commits), "commit_id").join(tables, "repo_id", "left_semi")

@@ -51,3 +51,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get("spark.tableguard.work.dir", None) or f"{checkpoint_dir(spark).rstrip('/')}/tableguard"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared work folder and read it again.
+
+    Like `cut_lineage`, but with the size of its files. Spark takes a join's
+    size for the product of its sides' and a checkpoint keeps that estimate, so
+    after many rounds of joins planning itself becomes slow and nothing is broadcast.
+    """
+    path = work_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
