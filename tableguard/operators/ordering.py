@@ -11,6 +11,7 @@ carried-in values from earlier slices.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,3 +85,18 @@ def last_in_slices(t: DataFrame, keys: list[str], value: str, name: str) -> Data
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(*keys, SLICE, F.last("_tail", ignorenulls=True).over(earlier).alias("_carry"))
     return _join_slices(local, carry, keys).select(*t.columns, F.coalesce("_local", "_carry").alias(name))
+
+
+def fold_in_slices(
+    t: DataFrame, keys: list[str], value: str, name: str, fold: Callable[[str], Column], both: Callable[..., Column]
+) -> DataFrame:
+    """`t`, which is `sliced` already, with `name` = the running `fold` (`F.min` or `F.sum`) of `value` per key.
+
+    `both` folds two values, of which either may be NULL.
+    """
+    inside = Window.partitionBy(*keys, SLICE).orderBy(POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    tails = t.groupBy(*keys, SLICE).agg(fold(value).alias("_tail"))
+    carry = tails.select(*keys, SLICE, fold("_tail").over(earlier).alias("_carry"))
+    local = t.withColumn("_local", fold(value).over(inside))
+    return _join_slices(local, carry, keys).select(*t.columns, both("_local", "_carry").alias(name))

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from tableguard.operators import branches
 from tableguard.operators.branches import merge_conflicts
 from tableguard.sources.tables import SCHEMAS
 
@@ -65,6 +66,24 @@ def test_random_histories_equal_a_plain_walk(spark):
     assert conflicts(spark, parents, tables) == expected
 
 
+def test_many_merged_branches_do_not_multiply(spark, monkeypatch):
+    parents, tables, trunk = {}, {}, "t0"
+    for i in range(1, 121):
+        parents |= {f"b{i}": [trunk], f"t{i}": [trunk], f"m{i}": [f"t{i}", f"b{i}"]}
+        tables |= {f"b{i}": ["a"], f"t{i}": ["a"]}
+        trunk = f"m{i}"
+    sizes, written = [], branches.written
+
+    def counted(rows):
+        rows = written(rows)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(branches, "written", counted)
+    assert conflicts(spark, parents, tables) == {(f"m{i}", "a"): (2, 2) for i in range(1, 121)}
+    assert max(sizes) <= 4 * len(parents)
+
+
 def test_empty_and_circular_histories(spark):
     assert conflicts(spark, {"b": ["a"]}, {"a": ["t"]}) == {}
     with pytest.raises(ValueError, match="cycle"):
