@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from tableguard.operators import rehearsal
 from tableguard.operators.rehearsal import first_failures
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -43,6 +44,20 @@ def test_statements_after_a_failure_change_nothing(spark):
     assert rehearse(spark, for_one(scripts), ["a"]) == {0: (1, "MISSING", "gone"), 2: (2, "MISSING", "t")}
 
 
+def test_failures_that_follow_from_each_other_take_few_rounds(spark, monkeypatch):
+    # Every other script stops, since the one before it made its first table.
+    scripts = [[f"CREATE TABLE t{i} (x INT);", f"CREATE TABLE t{i + 1} (x INT);"] for i in range(30)]
+    rounds, written = [], rehearsal.written
+    monkeypatch.setattr(rehearsal, "written", lambda rows: rounds.append(1) or written(rows))
+    assert rehearse(spark, for_one(scripts), ["a"]) == {2 * i: (1, "EXISTS", f"t{i}") for i in range(1, 30, 2)}
+    assert len(rounds) < 10
+
+
+def test_blocks_hand_on_their_tables(spark, monkeypatch):
+    monkeypatch.setattr(rehearsal, "BLOCK", 3)
+    test_random_scripts_equal_a_plain_run(spark)
+
+
 def test_random_scripts_equal_a_plain_run(spark):
     rng, names = random.Random(3), "abcde"
     scripts = []
