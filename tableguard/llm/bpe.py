@@ -167,11 +167,13 @@ class Encoder:
         yield from self._ids(waiting)
 
     def _ids(self, texts: list[list[str]]) -> Iterator[bytes]:
+        distinct = set(chain.from_iterable(texts))
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            # Words met again stay, so that those in many texts are not learnt over and over.
+            self.known = {w: self.known[w] for w in distinct & self.known.keys()}
         # No word can look like a special token, since letters and signs never share a word.
         self.known |= {s: array("i", [i]).tobytes() for s, i in self.special.items()}
-        self.learn(set(chain.from_iterable(texts)) - self.known.keys())
+        self.learn(distinct - self.known.keys())
         known = self.known
         for words in texts:
             yield b"".join([known[w] for w in words])

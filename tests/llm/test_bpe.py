@@ -9,6 +9,7 @@ from array import array
 
 import pytest
 
+from tableguard.llm import bpe
 from tableguard.llm.bpe import Encoder, decode_documents, encode_documents
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -45,6 +46,16 @@ def test_ids_equal_the_library(spec, library):
         assert array("i", ids).tolist() == expected, text
 
 
+def test_words_met_again_are_learnt_once(spec, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 3)
+    encoder, learnt = Encoder(spec), []
+    learn = encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda words: learnt.extend(words) or learn(words))
+    found = [[*encoder.encode([f"common words again {rare}"])] for rare in ("first", "second", "third")]
+    assert learnt.count("common") == learnt.count("again") == 1
+    assert found[2] == [*Encoder(spec).encode(["common words again third"])]
+
+
 def test_documents_round_trip(spark, spec, library):
     rows = [(i, t, 1) for i, t in enumerate(texts())] + [(None, None, 2), (3, "a copy", 3), (3, "a copy", 3), (9, "long " * 50_000, 4)]
     df = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, token_ids INT")
